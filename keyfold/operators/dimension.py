@@ -1,0 +1,18 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting a dimension is a cheap scan; above the limit the join falls back
+    to a shuffled join chosen by the planner.
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
