@@ -21,21 +21,23 @@ from keyfold.sources.tables import read_table
 
 LOG_COLUMNS = APP_USER_LOG.names
 
-# The validation rules of the app log, in the order reasons are reported.
-LOG_RULES = [
-    ("null_user_id", F.col("user_id").isNotNull()),
-    ("bad_server_time", valid_time_text("server_time")),
-    ("bad_pt", valid_day("pt")),
-]
+
+def log_rules():
+    """The validation rules of the app log, in the order reasons are reported."""
+    return [
+        ("null_user_id", F.col("user_id").isNotNull()),
+        ("bad_server_time", valid_time_text("server_time")),
+        ("bad_pt", valid_day("pt")),
+    ]
 
 
 def valid_log_rows(log: DataFrame) -> DataFrame:
     """Distinct valid rows with ``event_time``, the server time as a UTC instant."""
-    return valid(log, LOG_RULES).distinct().withColumn("event_time", utc_timestamp("server_time"))
+    return valid(log, log_rules()).distinct().withColumn("event_time", utc_timestamp("server_time"))
 
 
 def log_rejects(log: DataFrame) -> DataFrame:
-    return rejects(log, LOG_RULES)
+    return rejects(log, log_rules())
 
 
 def ingest_log(log: DataFrame, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
@@ -99,3 +101,42 @@ def approx_daily_active_users(spark: SparkSession, source_dir: str, rsd: float =
     log = read_table(spark, source_dir, "app_user_log")
     return log.groupBy("pt").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+
+
+# Reference SQL (DuckDB): the validity rules and the daily figures of the app log.
+_GOOD_TIME_SQL = (
+    "(coalesce(regexp_full_match(server_time, "
+    "'\\d{4}-\\d{2}-\\d{2} ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d'), false) "
+    "AND try_strptime(server_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
+)
+_GOOD_DAY_SQL = (
+    "(coalesce(regexp_full_match(pt, '\\d{8}'), false) AND try_strptime(pt, '%Y%m%d') IS NOT NULL)"
+)
+
+APP_LOG_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'null_user_id'
+                 WHEN NOT {_GOOD_TIME_SQL} THEN 'bad_server_time'
+                 WHEN NOT {_GOOD_DAY_SQL} THEN 'bad_pt' END AS reason
+  FROM app_user_log) r
+WHERE reason IS NOT NULL
+"""
+
+APP_LOG_DAILY_QUALITY_SQL = f"""
+WITH d AS (SELECT pt, count(*) AS n FROM (SELECT DISTINCT * FROM app_user_log) x GROUP BY pt)
+SELECT l.pt, count(*) AS rows,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+       count(*) FILTER (WHERE device_id IS NULL) AS null_device,
+       count(*) FILTER (WHERE android_id IS NOT NULL) AS android_rows,
+       count(*) FILTER (WHERE NOT {_GOOD_TIME_SQL}) AS bad_time,
+       count(*) FILTER (WHERE {_GOOD_TIME_SQL} AND replace(substr(server_time, 1, 10), '-', '') <> l.pt)
+         AS late_rows,
+       count(*) - any_value(d.n) AS repeated_rows
+FROM app_user_log l JOIN d ON d.pt = l.pt
+GROUP BY l.pt
+"""
+
+DAILY_ACTIVE_SQL = """
+SELECT pt, count(DISTINCT user_id) AS active_users, count(*) AS events
+FROM (SELECT DISTINCT * FROM app_user_log) d GROUP BY pt
+"""

@@ -239,3 +239,66 @@ def approx_store_daily_visitors(spark: SparkSession, source_dir: str, rsd: float
     """Estimated distinct visitors per store and stored day, from a HyperLogLog++ sketch."""
     return _behavior(spark, source_dir).groupBy("store_id", "pt").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_est"))
+
+
+# Reference SQL (DuckDB) for the behavior queries whose result is fixed.
+_GOOD_START_SQL = (
+    "(coalesce(regexp_full_match(start_time, "
+    "'\\d{4}-\\d{2}-\\d{2} ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d'), false) "
+    "AND try_strptime(start_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
+)
+
+BEHAVIOR_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN user_id IS NULL THEN 'null_user_id'
+    WHEN NOT {_GOOD_START_SQL} THEN 'bad_start_time'
+    WHEN NOT (coalesce(regexp_full_match(pt, '\\d{{8}}'), false)
+              AND try_strptime(pt, '%Y%m%d') IS NOT NULL) THEN 'bad_pt'
+    WHEN NOT (coalesce(regexp_full_match(hour, '\\d{{1,2}}'), false)
+              AND try_cast(hour AS INTEGER) <= 23) THEN 'bad_hour'
+    WHEN NOT coalesce(store_id IN (SELECT store_id FROM store_dim), false) THEN 'unknown_store'
+  END AS reason
+  FROM user_behavior_h) r
+WHERE reason IS NOT NULL
+"""
+
+BEHAVIOR_STORE_MISMATCH_SQL = (
+    "WITH j AS (SELECT b.*, s.store_id IS NOT NULL AS known, "
+    + ", ".join(f"s.{a} AS dim_{a}" for a in STORE_ATTRIBUTES)
+    + " FROM user_behavior_h b LEFT JOIN store_dim s ON b.store_id = s.store_id)\n"
+    "SELECT store_id, attribute, count(*) AS rows FROM (\n"
+    "  SELECT store_id, '<missing>' AS attribute FROM j WHERE NOT known\n"
+    + "".join(f"  UNION ALL SELECT store_id, '{a}' FROM j WHERE known AND {a} IS DISTINCT FROM dim_{a}\n"
+              for a in STORE_ATTRIBUTES)
+    + ") x GROUP BY store_id, attribute"
+)
+
+BEHAVIOR_STORE_HOURLY_VISITORS_SQL = """
+SELECT store_id, pt, lpad(CAST(try_cast(hour AS BIGINT) AS VARCHAR), 2, '0') AS hour,
+       count(*) AS visits, count(DISTINCT user_id) AS visitors
+FROM user_behavior_h
+WHERE try_cast(pt AS BIGINT) IS NOT NULL AND try_cast(hour AS BIGINT) BETWEEN 0 AND 23
+GROUP BY ALL
+"""
+
+BEHAVIOR_CITY_BRAND_DAILY_SQL = """
+SELECT pt, city_id, brand_type_id, count(*) AS visits, count(DISTINCT user_id) AS visitors,
+       count(DISTINCT store_id) AS stores
+FROM user_behavior_h GROUP BY pt, city_id, brand_type_id
+"""
+
+BEHAVIOR_HOURLY_QUALITY_SQL = f"""
+WITH d AS (SELECT pt, hour, count(*) AS n FROM (SELECT DISTINCT * FROM user_behavior_h) x
+           GROUP BY pt, hour)
+SELECT b.pt, b.hour, count(*) AS rows,
+       count(*) FILTER (WHERE NOT {_GOOD_START_SQL}) AS bad_time,
+       count(*) FILTER (WHERE {_GOOD_START_SQL} AND (
+           replace(substr(start_time, 1, 10), '-', '') <> b.pt
+           OR coalesce(try_cast(substr(start_time, 12, 2) AS INTEGER) <> try_cast(b.hour AS INTEGER), false)))
+         AS late_rows,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+       count(*) - any_value(d.n) AS repeated_rows
+FROM user_behavior_h b JOIN d ON d.pt = b.pt AND d.hour = b.hour
+GROUP BY b.pt, b.hour
+"""

@@ -225,3 +225,71 @@ __all__ = [
     "shared_devices",
     "user_last_seen",
 ]
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the identity queries return.
+_RANGE_ROWS_SQL = """
+SELECT user_id, coalesce(android_id, device_id) AS device_id, server_time, pt,
+       try_cast(pt AS BIGINT) AS day
+FROM app_user_log
+WHERE try_cast(pt AS BIGINT) >= 20241105 AND try_cast(pt AS BIGINT) < 20241125
+  AND user_id IS NOT NULL AND device_id IS NOT NULL
+"""
+
+ID_MAPPING_SQL = f"""
+SELECT user_id, device_id, max(server_time) AS server_time
+FROM ({_RANGE_ROWS_SQL}) r GROUP BY user_id, device_id
+"""
+
+MULTI_DEVICE_USERS_SQL = f"""
+SELECT user_id, count(DISTINCT device_id) AS total FROM ({ID_MAPPING_SQL}) m
+GROUP BY user_id HAVING count(DISTINCT device_id) >= 2
+"""
+
+MULTI_DEVICE_DETAIL_SQL = f"""
+SELECT * FROM ({ID_MAPPING_SQL}) m
+WHERE user_id IN (SELECT user_id FROM ({MULTI_DEVICE_USERS_SQL}) u)
+ORDER BY user_id, server_time
+"""
+
+SHARED_DEVICES_SQL = f"""
+SELECT device_id, count(DISTINCT user_id) AS users FROM ({ID_MAPPING_SQL}) m
+GROUP BY device_id HAVING count(DISTINCT user_id) >= 2
+"""
+
+DEVICES_PER_USER_HISTOGRAM_SQL = f"""
+SELECT devices, count(*) AS users FROM (
+  SELECT user_id, count(DISTINCT device_id) AS devices FROM ({ID_MAPPING_SQL}) m GROUP BY user_id
+) d GROUP BY devices
+"""
+
+NEW_DEVICES_DAILY_SQL = f"""
+WITH r AS ({_RANGE_ROWS_SQL}),
+p AS (SELECT min(day) AS day FROM r GROUP BY user_id, device_id),
+u AS (SELECT min(day) AS day FROM r GROUP BY user_id),
+pc AS (SELECT day, count(*) AS new_pairs FROM p GROUP BY day),
+uc AS (SELECT day, count(*) AS new_users FROM u GROUP BY day)
+SELECT lpad(CAST(coalesce(pc.day, uc.day) AS VARCHAR), 8, '0') AS pt,
+       coalesce(new_pairs, 0) AS new_pairs, coalesce(new_users, 0) AS new_users
+FROM pc FULL JOIN uc ON pc.day = uc.day
+"""
+
+ID_MAPPING_DAILY_UPSERT_SQL = f"""
+WITH d AS (
+  SELECT user_id, device_id, day, max(server_time) AS server_time
+  FROM ({_RANGE_ROWS_SQL}) r GROUP BY user_id, device_id, day)
+SELECT user_id, device_id, server_time, lpad(CAST(day AS VARCHAR), 8, '0') AS pt
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, device_id ORDER BY day DESC) AS rn FROM d) x
+WHERE rn = 1
+"""
+
+ALL_DAYS_MAPPING_SQL = """
+SELECT user_id, coalesce(android_id, device_id) AS device_id, max(server_time) AS server_time
+FROM app_user_log WHERE user_id IS NOT NULL AND device_id IS NOT NULL
+GROUP BY user_id, coalesce(android_id, device_id)
+"""
+
+ALL_DAYS_MULTI_DEVICE_USERS_SQL = f"""
+SELECT user_id, count(DISTINCT device_id) AS total FROM ({ALL_DAYS_MAPPING_SQL}) m
+GROUP BY user_id HAVING count(DISTINCT device_id) >= 2
+"""

@@ -341,3 +341,62 @@ def trip_records_to_json(spark: SparkSession, source_dir: str, target: str | Non
     key = F.from_json("value", "uuid string, partitionpath string")
     return lines.select(COMMIT, key["uuid"].alias("uuid"), key["partitionpath"].alias("partitionpath"),
                         F.col("value").alias("json"))
+
+
+def load_commits(spark: SparkSession, batches: DataFrame, path: str) -> list[str]:
+    """Resumable loader: store the commits of ``batches`` not yet complete in the history at ``path``.
+
+    A commit counts as complete only once its log row exists, which is
+    written after all of its rows.  A rerun therefore skips complete commits,
+    rewrites any commit whose earlier attempt left partial output (dynamic
+    partition overwrite replaces that commit's partition) and applies the
+    rest once; running it again adds nothing.  Returns the commits applied.
+    """
+    table = HistoryTable.create(spark, path, _payload_schema(), TRIP_SPEC)
+    return table.append(history_rows(batches), commits=batches.select(COMMIT).distinct(),
+                        skip_done=True)
+
+
+def history_state(spark: SparkSession, path: str) -> DataFrame:
+    """The current trip table resolved from the history at ``path``, in state columns."""
+    return HistoryTable(spark, path).current().select(*STATE_COLUMNS)
+
+
+# Reference SQL (DuckDB): commit reduction and commit-by-commit figures of the trip batches.
+_KEPT_SQL = """
+WITH m AS (SELECT commit_time, uuid, partitionpath, max(ts) AS ts
+           FROM trip_batches GROUP BY commit_time, uuid, partitionpath),
+k AS (SELECT m.commit_time, m.uuid, m.partitionpath, m.ts, bool_or(b.op = 'delete') AS del
+      FROM m JOIN trip_batches b
+        ON b.commit_time = m.commit_time AND b.uuid = m.uuid
+       AND b.partitionpath = m.partitionpath AND b.ts = m.ts
+      GROUP BY m.commit_time, m.uuid, m.partitionpath, m.ts),
+p AS (SELECT *, lag(del) OVER w AS pdel, lag(commit_time) OVER w AS pc, lag(ts) OVER w AS pts
+      FROM k WINDOW w AS (PARTITION BY uuid, partitionpath ORDER BY commit_time))
+"""
+
+TRIP_COMMIT_STATS_SQL = _KEPT_SQL + """,
+s AS (SELECT commit_time, count(*) AS keys,
+             count(*) FILTER (WHERE NOT del AND NOT coalesce(pc IS NOT NULL AND NOT pdel, false)) AS inserted,
+             count(*) FILTER (WHERE NOT del AND coalesce(pc IS NOT NULL AND NOT pdel, false)) AS updated,
+             count(*) FILTER (WHERE del AND coalesce(pc IS NOT NULL AND NOT pdel, false)) AS deleted,
+             count(*) FILTER (WHERE del AND NOT coalesce(pc IS NOT NULL AND NOT pdel, false)) AS missing_deletes
+      FROM p GROUP BY commit_time),
+r AS (SELECT commit_time, count(*) AS rows FROM trip_batches GROUP BY commit_time)
+SELECT s.commit_time, r.rows, keys, inserted, updated, deleted, missing_deletes,
+       CAST(sum(inserted - deleted) OVER (ORDER BY s.commit_time) AS BIGINT) AS live_after
+FROM s JOIN r ON r.commit_time = s.commit_time
+"""
+
+TRIP_LATE_UPDATES_SQL = _KEPT_SQL + """
+SELECT commit_time, uuid, partitionpath, ts, pts AS stored_ts, pc AS stored_commit
+FROM p WHERE NOT del AND pc IS NOT NULL AND NOT pdel AND pts > ts
+"""
+
+TRIP_KEY_VERSIONS_SQL = _KEPT_SQL + """,
+t AS (SELECT uuid, partitionpath, count(DISTINCT commit_time) AS versions, count(*) AS rows,
+             min(commit_time) AS first_commit, max(commit_time) AS last_commit
+      FROM trip_batches GROUP BY uuid, partitionpath),
+f AS (SELECT uuid, partitionpath, arg_max(del, commit_time) AS deleted FROM k GROUP BY uuid, partitionpath)
+SELECT t.*, f.deleted FROM t JOIN f ON f.uuid = t.uuid AND f.partitionpath = t.partitionpath
+"""
