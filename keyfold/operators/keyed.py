@@ -14,6 +14,7 @@ are plain DataFrame transformations:
 from __future__ import annotations
 
 import json
+from urllib.parse import urlparse
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -107,9 +108,9 @@ def _check_not_reading(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     if not exists(spark, path):
         return
-    target = qualified(spark, path).rstrip("/") + "/"
+    target = urlparse(qualified(spark, path)).path.rstrip("/") + "/"
     for f in df.inputFiles():
-        if f.startswith(target):
+        if urlparse(f).path.startswith(target):
             raise ValueError(f"cannot overwrite {path}: the data written is read from it")
 
 
