@@ -29,10 +29,11 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from keyfold.operators.keyed import KeySpec, latest_by_key, read_spec, write_spec
 from keyfold.sources.files import exists
+from keyfold.sources.layout import by_partition
 
 COMMIT = "commit_time"
 DELETED = "is_deleted"
-_LOG_SCHEMA = "commit_time string, rows bigint, written_at string"
+_LOG_SCHEMA = "commit_time string, written_at string"
 
 
 def history_schema(payload: StructType, spec: KeySpec) -> StructType:
@@ -119,14 +120,11 @@ class HistoryTable:
                 f"commit {wanted[0]} is not later than the newest stored commit {last}")
         if not wanted:
             return []
-        rows = batch.select(*self.schema.names)
+        rows = by_partition(batch.select(*self.schema.names), [COMMIT])
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(COMMIT).parquet(self.data_path))
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        counts = (self._scan().where(F.col(COMMIT).isin(wanted))
-                  .groupBy(COMMIT).count().collect())
-        by_commit = {r[0]: r[1] for r in counts}
-        log_rows = [(c, int(by_commit.get(c, 0)), stamp) for c in wanted]
+        log_rows = [(c, stamp) for c in wanted]
         self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return wanted
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keyfold.functions import day_of_time_text, utc_timestamp, valid_day, valid_time_text
 from keyfold.operators.quarantine import REASON, rejects, valid
 from keyfold.session import scratch_path
+from keyfold.sources.layout import by_partition
 from keyfold.sources.schemas import APP_USER_LOG
 from keyfold.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def ingest_log(log: DataFrame, target: str, quarantine: str) -> tuple[DataFrame,
     """
     spark = log.sparkSession
     good = valid_log_rows(log)
-    good.write.mode("overwrite").partitionBy("pt").parquet(target)
+    by_partition(good, ["pt"]).write.mode("overwrite").partitionBy("pt").parquet(target)
     log_rejects(log).write.mode("overwrite").parquet(quarantine)
     schema = good.schema
     stored = (spark.read.schema(schema).option("basePath", target).parquet(target)

@@ -26,6 +26,7 @@ from keyfold.operators.history import COMMIT, DELETED, HistoryTable, reduce_comm
 from keyfold.operators.keyed import KeySpec, latest_by_key, load_snapshot, read_keyed, write_keyed
 from keyfold.operators.quarantine import REASON, rejects, valid
 from keyfold.session import scratch_path
+from keyfold.sources.layout import by_partition
 from keyfold.sources.schemas import USER_BEHAVIOR_H
 from keyfold.sources.tables import read_table
 
@@ -160,7 +161,7 @@ def behavior_ingest(spark: SparkSession, source_dir: str, target: str | None = N
     good = (valid(checked, behavior_rules()).drop("__known_store")
             .withColumn("hour", two_digit_hour("hour")).distinct()
             .withColumn("visit_time", utc_timestamp("start_time")))
-    good.write.mode("overwrite").partitionBy("pt", "hour").parquet(target)
+    by_partition(good, ["pt", "hour"]).write.mode("overwrite").partitionBy("pt", "hour").parquet(target)
     rejects(checked, behavior_rules()).select(*BEHAVIOR_COLUMNS, REASON) \
         .write.mode("overwrite").parquet(quarantine)
     schema = good.schema

@@ -6,15 +6,15 @@ JSON type: ``ts`` an integer, the ids and partition path strings, the
 coordinates and fare numbers (a number written as a string is invalid).
 Other fields are ignored.
 
-Structure and types are checked on Spark's VARIANT parse of the line
-wrapped in ``[...]`` (a parse that stops early, at trailing text, then fails);
-values are taken from ``from_json`` under the declared record schema, whose
-number parsing is exact.  Lines with equal ``line_no`` are copies and are
+Structure, types and values all come from one VARIANT parse of the line
+wrapped in ``[...]``: wrapping makes trailing text after the object a parse
+error instead of being ignored, and a single element must remain.  Lines with equal ``line_no`` are copies and are
 kept once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from keyfold.functions import strip_space
 from keyfold.operators.keyed import latest_by_key
 from keyfold.operators.quarantine import REASON
 from keyfold.session import scratch_path
+from keyfold.sources.layout import by_partition
 from keyfold.sources.schemas import TRIP_RECORD
 from keyfold.sources.tables import read_table
 
@@ -41,31 +42,45 @@ def _type_ok(kind: Column, field: str) -> Column:
     return kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
+_VARIANT_RECORD = "struct<" + ", ".join(f"{f} variant" for f in RECORD_FIELDS) + ">"
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` plus ``reason`` (null for a valid line) and the parsed record ``__record``."""
-    text = strip_space("line")
+    """``lines`` plus ``reason`` (null for a valid line) and the typed record ``__record``.
+
+    Each line is parsed once; the parsed object is cast once to a struct
+    holding each trip field as a VARIANT (a missing field gives SQL null, a
+    JSON null gives a variant null), and every check reads that struct.
+    """
+    # The parse runs inside a one-row generator: filters on the reason cannot be pushed below a
+    # generator's output, so the optimizer never copies the parse into each place it is used.
     doc = F.expr("try_parse_json(concat('[', __text, ']'))")
-    checked = lines.withColumn("__text", text).withColumn("__doc", doc)
-    single_object = (F.expr("schema_of_variant(variant_get(__doc, '$[0]'))").startswith("OBJECT")
-                     & F.expr("variant_get(__doc, '$[1]') IS NULL"))
-    values = {f: F.expr(f"variant_get(__doc, '$[0].{f}')") for f in RECORD_FIELDS}
+    parsed = (lines.withColumn("__text", strip_space("line"))
+                   .withColumn("__doc", F.explode(F.array(doc)))
+                   .withColumn("__parts", F.explode(F.array(F.struct(
+                       F.expr(f"try_variant_get(__doc, '$[0]', '{_VARIANT_RECORD}')").alias("obj"),
+                       F.expr("variant_get(__doc, '$[1]') IS NOT NULL").alias("more")))))
+                   .withColumn("__obj", F.col("__parts.obj"))
+                   .withColumn("__more", F.col("__parts.more"))
+                   .drop("__doc", "__parts"))
     missing = F.lit(False)
     nulls = F.lit(False)
     wrong = F.lit(False)
-    for f, v in values.items():
+    for f in RECORD_FIELDS:
+        v = F.col("__obj")[f]
         missing = missing | v.isNull()
-        nulls = nulls | F.coalesce(F.expr(f"is_variant_null(variant_get(__doc, '$[0].{f}'))"), F.lit(False))
-        kind = F.expr(f"schema_of_variant(variant_get(__doc, '$[0].{f}'))")
-        wrong = wrong | ~F.coalesce(_type_ok(kind, f), F.lit(False))
+        nulls = nulls | F.coalesce(F.expr(f"is_variant_null(__obj.{f})"), F.lit(False))
+        wrong = wrong | ~F.coalesce(_type_ok(F.expr(f"schema_of_variant(__obj.{f})"), f), F.lit(False))
     reason = (F.when(F.col("__text").isNull() | (F.col("__text") == ""), "empty")
-               .when(~F.coalesce(single_object, F.lit(False)), "not_json")
+               .when(F.col("__obj").isNull() | F.col("__more"), "not_json")
                .when(missing, "missing_field")
                .when(nulls, "null_field")
                .when(wrong, "bad_type"))
-    return (checked.withColumn(REASON, reason)
-                   .withColumn("__record", F.when(F.col(REASON).isNull(),
-                                                  F.from_json("__text", TRIP_RECORD)))
-                   .drop("__doc"))
+    typed = F.struct(*[F.expr(f"try_variant_get(__obj.{f.name}, '$', '{f.dataType.simpleString()}')")
+                       .alias(f.name) for f in TRIP_RECORD.fields])
+    return (parsed.withColumn(REASON, reason)
+                  .withColumn("__record", F.when(F.col(REASON).isNull(), typed))
+                  .drop("__obj", "__more"))
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,11 +104,15 @@ def trip_json_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_feed(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Store valid records partitioned by partitionpath and rejects in ``quarantine``; read back."""
     spark = lines.sparkSession
-    judged = judge_lines(lines)
-    good = valid_records(judged)
-    good.write.mode("overwrite").partitionBy("partitionpath").parquet(target)
-    rejected_lines(judged).write.mode("overwrite").parquet(quarantine)
-    schema = good.schema
+    judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = valid_records(judged)
+        by_partition(good, ["partitionpath"]).write.mode("overwrite").partitionBy("partitionpath") \
+            .parquet(target)
+        rejected_lines(judged).write.mode("overwrite").parquet(quarantine)
+        schema = good.schema
+    finally:
+        judged.unpersist()
     return (spark.read.schema(schema).option("basePath", target).parquet(target)
             .select(*OUTPUT_COLUMNS))
 

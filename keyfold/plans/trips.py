@@ -26,6 +26,7 @@ from keyfold.operators.keyed import (
     write_keyed,
 )
 from keyfold.session import scratch_path
+from keyfold.sources.layout import by_partition
 from keyfold.sources.schemas import TRIP_BATCHES, TRIP_HISTORY, TRIP_PAYLOAD_COLUMNS
 from keyfold.sources.tables import read_table
 
@@ -335,8 +336,8 @@ def trip_records_to_json(spark: SparkSession, source_dir: str, target: str | Non
     """Write insert and update rows as JSON text lines (by commit) and read them back."""
     target = target or scratch_path(spark, "trip_json_export")
     b = trip_batches(spark, source_dir).where(F.col("op").isin("insert", "update"))
-    b.select(COMMIT, records_to_json(b).alias("value")).write.mode("overwrite") \
-        .partitionBy(COMMIT).text(target)
+    lines = by_partition(b.select(COMMIT, records_to_json(b).alias("value")), [COMMIT])
+    lines.write.mode("overwrite").partitionBy(COMMIT).text(target)
     lines = spark.read.schema("value string, commit_time string").text(target)
     key = F.from_json("value", "uuid string, partitionpath string")
     return lines.select(COMMIT, key["uuid"].alias("uuid"), key["partitionpath"].alias("partitionpath"),

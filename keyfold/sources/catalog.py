@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from keyfold.operators.keyed import KeySpec, write_spec
 from keyfold.session import cut_lineage
+from keyfold.sources.layout import by_partition
 
 TABLE_TYPES = ("merge_on_read", "copy_on_write")
 _PROP_KEYS = "keyfold.record_keys"
@@ -137,8 +138,8 @@ def dynamic_partition_overwrite(df: DataFrame, table: str) -> None:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Path-based dynamic overwrite: replace the partitions of ``path`` present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    (by_partition(df, partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def refresh_partition_distinct(spark: SparkSession, table: str, partition: Mapping[str, str]) -> DataFrame:
@@ -221,5 +222,5 @@ def ensure_history_table(spark: SparkSession, name: str, columns: Sequence[Struc
     create_table(spark, name, wanted, partition_by=("commit_time",),
                  location=f"{location.rstrip('/')}/data", properties=props)
     write_spec(spark, location.rstrip("/"), spec, wanted, "history")
-    spark.createDataFrame([], "commit_time string, rows bigint, written_at string") \
+    spark.createDataFrame([], "commit_time string, written_at string") \
         .write.mode("append").json(f"{location.rstrip('/')}/_commits")

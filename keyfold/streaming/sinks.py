@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
 from keyfold.operators.keyed import KeySpec
+from keyfold.sources.layout import by_partition
 
 
 def batch_instant(batch_id: int) -> str:
@@ -51,7 +52,8 @@ class BatchPartitionSink:
         self.partition_by = list(partition_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)))
+        rows = batch.withColumn("batch_id", F.lit(int(batch_id)))
+        (by_partition(rows, self.partition_by)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_id", *self.partition_by).parquet(self.path))
 
