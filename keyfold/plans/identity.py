@@ -19,6 +19,7 @@ from keyfold.operators.components import connected_components
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
 from keyfold.operators.keyed import KeySpec, read_keyed, write_keyed
 from keyfold.session import scratch_path
+from keyfold.sources.catalog import external_table
 from keyfold.sources.schemas import APP_USER_LOG
 from keyfold.sources.tables import read_table
 
@@ -64,11 +65,7 @@ def map_devices(rows: DataFrame) -> DataFrame:
 
 def expose_mapping(spark: SparkSession, path: str, view: str = "id_mapping") -> DataFrame:
     """Register the keyed mapping at ``path`` for SQL under its declared columns."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({MAPPING_COLUMNS}) "
-        f"USING parquet OPTIONS (path '{path}')"
-    )
-    return spark.table(view)
+    return external_table(spark, view, MAPPING_COLUMNS, path)
 
 
 def id_mapping(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,

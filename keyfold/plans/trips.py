@@ -292,6 +292,30 @@ def _draw_payload(df: DataFrame, seed: int, commit_time: str, *identity: Column
         (draw("fare") * 100.0).alias("fare"), "partitionpath")
 
 
+def generate_inserts(spark: SparkSession, n: int, commit_time: str, partitions: list[str],
+                     seed: int, offset: int = 0) -> DataFrame:
+    """``n`` new trips with fresh keys, spread uniformly over ``partitions``.
+
+    Row ids ``offset .. offset + n - 1`` drive everything: the UUID-shaped key
+    is the md5 of seed and row id, the partition path is drawn from a hash,
+    and the payload follows ``generate_payload``.  A later call with
+    ``offset`` past the earlier rows extends the key set without collisions,
+    and the rows do not depend on how the range is split.  ``row_id`` is kept
+    so later jobs can refer to the generated keys by number.
+    """
+    if not partitions:
+        raise ValueError("at least one partition path is needed")
+    paths = F.array(*[F.lit(p) for p in partitions])
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit("uuid")))
+    key = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
+                      F.substring(digest, 17, 4), F.substring(digest, 21, 12))
+    slot = F.pmod(F.xxhash64(F.lit(seed), F.lit("partition"), F.col("id")), F.lit(len(partitions))) + 1
+    rows = spark.range(offset, offset + n).select(
+        F.col("id").alias("row_id"), key.alias("uuid"), F.element_at(paths, slot.cast("int")).alias("partitionpath"))
+    payload = _draw_payload(rows, seed, commit_time, "uuid", "partitionpath")
+    return payload.join(rows.select("row_id", "uuid"), "uuid").select("row_id", *RECORD_COLUMNS)
+
+
 def generate_payload(keys: DataFrame, commit_time: str, seed: int) -> DataFrame:
     """Give each (uuid, partitionpath) a fresh payload that depends only on seed, key and field."""
     return _draw_payload(keys, seed, commit_time, "uuid", "partitionpath")

@@ -62,6 +62,18 @@ def create_table(spark: SparkSession, name: str, schema: StructType,
     spark.sql(sql)
 
 
+def external_table(spark: SparkSession, name: str, schema: StructType | str, path: str) -> DataFrame:
+    """Expose the Parquet files at ``path`` to SQL as ``name`` under a declared schema.
+
+    The declared columns may be a subset of the stored ones; their types must
+    match what is stored.
+    """
+    columns = schema if isinstance(schema, str) else _ddl_columns(schema.fields)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} ({columns}) "
+              f"USING parquet OPTIONS (path {_literal(path)})")
+    return spark.table(name)
+
+
 def create_table_as(spark: SparkSession, name: str, query: DataFrame) -> DataFrame:
     """Create a table from a query's schema and rows."""
     query.write.format("parquet").saveAsTable(name)

@@ -243,3 +243,16 @@ def test_store_hourly_windows(spark):
         FROM user_behavior_h WHERE ({TIME_SQL.format(c='start_time')}) IS NOT NULL GROUP BY ALL""")
     assert Counter(tuple(r) for r in got.collect()) == Counter(rows)
     assert duckdb is not None
+
+
+def test_generated_inserts(spark):
+    paths = ["2020/01/01", "2020/01/02", "2020/01/03"]
+    a = trips.generate_inserts(spark, 3000, "20240101000000000", paths, seed=5)
+    b = trips.generate_inserts(spark, 1000, "20240101000000000", paths, seed=5, offset=1000)
+    assert a.count() == 3000 and a.select("uuid").distinct().count() == 3000
+    assert b.exceptAll(a.where("row_id >= 1000 AND row_id < 2000")).count() == 0
+    spread = {r.partitionpath: r["count"] for r in a.groupBy("partitionpath").count().collect()}
+    assert set(spread) == set(paths) and min(spread.values()) > 800
+    first = a.where("row_id = 0").first()
+    assert len(first.uuid) == 36 and first.uuid.count("-") == 4 and first.ts == 0
+    assert a.columns == ["row_id", *trips.RECORD_COLUMNS]
