@@ -69,11 +69,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
              .unionByName(pairs.select(F.col("b").alias("node"))).distinct())
     current = cut_lineage(_canonical(pairs))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        if _is_star_forest(nxt):
-            current = nxt
+        if _is_star_forest(current):
             break
-        current = nxt
+        current = cut_lineage(_small_star(_large_star(current)))
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from keyfold.functions import preferred_id, whole_number
 from keyfold.operators.components import connected_components
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
-from keyfold.operators.keyed import KeySpec, read_keyed, write_keyed
+from keyfold.operators.keyed import KeySpec, write_keyed
 from keyfold.session import scratch_path
 from keyfold.sources.catalog import external_table
-from keyfold.sources.schemas import APP_USER_LOG
 from keyfold.sources.tables import read_table
 
 # Default reporting window of the identity jobs: log days [start, end) as yyyyMMdd numbers.
@@ -206,7 +205,6 @@ def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = D
 
 
 __all__ = [
-    "APP_USER_LOG",
     "approx_devices_per_user",
     "devices_per_user_histogram",
     "expose_mapping",
@@ -218,7 +216,6 @@ __all__ = [
     "multi_device_users",
     "new_devices_daily",
     "one_id_components",
-    "read_keyed",
     "shared_devices",
     "user_last_seen",
 ]

@@ -99,7 +99,7 @@ def load_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog.dynamic_partition_overwrite(day, table)
     record("dynamic_partition_overwrite")
     copy = f"{table}_copy"
-    catalog.create_table_as(spark, copy, spark.table(table))
+    catalog.create_table_as(spark, copy, spark.table(table), location=scratch_path(spark, "numbers_copy"))
     steps.append(("create_table_as", spark.table(copy).count()))
     steps.append(("partitions", catalog.list_partitions(spark, table).count()))
     return spark.createDataFrame(steps, "step string, rows bigint")

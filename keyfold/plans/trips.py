@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import prefixed_label, uniform
-from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact, reduce_commit
+from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact
 from keyfold.operators.indexing import dense_index
 from keyfold.operators.keyed import (
     KeySpec,

@@ -74,9 +74,13 @@ def external_table(spark: SparkSession, name: str, schema: StructType | str, pat
     return spark.table(name)
 
 
-def create_table_as(spark: SparkSession, name: str, query: DataFrame) -> DataFrame:
-    """Create a table from a query's schema and rows."""
-    query.write.format("parquet").saveAsTable(name)
+def create_table_as(spark: SparkSession, name: str, query: DataFrame,
+                    location: str | None = None) -> DataFrame:
+    """Create a table from a query's schema and rows, at ``location`` when given."""
+    writer = query.write.format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
     return spark.table(name)
 
 
