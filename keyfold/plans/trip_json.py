@@ -45,7 +45,7 @@ def _type_ok(kind: Column, field: str) -> Column:
 _VARIANT_RECORD = "struct<" + ", ".join(f"{f} variant" for f in RECORD_FIELDS) + ">"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """``lines`` plus ``reason`` (null for a valid line) and the typed record ``__record``.
 
     Each line is parsed once; the parsed object is cast once to a struct
@@ -87,32 +87,32 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "trip_json").dropDuplicates(["line_no"])
 
 
-def valid_records(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASON).isNull()).select(
+def valid_records(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col(REASON).isNull()).select(
         "commit_time", "line_no", *[F.col("__record")[f].alias(f) for f in RECORD_FIELDS])
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASON).isNotNull()).select("commit_time", "line_no", "line", REASON)
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col(REASON).isNotNull()).select("commit_time", "line_no", "line", REASON)
 
 
 def trip_json_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed lines that fail parsing or schema checks, once per line_no, with the reason."""
-    return rejected_lines(judge_lines(_feed(spark, source_dir)))
+    return rejected_lines(classify_lines(_feed(spark, source_dir)))
 
 
 def ingest_feed(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Store valid records partitioned by partitionpath and rejects in ``quarantine``; read back."""
     spark = lines.sparkSession
-    judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = valid_records(judged)
+        good = valid_records(classified)
         by_partition(good, ["partitionpath"]).write.mode("overwrite").partitionBy("partitionpath") \
             .parquet(target)
-        rejected_lines(judged).write.mode("overwrite").parquet(quarantine)
+        rejected_lines(classified).write.mode("overwrite").parquet(quarantine)
         schema = good.schema
     finally:
-        judged.unpersist()
+        classified.unpersist()
     return (spark.read.schema(schema).option("basePath", target).parquet(target)
             .select(*OUTPUT_COLUMNS))
 
@@ -132,7 +132,7 @@ def trip_json_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     whatever its ts.  Both rules rank greatest first, so one window per key
     resolves all commits.
     """
-    records = valid_records(judge_lines(_feed(spark, source_dir)))
+    records = valid_records(classify_lines(_feed(spark, source_dir)))
     winners = latest_by_key(records, ["uuid", "partitionpath"],
                             [F.col("commit_time").desc_nulls_last(), F.col("ts").desc_nulls_last()],
                             ties=["line_no"])

@@ -7,9 +7,9 @@ available has arrived (``trigger(availableNow=True)``) and return the
 resulting table; the same builders serve a long-running deployment with a
 processing-time trigger.
 
-Late and out-of-order rows are part of the contract of these jobs (a late
-row must still count), so the stateful operators keep their state without a
-watermark; their state is partitioned by key across the state store.
+Late and out-of-order rows must still count however late they arrive, so the
+stateful operators keep their state without a watermark; their state is
+partitioned by key across the state store.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from keyfold.functions import utc_timestamp, valid_time_text
 from keyfold.operators.keyed import KeySpec
 from keyfold.plans.behavior import BEHAVIOR_SPEC, PROFILE_COLUMNS, SNAPSHOT_COLUMNS, profile_rows
 from keyfold.plans.identity import ID_SPEC, identity_rows
-from keyfold.plans.trip_json import OUTPUT_COLUMNS, judge_lines, rejected_lines, valid_records
+from keyfold.plans.trip_json import OUTPUT_COLUMNS, classify_lines, rejected_lines, valid_records
 from keyfold.plans.trips import STATE_COLUMNS, state_rows
 from keyfold.session import scratch_path
 from keyfold.sources.schemas import TRIP_BATCHES
@@ -93,15 +93,15 @@ def stream_trip_json_ingest(spark: SparkSession, source_dir: str, root: str | No
     quarantine = BatchPartitionSink(f"{root}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch).persist()
+        classified = classify_lines(batch).persist()
         try:
-            records(valid_records(judged), batch_id)
-            quarantine(rejected_lines(judged), batch_id)
+            records(valid_records(classified), batch_id)
+            quarantine(rejected_lines(classified), batch_id)
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
     run_available(feed, sink, f"{root}/progress", output_mode="append")
-    schema = valid_records(judge_lines(spark.createDataFrame(
+    schema = valid_records(classify_lines(spark.createDataFrame(
         [], "commit_time string, line_no bigint, line string"))).schema
     return records.read(spark, schema).select(*OUTPUT_COLUMNS)
 

@@ -18,7 +18,7 @@ NUM = ("begin_lat", "begin_lon", "end_lat", "end_lon", "fare")
 FIELDS = trip_json.RECORD_FIELDS
 
 
-def judge(line: str):
+def classify(line: str):
     """The feed rules stated with Python's json module."""
     t = line.strip()
     if t == "":
@@ -72,10 +72,10 @@ def test_made_up_lines_follow_the_rules(spark):
     lines = list(variants())
     df = spark.createDataFrame([("c1", i, line) for i, line in enumerate(lines)],
                                "commit_time string, line_no bigint, line string")
-    judged = trip_json.judge_lines(df)
-    got = {r.line_no: r.reason for r in judged.select("line_no", "reason").collect()}
-    assert got == {i: judge(line)[0] for i, line in enumerate(lines)}
-    records = {r.line_no: r for r in trip_json.valid_records(judged).collect()}
+    classified = trip_json.classify_lines(df)
+    got = {r.line_no: r.reason for r in classified.select("line_no", "reason").collect()}
+    assert got == {i: classify(line)[0] for i, line in enumerate(lines)}
+    records = {r.line_no: r for r in trip_json.valid_records(classified).collect()}
     assert records[2].rider == "a}b {x} Zoë ✓ \"q\""
     assert records[0].end_lon == 1.0 and records[1].fare == 12.5
 
@@ -87,7 +87,7 @@ def test_feed_against_python_json(spark, scale):
     expected_rejects = {}
     expected_records = {}
     for commit, line_no, line in rows:
-        reason, obj = judge(line)
+        reason, obj = classify(line)
         if reason:
             expected_rejects[line_no] = reason
         else:
