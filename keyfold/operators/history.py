@@ -20,6 +20,8 @@ so reads cost one shuffle whatever the number of commits.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from keyfold.operators.keyed import KeySpec, latest_by_key, read_spec, write_spec
-from keyfold.sources.files import exists
+from keyfold.sources.files import exists, make_dirs, write_small_file
 from keyfold.sources.layout import by_partition
 
 COMMIT = "commit_time"
@@ -77,7 +79,7 @@ class HistoryTable:
                 raise ValueError(f"{path} already holds a table with another definition")
             return HistoryTable(spark, path)
         write_spec(spark, path, spec, schema, "history")
-        spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").json(f"{path}/_commits")
+        make_dirs(spark, f"{path}/_commits")
         return HistoryTable(spark, path)
 
     # -- the commit log ---------------------------------------------------------
@@ -85,7 +87,7 @@ class HistoryTable:
     def commits(self) -> list[str]:
         """Completed commit instants, oldest first (one small metadata read)."""
         log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        return sorted({r[0] for r in log.select(COMMIT).distinct().collect()})
+        return sorted({r[0] for r in log.select(COMMIT).distinct().collect() if r[0] is not None})
 
     def last_commit(self) -> str | None:
         done = self.commits()
@@ -124,8 +126,8 @@ class HistoryTable:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(COMMIT).parquet(self.data_path))
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        log_rows = [(c, stamp) for c in wanted]
-        self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        lines = "".join(json.dumps({COMMIT: c, "written_at": stamp}) + "\n" for c in wanted)
+        write_small_file(self.spark, f"{self.log_path}/{wanted[0]}-{uuid.uuid4().hex}.json", lines)
         return wanted
 
     # -- reading ----------------------------------------------------------------

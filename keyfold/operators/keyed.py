@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from keyfold.sources.files import exists, qualified
+from keyfold.sources.files import exists, qualified, write_small_file
 from keyfold.sources.layout import by_partition
 
 
@@ -117,8 +117,7 @@ def _check_not_reading(df: DataFrame, path: str) -> None:
 
 def write_spec(spark: SparkSession, path: str, spec: KeySpec, schema: StructType, kind: str) -> None:
     record = {"kind": kind, "spec": spec.to_json(), "schema": json.loads(schema.json())}
-    (spark.createDataFrame([(json.dumps(record),)], "value string")
-          .coalesce(1).write.mode("overwrite").text(f"{path}/_keyspec"))
+    write_small_file(spark, f"{path}/_keyspec/spec.json", json.dumps(record) + "\n")
 
 
 def read_spec(spark: SparkSession, path: str) -> tuple[str, KeySpec, StructType]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from keyfold.operators.keyed import KeySpec, write_spec
+from keyfold.sources.files import make_dirs
 from keyfold.session import cut_lineage
 from keyfold.sources.layout import by_partition
 
@@ -238,5 +239,4 @@ def ensure_history_table(spark: SparkSession, name: str, columns: Sequence[Struc
     create_table(spark, name, wanted, partition_by=("commit_time",),
                  location=f"{location.rstrip('/')}/data", properties=props)
     write_spec(spark, location.rstrip("/"), spec, wanted, "history")
-    spark.createDataFrame([], "commit_time string, written_at string") \
-        .write.mode("append").json(f"{location.rstrip('/')}/_commits")
+    make_dirs(spark, f"{location.rstrip('/')}/_commits")

@@ -29,3 +29,30 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority included)."""
     fs, jpath = _fs_and_path(spark, path)
     return str(fs.makeQualified(jpath).toString())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file so that readers see either nothing or the whole file.
+
+    The text goes to a hidden temporary name in the same folder (Spark's file
+    readers skip names starting with '.'), which is then renamed into place.
+    An existing file at ``path`` is never replaced.
+    """
+    import uuid
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    parent = target.getParent()
+    fs.mkdirs(parent)
+    temp = jvm.org.apache.hadoop.fs.Path(parent, f".{target.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(temp, target):
+        raise OSError(f"could not move {temp} to {path}")
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
