@@ -73,3 +73,29 @@ def test_multi_device_stream_equals_batch_over_stream_table(spark, pieces, tmp_p
     mapping = streams.stream_id_mapping(spark, folder, root=str(tmp_path / "map"))
     want = identity.devices_by_user(mapping).where("total >= 2")
     assert same(got, want)
+
+
+def test_stateful_streams_recover_state_between_runs(spark, pieces, tmp_path):
+    source, folder = pieces
+    staged = str(tmp_path / "staged")
+    for table in ("app_user_log", "user_behavior_h"):
+        os.makedirs(f"{staged}/{table}.parquet")
+    parts = {t: sorted(p for p in os.listdir(f"{folder}/{t}.parquet") if p.endswith(".parquet"))
+             for t in ("app_user_log", "user_behavior_h")}
+    roots = {"map": str(tmp_path / "map"), "latest": str(tmp_path / "latest"),
+             "active": str(tmp_path / "active")}
+    for i in range(len(parts["app_user_log"])):
+        for t in parts:
+            shutil.copy(f"{folder}/{t}.parquet/{parts[t][i]}", f"{staged}/{t}.parquet/{parts[t][i]}")
+        mapping = streams.stream_id_mapping(spark, staged, root=roots["map"])
+        latest = streams.stream_behavior_latest(spark, staged, root=roots["latest"])
+        active = streams.stream_app_daily_active(spark, staged, root=roots["active"])
+    log = spark.read.parquet(f"{source}/app_user_log.parquet")
+    want = identity.map_devices(identity.identity_rows(log)).select("user_id", "device_id", "server_time")
+    assert same(mapping, want)
+    assert latest.count() == spark.read.parquet(f"{source}/user_behavior_h.parquet") \
+        .where("user_id IS NOT NULL").select("user_id").distinct().count()
+    from pyspark.sql import functions as F
+    daily = log.distinct().groupBy("pt").agg(F.count_distinct("user_id").alias("active_users"),
+                                            F.count("*").alias("events"))
+    assert same(active.select("pt", "active_users", "events"), daily)
