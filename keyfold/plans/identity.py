@@ -6,7 +6,9 @@ one (an empty string counts as present), else to the stored device id.  Rows
 are filtered on the *stored* device id before resolution, so an event with
 only an Android id is dropped.  All ids are compared exactly as stored.
 
-Reports read the mapping back from the keyed table the mapping job writes.
+Reports read the mapping back from the keyed table the mapping job writes;
+pass ``mapping_path=<path>`` to report on a table written earlier instead of
+rebuilding it.
 """
 
 from __future__ import annotations
@@ -81,7 +83,11 @@ def id_mapping(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
     return expose_mapping(spark, target, view)
 
 
-def _mapping(spark: SparkSession, source_dir: str, start: int, end: int) -> DataFrame:
+def _mapping(spark: SparkSession, source_dir: str, start: int, end: int,
+             mapping_path: str | None = None) -> DataFrame:
+    """The identity table: read from ``mapping_path`` when given, else built from the log first."""
+    if mapping_path:
+        return expose_mapping(spark, mapping_path)
     return id_mapping(spark, source_dir, start, end)
 
 
@@ -90,41 +96,46 @@ def devices_by_user(mapping: DataFrame) -> DataFrame:
 
 
 def multi_device_users(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                       end: int = DEFAULT_END, minimum: int = 2) -> DataFrame:
+                       end: int = DEFAULT_END, minimum: int = 2,
+                       mapping_path: str | None = None) -> DataFrame:
     """Users mapped to at least ``minimum`` distinct devices, with that number."""
-    mapping = _mapping(spark, source_dir, start, end)
+    mapping = _mapping(spark, source_dir, start, end, mapping_path)
     return devices_by_user(mapping).where(F.col("total") >= minimum)
 
 
 def multi_device_detail(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                        end: int = DEFAULT_END, minimum: int = 2) -> DataFrame:
+                        end: int = DEFAULT_END, minimum: int = 2,
+                       mapping_path: str | None = None) -> DataFrame:
     """Every mapping row of multi-device users, sorted by user and last-seen time as text."""
-    mapping = _mapping(spark, source_dir, start, end)
+    mapping = _mapping(spark, source_dir, start, end, mapping_path)
     users = devices_by_user(mapping).where(F.col("total") >= minimum).select("user_id")
     return (mapping.join(users, "user_id", "left_semi")
                    .orderBy(F.col("user_id").asc(), F.col("server_time").asc()))
 
 
 def shared_devices(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                   end: int = DEFAULT_END, minimum: int = 2) -> DataFrame:
+                   end: int = DEFAULT_END, minimum: int = 2,
+                       mapping_path: str | None = None) -> DataFrame:
     """Devices the mapping assigns to at least ``minimum`` distinct accounts."""
-    mapping = _mapping(spark, source_dir, start, end)
+    mapping = _mapping(spark, source_dir, start, end, mapping_path)
     return (mapping.groupBy("device_id").agg(F.count_distinct("user_id").alias("users"))
                    .where(F.col("users") >= minimum))
 
 
 def devices_per_user_histogram(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                               end: int = DEFAULT_END) -> DataFrame:
+                               end: int = DEFAULT_END,
+                       mapping_path: str | None = None) -> DataFrame:
     """How many users have one, two, three ... devices."""
-    mapping = _mapping(spark, source_dir, start, end)
+    mapping = _mapping(spark, source_dir, start, end, mapping_path)
     per_user = mapping.groupBy("user_id").agg(F.count_distinct("device_id").alias("devices"))
     return per_user.groupBy("devices").agg(F.count("*").alias("users"))
 
 
 def user_last_seen(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                   end: int = DEFAULT_END) -> DataFrame:
+                   end: int = DEFAULT_END,
+                       mapping_path: str | None = None) -> DataFrame:
     """Each user's last-seen time over all devices, a device seen then, and the device count."""
-    mapping = _mapping(spark, source_dir, start, end)
+    mapping = _mapping(spark, source_dir, start, end, mapping_path)
     return mapping.groupBy("user_id").agg(
         F.max("server_time").alias("last_seen"),
         F.max_by("device_id", "server_time").alias("last_device"),
@@ -147,7 +158,8 @@ def new_devices_daily(spark: SparkSession, source_dir: str, start: int = DEFAULT
 
 
 def one_id_components(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                      end: int = DEFAULT_END) -> DataFrame:
+                      end: int = DEFAULT_END,
+                       mapping_path: str | None = None) -> DataFrame:
     """Group accounts linked through shared devices, however long the chain.
 
     The mapping is read as a bipartite graph of users and devices.  Node ids
@@ -155,7 +167,7 @@ def one_id_components(spark: SparkSession, source_dir: str, start: int = DEFAULT
     user sorts before every device and users keep their text order; the
     smallest node of a component is then its smallest user.
     """
-    mapping = _mapping(spark, source_dir, start, end)
+    mapping = _mapping(spark, source_dir, start, end, mapping_path)
     edges = mapping.select(F.concat(F.lit("0"), "user_id").alias("src"),
                            F.concat(F.lit("1"), "device_id").alias("dst"))
     labels = connected_components(edges)

@@ -47,3 +47,14 @@ def test_reloading_an_hour_under_a_later_commit(spark, tmp_path):
     assert {r[0] for r in second.select(COMMIT).distinct().collect()} == {"20241112090000000"}
     assert rows_of(second.drop(COMMIT).select(*first.columns)) == rows_of(first)
     assert table.commits() == ["20241112080000000", "20241112090000000"]
+
+
+def test_reports_read_an_existing_mapping(spark, tmp_path):
+    source = data_dir("sf0.001")
+    target = str(tmp_path / "map")
+    identity.id_mapping(spark, source, target=target)
+    a = identity.multi_device_detail(spark, source, mapping_path=target)
+    b = identity.multi_device_detail(spark, source)
+    assert rows_of(a) == rows_of(b)
+    order = [(r.user_id, r.server_time or "") for r in a.collect()]
+    assert order == sorted(order)
