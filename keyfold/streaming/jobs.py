@@ -5,7 +5,8 @@ operator state) under a checkpoint location, so a stopped job resumes where
 it stopped.  The query functions here run the stream until everything
 available has arrived (``trigger(availableNow=True)``) and return the
 resulting table; the same builders serve a long-running deployment with a
-processing-time trigger.
+processing-time trigger.  ``files_per_trigger`` caps the files per micro-batch
+(all available files by default).
 
 Late and out-of-order rows must still count however late they arrive, so the
 stateful operators keep their state without a watermark; their state is
@@ -47,7 +48,7 @@ def pair_last_seen(log: DataFrame) -> DataFrame:
 
 
 def stream_id_mapping(spark: SparkSession, source_dir: str, root: str | None = None,
-                      files_per_trigger: int | None = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Keep the identity table current from the app log stream; return it once caught up."""
     root = root or scratch_path(spark, "stream_id_mapping")
     stream = pair_last_seen(read_stream(spark, source_dir, "app_user_log", files_per_trigger))
@@ -58,7 +59,7 @@ def stream_id_mapping(spark: SparkSession, source_dir: str, root: str | None = N
 
 
 def stream_multi_device_users(spark: SparkSession, source_dir: str, root: str | None = None,
-                              minimum: int = 2, files_per_trigger: int | None = 1) -> DataFrame:
+                              minimum: int = 2, files_per_trigger: int | None = None) -> DataFrame:
     """Users seen on at least ``minimum`` distinct resolved devices in the app log stream."""
     root = root or scratch_path(spark, "stream_multi_device_users")
     pairs = identity_rows(read_stream(spark, source_dir, "app_user_log", files_per_trigger)) \
@@ -70,7 +71,7 @@ def stream_multi_device_users(spark: SparkSession, source_dir: str, root: str |
 
 
 def stream_trip_upserts(spark: SparkSession, source_dir: str, root: str | None = None,
-                        files_per_trigger: int | None = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Apply trip change batches as they stream in; return the keyed trip table once caught up.
 
     Micro-batches are stored as they arrive; the table is resolved on read,
@@ -85,7 +86,7 @@ def stream_trip_upserts(spark: SparkSession, source_dir: str, root: str | None =
 
 
 def stream_trip_json_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
-                            files_per_trigger: int | None = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Parse the JSON trip feed as a stream; quarantine bad lines; return the typed records."""
     root = root or scratch_path(spark, "stream_trip_json_ingest")
     feed = read_stream(spark, source_dir, "trip_json", files_per_trigger).dropDuplicates(["line_no"])
@@ -107,7 +108,7 @@ def stream_trip_json_ingest(spark: SparkSession, source_dir: str, root: str | No
 
 
 def stream_behavior_latest(spark: SparkSession, source_dir: str, root: str | None = None,
-                           files_per_trigger: int | None = 1) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Each member's latest behavior row, by ts, as rows stream in (arrival order plays no part)."""
     root = root or scratch_path(spark, "stream_behavior_latest")
     rows = profile_rows(read_stream(spark, source_dir, "user_behavior_h", files_per_trigger)
@@ -121,7 +122,7 @@ def stream_behavior_latest(spark: SparkSession, source_dir: str, root: str | Non
 
 
 def stream_app_daily_active(spark: SparkSession, source_dir: str, root: str | None = None,
-                            files_per_trigger: int | None = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Per day: distinct active accounts and distinct rows of the app log stream.
 
     Two streaming queries share the source: one deduplicates whole rows and
@@ -143,7 +144,7 @@ def stream_app_daily_active(spark: SparkSession, source_dir: str, root: str | No
 
 
 def stream_store_hourly_visits(spark: SparkSession, source_dir: str, root: str | None = None,
-                               files_per_trigger: int | None = 1) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Visits and distinct visitors per store in hourly event-time windows of the start time.
 
     Rows whose start time is not ``yyyy-MM-dd HH:mm:ss`` are skipped; a late row

@@ -34,8 +34,8 @@ def pieces(spark, tmp_path):
 def test_id_mapping_stream_restarts(spark, pieces, tmp_path):
     source, folder = pieces
     root = str(tmp_path / "run")
-    streams.stream_id_mapping(spark, folder, root=root)
-    again = streams.stream_id_mapping(spark, folder, root=root)
+    streams.stream_id_mapping(spark, folder, root=root, files_per_trigger=1)
+    again = streams.stream_id_mapping(spark, folder, root=root, files_per_trigger=1)
     batch = identity.map_devices(identity.identity_rows(
         spark.read.parquet(f"{source}/app_user_log.parquet")))
     assert same(again, batch.select("user_id", "device_id", "server_time"))
@@ -50,8 +50,8 @@ def test_trip_stream_resumes_after_stop(spark, pieces, tmp_path):
     for i, part in enumerate(parts):
         shutil.copy(f"{folder}/trip_batches.parquet/{part}", f"{staged}/trip_batches.parquet/{part}")
         if i in (0, 2):
-            streams.stream_trip_upserts(spark, staged, root=root)
-    final = streams.stream_trip_upserts(spark, staged, root=root)
+            streams.stream_trip_upserts(spark, staged, root=root, files_per_trigger=1)
+    final = streams.stream_trip_upserts(spark, staged, root=root, files_per_trigger=1)
     expected = trips.state_rows(trips.trip_batches(spark, source))
     assert final.count() == expected.count()
     keys = final.select("uuid", "partitionpath", "commit_time")
@@ -63,14 +63,14 @@ def test_json_stream_counts_each_line_once(spark, pieces, tmp_path):
     source, folder = pieces
     dup = f"{folder}/trip_json.parquet"
     spark.read.parquet(dup).limit(50).write.mode("append").parquet(dup)
-    got = streams.stream_trip_json_ingest(spark, folder, root=str(tmp_path / "run"))
+    got = streams.stream_trip_json_ingest(spark, folder, root=str(tmp_path / "run"), files_per_trigger=1)
     assert same(got, trip_json.trip_json_ingest(spark, source))
 
 
 def test_multi_device_stream_equals_batch_over_stream_table(spark, pieces, tmp_path):
     source, folder = pieces
-    got = streams.stream_multi_device_users(spark, folder, root=str(tmp_path / "run"))
-    mapping = streams.stream_id_mapping(spark, folder, root=str(tmp_path / "map"))
+    got = streams.stream_multi_device_users(spark, folder, root=str(tmp_path / "run"), files_per_trigger=1)
+    mapping = streams.stream_id_mapping(spark, folder, root=str(tmp_path / "map"), files_per_trigger=1)
     want = identity.devices_by_user(mapping).where("total >= 2")
     assert same(got, want)
 
@@ -87,9 +87,9 @@ def test_stateful_streams_recover_state_between_runs(spark, pieces, tmp_path):
     for i in range(len(parts["app_user_log"])):
         for t in parts:
             shutil.copy(f"{folder}/{t}.parquet/{parts[t][i]}", f"{staged}/{t}.parquet/{parts[t][i]}")
-        mapping = streams.stream_id_mapping(spark, staged, root=roots["map"])
-        latest = streams.stream_behavior_latest(spark, staged, root=roots["latest"])
-        active = streams.stream_app_daily_active(spark, staged, root=roots["active"])
+        mapping = streams.stream_id_mapping(spark, staged, root=roots["map"], files_per_trigger=1)
+        latest = streams.stream_behavior_latest(spark, staged, root=roots["latest"], files_per_trigger=1)
+        active = streams.stream_app_daily_active(spark, staged, root=roots["active"], files_per_trigger=1)
     log = spark.read.parquet(f"{source}/app_user_log.parquet")
     want = identity.map_devices(identity.identity_rows(log)).select("user_id", "device_id", "server_time")
     assert same(mapping, want)
