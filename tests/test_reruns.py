@@ -58,3 +58,33 @@ def test_reports_read_an_existing_mapping(spark, tmp_path):
     assert rows_of(a) == rows_of(b)
     order = [(r.user_id, r.server_time or "") for r in a.collect()]
     assert order == sorted(order)
+
+
+def test_load_cycle_counts(spark):
+    source = data_dir("sf0.01")
+    rows = read_table(spark, source, "num_records")
+    n = rows.count()
+    day = rows.where((F.col("pt1") == "2024") & (F.col("pt2") == "1111")).count()
+    parts = rows.select("pt1", "pt2").distinct().count()
+    from keyfold.plans import numbers
+    got = {r.step: r.rows for r in numbers.load_cycle(spark, source).collect()}
+    assert got == {"append": n, "overwrite": n, "static_partition_append": n + day,
+                   "static_partition_overwrite": n, "dynamic_partition_overwrite": n,
+                   "create_table_as": n, "partitions": parts}
+
+
+def test_partition_fares_follow_the_resolved_state(spark):
+    from keyfold.plans import trips
+    source = data_dir("odd")
+    state = trips.state_rows(trips.trip_batches(spark, source)).collect()
+    want = {}
+    for r in state:
+        fares = want.setdefault(r.partitionpath, [0, []])
+        fares[0] += 1
+        if r.fare is not None:
+            fares[1].append(r.fare)
+    for r in trips.trip_partition_fares(spark, source).collect():
+        trips_n, fares = want[r.partitionpath]
+        assert r.trips == trips_n
+        assert abs(r.total_fare - sum(fares)) < 1e-6 and abs(r.avg_fare - sum(fares) / len(fares)) < 1e-9
+        assert r.min_fare == min(fares) and r.max_fare == max(fares)
