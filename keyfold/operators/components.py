@@ -31,11 +31,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node u links its strictly larger neighbours to the smallest node of its closed neighbourhood.
+    # The output may repeat an edge; the small-star step that follows removes repeats.
     adj = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     low = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     linked = adj.where(F.col("v") > F.col("u")).join(low, "u")
-    return _canonical(linked.select(F.col("v").alias("a"), F.col("m").alias("b")))
+    # v > u >= m, so every linked edge is already oriented smaller-first and never a loop.
+    return linked.select(F.col("m").alias("a"), F.col("v").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
