@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from keyfold.functions import prefixed_label, uniform
-from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact
+from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact, history_schema
 from keyfold.operators.indexing import dense_index
 from keyfold.operators.keyed import (
     KeySpec,
@@ -26,6 +27,7 @@ from keyfold.operators.keyed import (
     write_keyed,
 )
 from keyfold.session import scratch_path
+from keyfold.sources.catalog import ensure_history_table
 from keyfold.sources.layout import by_partition
 from keyfold.sources.schemas import TRIP_BATCHES, TRIP_HISTORY, TRIP_PAYLOAD_COLUMNS
 from keyfold.sources.tables import read_table
@@ -96,8 +98,7 @@ def history_rows(batches: DataFrame) -> DataFrame:
     return reduced.select(COMMIT, *TRIP_KEYS, DELETED, "ts", *values)
 
 
-def _payload_schema():
-    from pyspark.sql.types import StructType
+def _payload_schema() -> StructType:
     return StructType([f for f in TRIP_HISTORY.fields if f.name != COMMIT])
 
 
@@ -267,16 +268,17 @@ def init_history_table(spark: SparkSession, source_dir: str, name: str = "trips_
     table with other columns, key, ordering or type, or a blank or unknown
     ``table_type``, is an error.
     """
-    from keyfold.sources.catalog import ensure_history_table
-    payload = trip_batches(spark, source_dir).schema
-    columns = [f for f in TRIP_HISTORY.fields]
-    known = {f.name for f in payload.fields}
+    batches = trip_batches(spark, source_dir).schema
+    known = {f.name for f in batches.fields}
     missing = [c for c in TRIP_PAYLOAD_COLUMNS + list(TRIP_KEYS) if c not in known]
     if missing:
         raise ValueError(f"trip batches lack columns {missing}")
-    ensure_history_table(spark, name, columns, TRIP_SPEC, table_type,
+    payload = StructType([f for f in batches.fields if f.name not in (COMMIT, "op")]
+                         + [StructField(DELETED, BooleanType(), True)])
+    columns = history_schema(payload, TRIP_SPEC)
+    ensure_history_table(spark, name, columns.fields, TRIP_SPEC, table_type,
                          location or scratch_path(spark, "trips_history"))
-    return spark.table(name).select(*TRIP_HISTORY.names)
+    return spark.table(name).select(*columns.names)
 
 
 def _draw_payload(df: DataFrame, seed: int, commit_time: str, *identity: Column | str) -> DataFrame:
