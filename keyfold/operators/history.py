@@ -116,13 +116,13 @@ class HistoryTable:
             wanted = [c for c in wanted if c not in set(done)]
             if last is not None and any(c <= last for c in wanted):
                 raise ValueError(f"commits older than the newest stored one ({last}) cannot be added")
-            batch = batch.where(F.col(COMMIT).isin(wanted)) if wanted else batch.limit(0)
         elif last is not None and wanted and wanted[0] <= last:
             raise ValueError(
                 f"commit {wanted[0]} is not later than the newest stored commit {last}")
         if not wanted:
             return []
-        rows = by_partition(batch.select(*self.schema.names), [COMMIT])
+        # Only the new commits' partitions are written, so a completed commit is never replaced.
+        rows = by_partition(batch.where(F.col(COMMIT).isin(wanted)).select(*self.schema.names), [COMMIT])
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(COMMIT).parquet(self.data_path))
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
