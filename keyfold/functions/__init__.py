@@ -2,6 +2,7 @@
 
 from keyfold.functions.columns import (
     day_of_time_text,
+    distinct_estimate,
     epoch_seconds,
     first_failed_rule,
     prefixed_label,
@@ -18,6 +19,7 @@ from keyfold.functions.columns import (
 
 __all__ = [
     "day_of_time_text",
+    "distinct_estimate",
     "epoch_seconds",
     "first_failed_rule",
     "prefixed_label",

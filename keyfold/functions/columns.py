@@ -102,6 +102,21 @@ def uniform(seed: int, *parts: Column | str) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
 
 
+def distinct_estimate(c: Column | str, lg_k: int) -> Column:
+    """Estimated number of distinct non-null values, from a DataSketches HLL sketch.
+
+    The sketch keeps exact hash coupons while a group is small and switches to
+    HyperLogLog registers (relative standard error about 1.04 / sqrt(2**lg_k))
+    only when it grows, so small groups are counted exactly and a sketch's
+    memory follows the group's real cardinality.  The aggregate merges partial
+    sketches before the shuffle.  Values are counted as text behind a fixed
+    one-character prefix, because the sketch skips empty strings and an empty
+    string is a value here.
+    """
+    tagged = F.concat(F.lit("#"), _col(c).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("double")
+
+
 def strip_space(c: Column | str) -> Column:
     """Text without surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

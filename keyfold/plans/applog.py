@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import day_of_time_text, utc_timestamp, valid_day, valid_time_text
+from keyfold.functions import (
+    day_of_time_text,
+    distinct_estimate,
+    utc_timestamp,
+    valid_day,
+    valid_time_text,
+)
 from keyfold.operators.quarantine import REASON, rejects, valid
 from keyfold.session import scratch_path
 from keyfold.sources.layout import by_partition
@@ -97,11 +103,10 @@ def app_log_daily_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_active_users(spark: SparkSession, source_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct accounts per stored day, from a HyperLogLog++ sketch per day."""
+def approx_daily_active_users(spark: SparkSession, source_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct accounts per stored day from an HLL sketch (error about 0.4% at ``lg_k=16``)."""
     log = read_table(spark, source_dir, "app_user_log")
-    return log.groupBy("pt").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+    return log.groupBy("pt").agg(distinct_estimate("user_id", lg_k).alias("users_est"))
 
 
 # Reference SQL (DuckDB): the validity rules and the daily figures of the app log.

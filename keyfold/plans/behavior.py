@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import (
     day_of_time_text,
+    distinct_estimate,
     epoch_seconds,
     two_digit_hour,
     utc_timestamp,
@@ -236,10 +237,10 @@ def behavior_hourly_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_store_daily_visitors(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors per store and stored day, from a HyperLogLog++ sketch."""
+def approx_store_daily_visitors(spark: SparkSession, source_dir: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct visitors per store and stored day from an HLL sketch (about 1.6% error)."""
     return _behavior(spark, source_dir).groupBy("store_id", "pt").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_est"))
+        distinct_estimate("user_id", lg_k).alias("visitors_est"))
 
 
 # Reference SQL (DuckDB) for the behavior queries whose result is fixed.

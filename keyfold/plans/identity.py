@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import preferred_id, whole_number
+from keyfold.functions import distinct_estimate, preferred_id, whole_number
 from keyfold.operators.components import connected_components
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
 from keyfold.operators.keyed import KeySpec, write_keyed
@@ -183,11 +183,10 @@ def one_id_components(spark: SparkSession, source_dir: str, start: int = DEFAULT
 
 
 def approx_devices_per_user(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                            end: int = DEFAULT_END, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per user with a HyperLogLog++ sketch (relative error ``rsd``)."""
+                            end: int = DEFAULT_END, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct devices per user from an HLL sketch (error about 1.6% at ``lg_k=12``)."""
     rows = identity_rows(read_table(spark, source_dir, "app_user_log"), start, end)
-    return rows.groupBy("user_id").agg(
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("devices_est"))
+    return rows.groupBy("user_id").agg(distinct_estimate("device_id", lg_k).alias("devices_est"))
 
 
 def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,

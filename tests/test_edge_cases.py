@@ -168,3 +168,11 @@ def test_preferred_id_empty_string_counts(spark):
     df = spark.createDataFrame([("", "d"), (None, "d")], "a string, d string")
     assert [r[0] for r in df.select(preferred_id("a", "d")).collect()] == ["", "d"]
     assert F is not None
+
+
+def test_distinct_estimate_counts_empty_text_and_skips_nulls(spark):
+    from keyfold.functions import distinct_estimate
+    df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", None), ("g", "a"), ("h", None)],
+                               "g string, v string")
+    got = {r.g: r.n for r in df.groupBy("g").agg(distinct_estimate("v", 12).alias("n")).collect()}
+    assert got == {"g": 2.0, "h": 0.0}
