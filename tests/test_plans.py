@@ -38,3 +38,17 @@ def test_snapshot_slice_is_a_single_shuffle(spark):
     text = latest_by_key(rows, ["user_id"], ["ts"])._jdf.queryExecution().sparkPlan().toString()
     assert text.count("WindowGroupLimit") == 2
     assert "IsNotNull(user_id)" in text.split("PushedFilters: [")[1].split("]")[0]
+
+
+def test_history_reads_prune_to_logged_commits(spark, tmp_path):
+    from keyfold.operators.history import HistoryTable
+    from keyfold.operators.keyed import KeySpec
+    payload = spark.createDataFrame([], "id bigint, is_deleted boolean, ts bigint").schema
+    table = HistoryTable.create(spark, str(tmp_path / "h"), payload, KeySpec(("id",), "ts"))
+    for day in (1, 2, 3):
+        table.append(spark.createDataFrame([(f"2024010{day}000000000", 1, False, day)],
+                                           "commit_time string, id bigint, is_deleted boolean, ts bigint"))
+    text = plan(table.current(as_of="20240102000000000"))
+    part_filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "commit_time" in part_filters and "20240103000000000" not in part_filters
+    assert table.current(as_of="20240102000000000").first().ts == 2
