@@ -1,0 +1 @@
+"""Jobs: identity mapping, app log, behavior, name/number loads, trips and the JSON feed."""
