@@ -200,13 +200,17 @@ def compact(history: HistoryTable, target: str, keep: int = 20, trigger: int = 3
     spec = history.spec
     payload = StructType([f for f in history.schema.fields if f.name != COMMIT])
     out = HistoryTable.create(spark, target, payload, spec)
+
+    def instants(values: list[str]) -> DataFrame:
+        return spark.createDataFrame([(c,) for c in values], "commit_time string")
+
     if len(done) <= trigger:
         if done:
-            out.append(history.rows())
+            out.append(history.rows(), commits=instants(done))
         return out
     cutoff = done[-keep]
     baseline = (resolve(history.rows(as_of=cutoff), spec, keep_deleted=True)
                 .withColumn(COMMIT, F.lit(cutoff)))
     later = history.rows(after=cutoff)
-    out.append(baseline.unionByName(later))
+    out.append(baseline.unionByName(later), commits=instants(done[-keep:]))
     return out
