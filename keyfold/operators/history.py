@@ -31,7 +31,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from keyfold.operators.keyed import KeySpec, latest_by_key, read_spec, write_spec
 from keyfold.sources.files import exists, make_dirs, write_small_file
-from keyfold.sources.layout import by_partition
+from keyfold.sources.layout import clustered
 
 COMMIT = "commit_time"
 DELETED = "is_deleted"
@@ -122,7 +122,8 @@ class HistoryTable:
         if not wanted:
             return []
         # Only the new commits' partitions are written, so a completed commit is never replaced.
-        rows = by_partition(batch.where(F.col(COMMIT).isin(wanted)).select(*self.schema.names), [COMMIT])
+        rows = clustered(batch.where(F.col(COMMIT).isin(wanted)).select(*self.schema.names),
+                         [COMMIT], self.spec.keys)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(COMMIT).parquet(self.data_path))
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -164,11 +165,11 @@ def resolve(rows: DataFrame, spec: KeySpec, policy: str = "commit", keep_deleted
     The winner is chosen first and dropped afterwards if it is a delete, so a
     delete never lets an older version come back.
     """
-    commit = F.col(COMMIT).desc_nulls_last()
-    ordering = F.col(spec.ordering).desc_nulls_last()
-    deleted_first = F.col(DELETED).desc_nulls_last() if deletes_win_ties else F.col(DELETED).asc_nulls_last()
+    commit = COMMIT
+    ordering = spec.ordering
+    deleted_first = DELETED if deletes_win_ties else F.col(DELETED).asc_nulls_last()
     if policy == "commit":
-        order: list[Column] = [commit, ordering, deleted_first]
+        order: list[Column | str] = [commit, ordering, deleted_first]
     elif policy == "ordering":
         order = [ordering, commit, deleted_first]
     else:
@@ -182,8 +183,7 @@ def reduce_commit(rows: DataFrame, keys: Sequence[str], ordering: str,
     """Reduce each commit's rows to one per key: greatest ordering value, a delete winning ties."""
     if deleted is not None:
         rows = rows.withColumn(DELETED, deleted)
-    return latest_by_key(rows, [COMMIT, *keys],
-                         [F.col(ordering).desc_nulls_last(), F.col(DELETED).desc_nulls_last()])
+    return latest_by_key(rows, [COMMIT, *keys], [ordering, DELETED])
 
 
 def compact(history: HistoryTable, target: str, keep: int = 20, trigger: int = 30) -> HistoryTable:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from keyfold.sources.files import exists, qualified, write_small_file
-from keyfold.sources.layout import by_partition
+from keyfold.sources.layout import clustered
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,8 @@ def read_spec(spark: SparkSession, path: str) -> tuple[str, KeySpec, StructType]
 def write_keyed(df: DataFrame, path: str, spec: KeySpec) -> None:
     """Replace the keyed table at ``path`` with ``df`` (already one row per key)."""
     _check_not_reading(df, path)
-    writer = by_partition(df, spec.partition_by).write.mode("overwrite")
+    rows = clustered(df, spec.partition_by, spec.keys) if spec.partition_by else df
+    writer = rows.write.mode("overwrite")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(path)

@@ -134,7 +134,7 @@ def trip_json_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     records = valid_records(classify_lines(_feed(spark, source_dir)))
     winners = latest_by_key(records, ["uuid", "partitionpath"],
-                            [F.col("commit_time").desc_nulls_last(), F.col("ts").desc_nulls_last()],
+                            ["commit_time", "ts"],
                             ties=["line_no"])
     return winners.select("uuid", "partitionpath", "commit_time", "ts", "rider", "driver",
                           "begin_lat", "begin_lon", "end_lat", "end_lon", "fare")

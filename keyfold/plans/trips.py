@@ -50,15 +50,13 @@ def is_delete() -> Column:
     return F.coalesce(F.col("op") == "delete", F.lit(False))
 
 
-def _latest_commit_first() -> list[Column]:
-    return [F.col(COMMIT).desc_nulls_last(), F.col("ts").desc_nulls_last(),
-            is_delete().desc()]
+def _latest_commit_first() -> list[Column | str]:
+    return [COMMIT, "ts", is_delete().desc()]
 
 
 def batch_dedup(batches: DataFrame) -> DataFrame:
     """One row per (commit_time, key): the greatest ts, a delete winning ties."""
-    return latest_by_key(batches, [COMMIT, *TRIP_KEYS],
-                         [F.col("ts").desc_nulls_last(), is_delete().desc()])
+    return latest_by_key(batches, [COMMIT, *TRIP_KEYS], ["ts", is_delete().desc()])
 
 
 def trip_batch_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,8 +208,7 @@ def trip_commit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def trip_current_state_by_ts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve by ordering value: greatest ts, then latest commit, a delete winning ties."""
     b = trip_batches(spark, source_dir)
-    winners = latest_by_key(b, TRIP_KEYS, [F.col("ts").desc_nulls_last(),
-                                          F.col(COMMIT).desc_nulls_last(), is_delete().desc()])
+    winners = latest_by_key(b, TRIP_KEYS, ["ts", COMMIT, is_delete().desc()])
     return winners.where(~is_delete()).select(*STATE_COLUMNS)
 
 

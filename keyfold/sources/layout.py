@@ -18,3 +18,14 @@ from pyspark.sql import DataFrame
 def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` rebalanced on ``columns`` ahead of a write partitioned by them."""
     return df.hint("rebalance", *columns) if columns else df
+
+
+def clustered(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """``df`` rebalanced on ``partition_by`` and sorted within tasks by partition, then key.
+
+    The partitioned writer sorts by the partition columns anyway; adding the
+    keys to that sort costs little and gives every file tight per-key
+    min/max statistics, so key lookups and joins can skip row groups.
+    """
+    order = list(dict.fromkeys([*partition_by, *keys]))
+    return by_partition(df, partition_by).sortWithinPartitions(*order)
