@@ -5,6 +5,8 @@ from keyfold.functions.columns import (
     distinct_estimate,
     epoch_seconds,
     first_failed_rule,
+    hash_label,
+    hash_number,
     prefixed_label,
     preferred_id,
     strip_space,
@@ -22,6 +24,8 @@ __all__ = [
     "distinct_estimate",
     "epoch_seconds",
     "first_failed_rule",
+    "hash_label",
+    "hash_number",
     "prefixed_label",
     "preferred_id",
     "strip_space",

@@ -91,15 +91,24 @@ def prefixed_label(prefix: str, c: Column | str) -> Column:
     return F.concat(F.lit(prefix), _col(c).cast("string"))
 
 
+def hash_label(seed: int, *parts: Column | str) -> Column:
+    """The text ``'<seed>:<part>:...'`` that a deterministic draw hashes."""
+    return F.concat_ws(":", F.lit(str(int(seed))), *[_col(p).cast("string") for p in parts])
+
+
+def hash_number(seed: int, *parts: Column | str, hex_digits: int = 15) -> Column:
+    """A non-negative whole number from the first ``hex_digits`` hex digits of md5(label)."""
+    return F.conv(F.substring(F.md5(hash_label(seed, *parts)), 1, hex_digits), 16, 10).cast("bigint")
+
+
 def uniform(seed: int, *parts: Column | str) -> Column:
-    """A deterministic draw uniform in [0, 1) from a 64-bit hash of the seed and ``parts``.
+    """A deterministic draw uniform in [0, 1): 52 bits of md5('<seed>:<parts>') over 2**52.
 
     The value depends only on its inputs, never on partitioning or task order,
-    so reruns and retries reproduce it exactly.  53 bits of the hash fill the
-    double's mantissa.
+    so reruns and retries reproduce it exactly, and any engine with md5 can
+    recompute it (the quotient is exact in a double).
     """
-    h = F.xxhash64(F.lit(int(seed)), *[_col(p) for p in parts])
-    return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
+    return hash_number(seed, *parts, hex_digits=13).cast("double") / float(1 << 52)
 
 
 def distinct_estimate(c: Column | str, lg_k: int) -> Column:

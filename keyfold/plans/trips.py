@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from keyfold.functions import prefixed_label, uniform
+from keyfold.functions import hash_label, hash_number, prefixed_label, uniform
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact, history_schema
 from keyfold.operators.indexing import dense_index
 from keyfold.operators.keyed import (
@@ -305,10 +305,10 @@ def generate_inserts(spark: SparkSession, n: int, commit_time: str, partitions:
     if not partitions:
         raise ValueError("at least one partition path is needed")
     paths = F.array(*[F.lit(p) for p in partitions])
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit("uuid")))
+    digest = F.md5(hash_label(seed, F.col("id"), F.lit("uuid")))
     key = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
                       F.substring(digest, 17, 4), F.substring(digest, 21, 12))
-    slot = F.pmod(F.xxhash64(F.lit(seed), F.lit("partition"), F.col("id")), F.lit(len(partitions))) + 1
+    slot = F.pmod(hash_number(seed, F.lit("partition"), F.col("id")), F.lit(len(partitions))) + 1
     rows = spark.range(offset, offset + n).select(
         F.col("id").alias("row_id"), key.alias("uuid"), F.element_at(paths, slot.cast("int")).alias("partitionpath"))
     payload = _draw_payload(rows, seed, commit_time, "uuid", "partitionpath")
@@ -330,8 +330,8 @@ def generate_updates(existing: DataFrame, n: int, commit_time: str, seed: int) -
     """``n`` update records for keys drawn uniformly with replacement from ``existing``.
 
     Keys get a dense index in (uuid, partitionpath) order; draw i picks index
-    hash(seed, i) mod K, so every key can be drawn (also when K is 1) and the
-    rows do not depend on how the work is split.
+    md5('<seed>:key:<i>') mod K, so every key can be drawn (also when K is 1)
+    and the rows do not depend on how the work is split.
     """
     spark = existing.sparkSession
     indexed, total = dense_index(existing.select(*TRIP_KEYS).distinct(), list(TRIP_KEYS), "key_index")
@@ -339,7 +339,7 @@ def generate_updates(existing: DataFrame, n: int, commit_time: str, seed: int) -
         return _draw_payload(existing.select(*TRIP_KEYS).limit(0), seed, commit_time, "uuid")
     draws = spark.range(0, n).select(
         F.col("id").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("key"), F.col("id")), F.lit(total)).alias("key_index"))
+        F.pmod(hash_number(seed, F.lit("key"), F.col("id")), F.lit(total)).alias("key_index"))
     picked = draws.join(indexed, "key_index")
     return _draw_payload(picked, seed, commit_time, F.col("draw"))
 
@@ -424,3 +424,41 @@ t AS (SELECT uuid, partitionpath, count(DISTINCT commit_time) AS versions, count
 f AS (SELECT uuid, partitionpath, arg_max(del, commit_time) AS deleted FROM k GROUP BY uuid, partitionpath)
 SELECT t.*, f.deleted FROM t JOIN f ON f.uuid = t.uuid AND f.partitionpath = t.partitionpath
 """
+
+
+# Reference SQL (DuckDB) for the generators: the same md5 labels give the same values.
+def _draw_sql(label: str, digits: int = 13) -> str:
+    return f"CAST(('0x' || substr(md5({label}), 1, {digits})) AS BIGINT)"
+
+
+def _uniform_sql(parts: str, field: str) -> str:
+    label = "concat_ws(':', " + parts + ", '" + field + "')"
+    return "(" + _draw_sql(label) + " / CAST(4503599627370496 AS DOUBLE))"
+
+
+def _payload_columns_sql(parts: str, commit_time: str) -> str:
+    coords = ", ".join(f"{_uniform_sql(parts, f)} AS {f}" for f in ("begin_lat", "begin_lon", "end_lat", "end_lon"))
+    return (f"CAST(0 AS BIGINT) AS ts, uuid, 'rider-{commit_time}' AS rider, 'driver-{commit_time}' AS driver, "
+            f"{coords}, {_uniform_sql(parts, 'fare')} * CAST(100 AS DOUBLE) AS fare, partitionpath")
+
+
+GENERATE_TRIP_PAYLOAD_SQL = f"""
+SELECT {_payload_columns_sql("'46474747', uuid, partitionpath", "20241122093000000")}
+FROM (SELECT DISTINCT uuid, partitionpath FROM trip_batches) k
+"""
+
+GENERATE_TRIP_UPDATES_SQL = f"""
+WITH r AS (SELECT uuid, partitionpath, op,
+                  rank() OVER (PARTITION BY uuid, partitionpath
+                               ORDER BY commit_time DESC, ts DESC, (op = 'delete') DESC) AS r
+           FROM trip_batches),
+k AS (SELECT uuid, partitionpath FROM r WHERE r = 1 GROUP BY uuid, partitionpath
+      HAVING NOT bool_or(op = 'delete')),
+i AS (SELECT uuid, partitionpath, row_number() OVER (ORDER BY uuid, partitionpath) - 1 AS idx FROM k),
+d AS (SELECT range AS draw,
+             {_draw_sql("concat_ws(':', '46474747', 'key', CAST(range AS VARCHAR))", 15)}
+               % (SELECT count(*) FROM k) AS idx
+      FROM range(50000))
+SELECT {_payload_columns_sql("'46474747', CAST(draw AS VARCHAR)", "20241121093000000")}
+FROM d JOIN i ON i.idx = d.idx
+"""

@@ -29,6 +29,8 @@ CASES = [
     (trips.trip_commit_stats, trips.TRIP_COMMIT_STATS_SQL),
     (trips.trip_late_updates, trips.TRIP_LATE_UPDATES_SQL),
     (trips.trip_key_versions, trips.TRIP_KEY_VERSIONS_SQL),
+    (trips.generate_trip_payload, trips.GENERATE_TRIP_PAYLOAD_SQL),
+    (trips.generate_trip_updates, trips.GENERATE_TRIP_UPDATES_SQL),
 ]
 
 STREAM_CASES = [
