@@ -278,12 +278,16 @@ def init_history_table(spark: SparkSession, source_dir: str, name: str = "trips_
     return spark.table(name).select(*columns.names)
 
 
-def _draw_payload(df: DataFrame, seed: int, commit_time: str, *identity: Column | str) -> DataFrame:
-    """Fresh trip values for each row, drawn from hashes of the seed, ``identity`` and field name."""
+def _draw_payload(df: DataFrame, seed: int, commit_time: str, *identity: Column | str,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fresh trip values for each row, drawn from hashes of the seed, ``identity`` and field name.
+
+    ``keep`` names input columns carried in front of the record.
+    """
     def draw(field: str) -> Column:
         return uniform(seed, *identity, F.lit(field))
     return df.select(
-        F.lit(0).cast("bigint").alias("ts"), "uuid",
+        *keep, F.lit(0).cast("bigint").alias("ts"), "uuid",
         prefixed_label("rider-", F.lit(commit_time)).alias("rider"),
         prefixed_label("driver-", F.lit(commit_time)).alias("driver"),
         draw("begin_lat").alias("begin_lat"), draw("begin_lon").alias("begin_lon"),
@@ -311,8 +315,7 @@ def generate_inserts(spark: SparkSession, n: int, commit_time: str, partitions:
     slot = F.pmod(hash_number(seed, F.lit("partition"), F.col("id")), F.lit(len(partitions))) + 1
     rows = spark.range(offset, offset + n).select(
         F.col("id").alias("row_id"), key.alias("uuid"), F.element_at(paths, slot.cast("int")).alias("partitionpath"))
-    payload = _draw_payload(rows, seed, commit_time, "uuid", "partitionpath")
-    return payload.join(rows.select("row_id", "uuid"), "uuid").select("row_id", *RECORD_COLUMNS)
+    return _draw_payload(rows, seed, commit_time, "uuid", "partitionpath", keep=("row_id",))
 
 
 def generate_payload(keys: DataFrame, commit_time: str, seed: int) -> DataFrame:
