@@ -47,7 +47,8 @@ def test_query_matches_reference_sql(spark, scale, query, sql):
     assert_same_rows(query(spark, source), source, sql)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
-def test_stream_matches_reference_sql(spark, query, sql):
-    source = data_dir("sf0.001")
+def test_stream_matches_reference_sql(spark, scale, query, sql):
+    source = data_dir(scale)
     assert_same_rows(query(spark, source), source, sql)
