@@ -10,6 +10,7 @@ from keyfold.functions.columns import (
     prefixed_label,
     preferred_id,
     strip_space,
+    time_text_of_seconds,
     two_digit_hour,
     uniform,
     utc_timestamp,
@@ -29,6 +30,7 @@ __all__ = [
     "prefixed_label",
     "preferred_id",
     "strip_space",
+    "time_text_of_seconds",
     "two_digit_hour",
     "uniform",
     "utc_timestamp",

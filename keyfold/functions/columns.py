@@ -76,6 +76,20 @@ def epoch_seconds(c: Column | str) -> Column:
     return F.when(valid_time_text(c), F.unix_date(day).cast("bigint") * 86400 + clock)
 
 
+def time_text_of_seconds(c: Column | str) -> Column:
+    """Epoch seconds written back as yyyy-MM-dd HH:mm:ss in UTC, whatever the session time zone."""
+    secs = _col(c)
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    clock = F.pmod(secs, F.lit(86400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "),
+                    two(F.floor(clock / 3600)), F.lit(":"), two(F.floor(F.pmod(clock, F.lit(3600)) / 60)),
+                    F.lit(":"), two(F.pmod(clock, F.lit(60))))
+
+
 def utc_timestamp(c: Column | str) -> Column:
     """yyyy-MM-dd HH:mm:ss text read as a UTC instant (TIMESTAMP); null for other text."""
     return F.timestamp_seconds(epoch_seconds(c))

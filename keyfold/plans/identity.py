@@ -16,7 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import distinct_estimate, preferred_id, whole_number
+from keyfold.functions import (
+    distinct_estimate,
+    epoch_seconds,
+    preferred_id,
+    time_text_of_seconds,
+    valid_time_text,
+    whole_number,
+)
 from keyfold.operators.components import connected_components
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
 from keyfold.operators.keyed import KeySpec, write_keyed
@@ -57,11 +64,22 @@ def identity_rows(log: DataFrame, start: int | None = None, end: int | None = No
 def map_devices(rows: DataFrame) -> DataFrame:
     """One row per (user, device) with its greatest non-null server time as text.
 
-    A grouped ``max`` is the keyed load with ``server_time`` as ordering field:
-    it aggregates partially before the shuffle, so an account with a third of
-    all events ships one partial row per map task.
+    A grouped maximum is the keyed load with ``server_time`` as ordering
+    field; it aggregates partially before the shuffle, so an account with a
+    third of all events ships one partial row per map task.  Well-formed times
+    (``yyyy-MM-dd HH:mm:ss``, fixed width) order as text exactly as their
+    epoch seconds do, so their maximum is taken on a long in a hash
+    aggregate; only the few malformed texts need a text maximum (a sort-based
+    aggregate).  The two per-pair maxima are joined and the greater text wins.
     """
-    return rows.groupBy("user_id", "device_id").agg(F.max("server_time").alias("server_time"))
+    good = valid_time_text("server_time")
+    timed = (rows.where(good).groupBy("user_id", "device_id")
+                 .agg(F.max(epoch_seconds("server_time")).alias("__secs")))
+    other = (rows.where(~good).groupBy("user_id", "device_id")
+                 .agg(F.max("server_time").alias("__text")))
+    both = timed.join(other, ["user_id", "device_id"], "full")
+    return both.select("user_id", "device_id",
+                       F.greatest(time_text_of_seconds("__secs"), F.col("__text")).alias("server_time"))
 
 
 def expose_mapping(spark: SparkSession, path: str, view: str = "id_mapping") -> DataFrame:

@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.functions import epoch_seconds, preferred_id, two_digit_hour, valid_day, valid_time_text, whole_number
+from keyfold.functions import (
+    epoch_seconds,
+    preferred_id,
+    time_text_of_seconds,
+    two_digit_hour,
+    valid_day,
+    valid_time_text,
+    whole_number,
+)
 from keyfold.operators.keyed import KeySpec, delete_by_key, latest_by_key, load_snapshot, upsert
 from keyfold.plans.identity import identity_rows, map_devices
 from keyfold.sources import catalog
@@ -51,6 +59,8 @@ def test_epoch_seconds_is_utc_and_strict(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
         got = [r[0] for r in df.select(epoch_seconds("s")).collect()]
         assert got == [1649660400, None, None, None, None, 1730505599]
+        back = [r[0] for r in df.select(time_text_of_seconds(epoch_seconds("s"))).collect()]
+        assert back == ["2022-04-11 07:00:00", None, None, None, None, "2024-11-01 23:59:59"]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
