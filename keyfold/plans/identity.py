@@ -61,25 +61,30 @@ def identity_rows(log: DataFrame, start: int | None = None, end: int | None = No
     )
 
 
+def latest_time_text(rows: DataFrame, keys: list[str], column: str = "server_time") -> DataFrame:
+    """One row per ``keys`` with the greatest non-null ``column`` compared as text.
+
+    Well-formed times (``yyyy-MM-dd HH:mm:ss``, fixed width) order as text
+    exactly as their epoch seconds do, so their maximum is taken on a long in
+    a hash aggregate; only the few malformed texts need a text maximum (a
+    sort-based aggregate).  The two maxima per key are joined on the key
+    and the greater text wins.  Both aggregate partially before the shuffle.
+    """
+    good = valid_time_text(column)
+    timed = rows.where(good).groupBy(*keys).agg(F.max(epoch_seconds(column)).alias("__secs"))
+    other = rows.where(~good).groupBy(*keys).agg(F.max(column).alias("__text"))
+    both = timed.join(other, keys, "full")
+    return both.select(*keys, F.greatest(time_text_of_seconds("__secs"), F.col("__text")).alias(column))
+
+
 def map_devices(rows: DataFrame) -> DataFrame:
     """One row per (user, device) with its greatest non-null server time as text.
 
-    A grouped maximum is the keyed load with ``server_time`` as ordering
-    field; it aggregates partially before the shuffle, so an account with a
-    third of all events ships one partial row per map task.  Well-formed times
-    (``yyyy-MM-dd HH:mm:ss``, fixed width) order as text exactly as their
-    epoch seconds do, so their maximum is taken on a long in a hash
-    aggregate; only the few malformed texts need a text maximum (a sort-based
-    aggregate).  The two per-pair maxima are joined and the greater text wins.
+    This grouped maximum is the keyed load with ``server_time`` as ordering
+    field, and an account with a third of all events ships one partial row
+    per map task.
     """
-    good = valid_time_text("server_time")
-    timed = (rows.where(good).groupBy("user_id", "device_id")
-                 .agg(F.max(epoch_seconds("server_time")).alias("__secs")))
-    other = (rows.where(~good).groupBy("user_id", "device_id")
-                 .agg(F.max("server_time").alias("__text")))
-    both = timed.join(other, ["user_id", "device_id"], "full")
-    return both.select("user_id", "device_id",
-                       F.greatest(time_text_of_seconds("__secs"), F.col("__text")).alias("server_time"))
+    return latest_time_text(rows, ["user_id", "device_id"])
 
 
 def expose_mapping(spark: SparkSession, path: str, view: str = "id_mapping") -> DataFrame:
@@ -217,9 +222,7 @@ def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = D
     """
     rows = identity_rows(read_table(spark, source_dir, "app_user_log"), start, end)
     day_text = F.lpad(F.col("day").cast("string"), 8, "0")
-    daily = (rows.where(F.col("day") <= 99999999)
-                 .groupBy("user_id", "device_id", "day")
-                 .agg(F.max("server_time").alias("server_time"))
+    daily = (latest_time_text(rows.where(F.col("day") <= 99999999), ["user_id", "device_id", "day"])
                  .select(F.concat(day_text, F.lit("000000000")).alias(COMMIT),
                          "user_id", "device_id", F.lit(False).alias(DELETED),
                          "server_time", day_text.alias("pt")))
