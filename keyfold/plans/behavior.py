@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyfold.functions import (
     day_of_time_text,
@@ -70,7 +71,7 @@ def behavior_snapshot(spark: SparkSession, source_dir: str, day: int = 20241111,
     return load_snapshot(rows, target or scratch_path(spark, "behavior_snapshot"), BEHAVIOR_SPEC)
 
 
-def _history(spark: SparkSession, path: str, payload) -> HistoryTable:
+def _history(spark: SparkSession, path: str, payload: StructType) -> HistoryTable:
     return HistoryTable.create(spark, path, payload, BEHAVIOR_SPEC)
 
 
