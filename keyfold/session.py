@@ -32,8 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="keyfold-checkpoints-")
     sc.setCheckpointDir(root)
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpointing(spark: SparkSession) -> None:
