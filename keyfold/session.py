@@ -9,8 +9,10 @@ created, so that tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +53,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint, so later plans start from stored data."""
     ensure_checkpointing(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, once per application.
+
+    Only jobs that run Python on the executors need it.  The package's sources
+    go out with Spark's own file distribution.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_keyfold_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="keyfold-package-"), "keyfold-package.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as target:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    target.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    context._keyfold_shipped = True
