@@ -106,7 +106,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 10) -> Data
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     rows = (used(vectors).withColumns({"is_query": F.lit(False), "block": dealt(blocks)}).withColumn("part", spread(groups))
-            .unionByName(used(queries).withColumns({"is_query": F.lit(True), "part": dealt(groups)})
+            .unionByName(used(queries).dropDuplicates(["vec_id"]).withColumns({"is_query": F.lit(True), "part": dealt(groups)})
                          .withColumn("block", spread(blocks))))
     id_type = vectors.schema["vec_id"].dataType.simpleString()
 

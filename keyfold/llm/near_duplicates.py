@@ -192,6 +192,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                   .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that share a doc_id one stays.  Rows without doc_id all stay.
+    """
+    kept = near_duplicates(docs, words, percent).where("kept").select(F.col("doc_id").alias("__kept"))
+    named = docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def four_word_near_duplicates(spark, source_dir: str) -> DataFrame:
     """Near copies among ``documents``, on shingles of four words."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), words=4)
