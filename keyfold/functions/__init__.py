@@ -2,6 +2,7 @@
 
 from keyfold.functions.columns import (
     day_of_time_text,
+    day_text,
     distinct_estimate,
     epoch_seconds,
     first_failed_rule,
@@ -22,6 +23,7 @@ from keyfold.functions.columns import (
 
 __all__ = [
     "day_of_time_text",
+    "day_text",
     "distinct_estimate",
     "epoch_seconds",
     "first_failed_rule",

@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of a timestamp written yyyy-MM-dd HH:mm:ss, hours 00-23, minutes and seconds 00-59.
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 # Text of a day written yyyyMMdd.
-DAY_TEXT = r"^\d{8}$"
+DAY_TEXT = r"^\d{8}\z"
 # Text of an hour partition: one or two digits.
-HOUR_TEXT = r"^\d{1,2}$"
+HOUR_TEXT = r"^\d{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,6 +31,17 @@ def whole_number(c: Column | str) -> Column:
     return _col(c).try_cast("bigint")
 
 
+def day_text(day: Column) -> Column:
+    """A whole-number day as text that sorts like the number: eight digits from 0 to 99999999.
+
+    Other days get a mark that sorts before or after all digits, and enough digits for any bigint.
+    """
+    shifted = (day.cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("decimal(20,0)").cast("string")
+    return (F.when(day < 0, F.concat(F.lit("-"), F.lpad(shifted, 20, "0")))
+             .when(day > 99999999, F.concat(F.lit("~"), F.lpad(shifted, 20, "0")))
+             .otherwise(F.lpad(day.cast("string"), 8, "0")))
+
+
 def valid_day(c: Column | str) -> Column:
     """True when the text is eight digits naming a real calendar date."""
     c = _col(c)

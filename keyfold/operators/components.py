@@ -7,11 +7,12 @@ the component size rather than with its diameter, and the result is the full
 closure: the loop ends only when every component has become a star around its
 smallest node.
 
-Large-degree nodes are handled by the engine: the per-node minimum is a
-partial (map-side) aggregation, and the edge-to-minimum join is a sort-merge
-join whose skewed partitions adaptive execution splits.  Every round's edge
-set is checkpointed, so lineage stays short and a lost executor recomputes
-one round at most.
+Large-degree nodes are split: the per-node minimum is a partial (map-side)
+aggregation, stored before it is joined with the edges.  Both sides of that
+join then are plain shuffles, whose skewed partitions adaptive execution
+splits.  Joined directly, the aggregate would pin each node's edges to one
+task.  Every round's edge set is checkpointed too, so lineage stays short and a
+lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # The output may repeat an edge; the small-star step that follows removes repeats.
     adj = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    low = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    low = cut_lineage(adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
     linked = adj.where(F.col("v") > F.col("u")).join(low, "u")
     # v > u >= m, so every linked edge is already oriented smaller-first and never a loop.
     return linked.select(F.col("m").alias("a"), F.col("v").alias("b"))
@@ -42,7 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node b links itself and its smaller neighbours to the smallest of them.
-    low = edges.groupBy("b").agg(F.min("a").alias("m"))
+    low = cut_lineage(edges.groupBy("b").agg(F.min("a").alias("m")))
     linked = edges.join(low, "b").select(F.col("a").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.unionByName(own))

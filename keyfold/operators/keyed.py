@@ -14,7 +14,7 @@ are plain DataFrame transformations:
 from __future__ import annotations
 
 import json
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from keyfold.sources.files import exists, qualified, write_small_file
-from keyfold.sources.layout import clustered
+from keyfold.sources.layout import replace_partitioned
 
 
 @dataclass(frozen=True)
@@ -109,9 +109,10 @@ def _check_not_reading(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     if not exists(spark, path):
         return
-    target = urlparse(qualified(spark, path)).path.rstrip("/") + "/"
+    plain = lambda location: unquote(urlparse(location).path)  # Spark writes spaces and the like as codes
+    target = {plain(qualified(spark, path)).rstrip("/") + "/", urlparse(qualified(spark, path)).path.rstrip("/") + "/"}
     for f in df.inputFiles():
-        if urlparse(f).path.startswith(target):
+        if plain(f).startswith(tuple(target)):
             raise ValueError(f"cannot overwrite {path}: the data written is read from it")
 
 
@@ -131,11 +132,10 @@ def read_spec(spark: SparkSession, path: str) -> tuple[str, KeySpec, StructType]
 def write_keyed(df: DataFrame, path: str, spec: KeySpec) -> None:
     """Replace the keyed table at ``path`` with ``df`` (already one row per key)."""
     _check_not_reading(df, path)
-    rows = clustered(df, spec.partition_by, spec.keys) if spec.partition_by else df
-    writer = rows.write.mode("overwrite")
     if spec.partition_by:
-        writer = writer.partitionBy(*spec.partition_by)
-    writer.parquet(path)
+        replace_partitioned(df, path, spec.partition_by, spec.keys)
+    else:
+        df.write.mode("overwrite").parquet(path)
     write_spec(df.sparkSession, path, spec, df.schema, "keyed")
 
 

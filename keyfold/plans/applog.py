@@ -55,7 +55,8 @@ def ingest_log(log: DataFrame, target: str, quarantine: str) -> tuple[DataFrame,
     """
     spark = log.sparkSession
     good = valid_log_rows(log)
-    by_partition(good, ["pt"]).write.mode("overwrite").partitionBy("pt").parquet(target)
+    by_partition(good, ["pt"]).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("pt").parquet(target)
     log_rejects(log).write.mode("overwrite").parquet(quarantine)
     schema = good.schema
     stored = (spark.read.schema(schema).option("basePath", target).parquet(target)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from keyfold.functions import (
     day_of_time_text,
+    day_text,
     distinct_estimate,
     epoch_seconds,
     two_digit_hour,
@@ -23,7 +24,6 @@ from keyfold.functions import (
     valid_time_text,
     whole_number,
 )
-from keyfold.operators.dimension import checked_broadcast
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable, reduce_commit
 from keyfold.operators.keyed import KeySpec, latest_by_key, load_snapshot, read_keyed, write_keyed
 from keyfold.operators.quarantine import REASON, rejects, valid
@@ -92,13 +92,12 @@ def hourly_commits(df: DataFrame) -> DataFrame:
     """Behavior rows of whole-number hour partitions (hour 0 to 23) with their commit instant.
 
     Partition (pt, hour) becomes the instant ``pt`` + two-digit hour + ``0000000``,
-    so instants order like (pt, hour) as numbers.
+    so instants order like (pt, hour) as numbers, days of more or fewer than eight digits included.
     """
     day = whole_number("pt")
     hh = two_digit_hour("hour")
-    keep = day.isNotNull() & (day >= 0) & (day <= 99999999) & hh.isNotNull()
-    instant = F.concat(F.lpad(day.cast("string"), 8, "0"), hh, F.lit("0000000"))
-    return df.where(keep).withColumn(COMMIT, instant).withColumn("hour", hh)
+    instant = F.concat(day_text(day), hh, F.lit("0000000"))
+    return df.where(day.isNotNull() & hh.isNotNull()).withColumn(COMMIT, instant).withColumn("hour", hh)
 
 
 def backfill_history(spark: SparkSession, source_dir: str, path: str) -> HistoryTable:
@@ -121,19 +120,44 @@ def behavior_hourly_backfill(spark: SparkSession, source_dir: str,
 
 def behavior_clone_as_of(spark: SparkSession, source_dir: str, instant: str = "20241115120000000",
                          history: str | None = None, target: str | None = None) -> DataFrame:
-    """Copy the keyed behavior table as of ``instant`` (inclusive) into another keyed table."""
+    """Copy the keyed behavior table as of ``instant`` (inclusive) into another keyed table.
+
+    ``history`` names a stored history to copy from; without it, one is built from the raw rows first.
+    """
     root = scratch_path(spark, "behavior_clone")
-    table = backfill_history(spark, source_dir, history or f"{root}/history")
+    table = HistoryTable(spark, history) if history else backfill_history(spark, source_dir, f"{root}/history")
     state = table.current(as_of=instant).select(*SNAPSHOT_COLUMNS)
     target = target or f"{root}/clone"
     write_keyed(state, target, BEHAVIOR_SPEC)
     return read_keyed(spark, target)
 
 
+def behavior_late_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose visit lies in an earlier hour than their partition, with the hours between.
+
+    A row can be judged when its start time, day and hour are well-formed.
+    """
+    day = F.unix_date(F.try_to_date("pt", "yyyyMMdd")).cast("bigint")
+    named = F.when(valid_day("pt") & valid_hour("hour"), day * 24 + F.col("hour").try_cast("bigint"))
+    late = named - F.floor(epoch_seconds("start_time") / 3600)
+    return _behavior(spark, source_dir).withColumn("hours_late", late).where("hours_late > 0")
+
+
+BEHAVIOR_LATE_HOURS_SQL = r"""
+SELECT *, date_diff('hour', date_trunc('hour', CAST(start_time AS TIMESTAMP)),
+                    strptime(pt, '%Y%m%d') + to_hours(CAST(hour AS INTEGER))) AS hours_late
+FROM user_behavior_h
+WHERE regexp_full_match(start_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND TRY_CAST(start_time AS TIMESTAMP) IS NOT NULL
+  AND regexp_full_match(pt, '\d{8}') AND try_strptime(pt, '%Y%m%d') IS NOT NULL
+  AND regexp_full_match(hour, '\d{1,2}') AND TRY_CAST(hour AS INTEGER) < 24
+  AND date_trunc('hour', CAST(start_time AS TIMESTAMP)) < strptime(pt, '%Y%m%d') + to_hours(CAST(hour AS INTEGER))
+"""
+
+
 def _with_store_check(spark: SparkSession, df: DataFrame, source_dir: str) -> DataFrame:
     stores = read_table(spark, source_dir, "store_dim").select(
         "store_id", F.lit(True).alias("__known_store"))
-    return df.join(checked_broadcast(stores), "store_id", "left").select(*df.columns, "__known_store")
+    return df.join(stores, "store_id", "left").select(*df.columns, "__known_store")
 
 
 def behavior_rules():
@@ -163,7 +187,8 @@ def behavior_ingest(spark: SparkSession, source_dir: str, target: str | None = N
     good = (valid(checked, behavior_rules()).drop("__known_store")
             .withColumn("hour", two_digit_hour("hour")).distinct()
             .withColumn("visit_time", utc_timestamp("start_time")))
-    by_partition(good, ["pt", "hour"]).write.mode("overwrite").partitionBy("pt", "hour").parquet(target)
+    by_partition(good, ["pt", "hour"]).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("pt", "hour").parquet(target)
     rejects(checked, behavior_rules()).select(*BEHAVIOR_COLUMNS, REASON) \
         .write.mode("overwrite").parquet(quarantine)
     schema = good.schema
@@ -181,7 +206,7 @@ def behavior_store_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = read_table(spark, source_dir, "store_dim").select(
         "store_id", *[F.col(a).alias(f"__dim_{a}") for a in STORE_ATTRIBUTES],
         F.lit(True).alias("__known"))
-    joined = b.join(checked_broadcast(dim), "store_id", "left")
+    joined = b.join(dim, "store_id", "left")
     known = F.col("__known").isNotNull()
     labels = [F.when(~known, F.lit("<missing>"))]
     labels += [F.when(known & ~F.col(a).eqNullSafe(F.col(f"__dim_{a}")), F.lit(a)) for a in STORE_ATTRIBUTES]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import (
+    day_text,
     distinct_estimate,
     epoch_seconds,
     preferred_id,
@@ -26,8 +27,8 @@ from keyfold.functions import (
 )
 from keyfold.operators.components import connected_components
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
-from keyfold.operators.keyed import KeySpec, write_keyed
-from keyfold.session import scratch_path
+from keyfold.operators.keyed import KeySpec, latest_by_key, write_keyed
+from keyfold.session import cut_lineage, scratch_path
 from keyfold.sources.catalog import external_table
 from keyfold.sources.tables import read_table
 
@@ -65,16 +66,16 @@ def latest_time_text(rows: DataFrame, keys: list[str], column: str = "server_tim
     """One row per ``keys`` with the greatest non-null ``column`` compared as text.
 
     Well-formed times (``yyyy-MM-dd HH:mm:ss``, fixed width) order as text
-    exactly as their epoch seconds do, so their maximum is taken on a long in
-    a hash aggregate; only the few malformed texts need a text maximum (a
-    sort-based aggregate).  The two maxima per key are joined on the key
-    and the greater text wins.  Both aggregate partially before the shuffle.
+    exactly as their epoch seconds do, so the log is first reduced by a hash
+    aggregate to the greatest seconds per key and malformed text (null for
+    well-formed times).  The few rows per key that remain give the text maximum.
+    Both steps combine before their shuffle.
     """
-    good = valid_time_text(column)
-    timed = rows.where(good).groupBy(*keys).agg(F.max(epoch_seconds(column)).alias("__secs"))
-    other = rows.where(~good).groupBy(*keys).agg(F.max(column).alias("__text"))
-    both = timed.join(other, keys, "full")
-    return both.select(*keys, F.greatest(time_text_of_seconds("__secs"), F.col("__text")).alias(column))
+    malformed = F.when(~valid_time_text(column), F.col(column))
+    reduced = (rows.withColumn("__text", malformed).groupBy(*keys, "__text")
+                   .agg(F.max(epoch_seconds(column)).alias("__secs")))
+    latest = reduced.groupBy(*keys).agg(F.max("__secs").alias("__secs"), F.max("__text").alias("__text"))
+    return latest.select(*keys, F.greatest(time_text_of_seconds("__secs"), F.col("__text")).alias(column))
 
 
 def map_devices(rows: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def multi_device_detail(spark: SparkSession, source_dir: str, start: int = DEFAU
                        mapping_path: str | None = None) -> DataFrame:
     """Every mapping row of multi-device users, sorted by user and last-seen time as text."""
     mapping = _mapping(spark, source_dir, start, end, mapping_path)
-    users = devices_by_user(mapping).where(F.col("total") >= minimum).select("user_id")
+    # Stored first, so that adaptive execution can split the rows of an account with very many devices.
+    users = cut_lineage(devices_by_user(mapping).where(F.col("total") >= minimum).select("user_id"))
     return (mapping.join(users, "user_id", "left_semi")
                    .orderBy(F.col("user_id").asc(), F.col("server_time").asc()))
 
@@ -195,10 +197,10 @@ def one_id_components(spark: SparkSession, source_dir: str, start: int = DEFAULT
                            F.concat(F.lit("1"), "device_id").alias("dst"))
     labels = connected_components(edges)
     is_user = F.substring("node", 1, 1) == "0"
-    sizes = labels.groupBy("component").agg(
+    sizes = cut_lineage(labels.groupBy("component").agg(  # stored first, so that a giant group can be split
         F.count(F.when(is_user, 1)).alias("group_users"),
         F.count(F.when(~is_user, 1)).alias("group_devices"),
-    )
+    ))
     users = labels.where(is_user).select(F.substring("node", 2, 1 << 30).alias("user_id"), "component")
     return (users.join(sizes, "component")
                  .select("user_id", F.substring("component", 2, 1 << 30).alias("one_id"),
@@ -216,22 +218,19 @@ def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = D
                             end: int = DEFAULT_END, target: str | None = None) -> DataFrame:
     """Maintain the mapping with one commit per log day, a later day replacing a pair's row.
 
-    Each day in range becomes a commit (instant ``yyyyMMdd000000000``) of a
+    Each whole-number day in range becomes a commit (instant ``yyyyMMdd000000000``) of a
     merge-on-read history keyed on (user_id, device_id); all days are stored
     in one job, and reading resolves each pair to the row of its latest day.
     """
     rows = identity_rows(read_table(spark, source_dir, "app_user_log"), start, end)
-    day_text = F.lpad(F.col("day").cast("string"), 8, "0")
-    daily = (latest_time_text(rows.where(F.col("day") <= 99999999), ["user_id", "device_id", "day"])
-                 .select(F.concat(day_text, F.lit("000000000")).alias(COMMIT),
-                         "user_id", "device_id", F.lit(False).alias(DELETED),
-                         "server_time", day_text.alias("pt")))
+    instant = F.concat(day_text(F.col("day")), F.lit("000000000")).alias(COMMIT)
+    latest = latest_time_text(rows, ["user_id", "device_id", "day", "pt"])  # pt as stored; spellings of a day may differ
+    daily = (latest_by_key(latest, ["user_id", "device_id", "day"], ["server_time"])
+                 .select(instant, "user_id", "device_id", F.lit(False).alias(DELETED), "server_time", "pt"))
     payload = daily.drop(COMMIT).schema
     table = HistoryTable.create(spark, target or scratch_path(spark, "id_mapping_daily"),
                                 payload, ID_SPEC)
-    days = (rows.where(F.col("day") <= 99999999).select("day").distinct()
-                .select(F.concat(F.lpad(F.col("day").cast("string"), 8, "0"),
-                                 F.lit("000000000")).alias(COMMIT)))
+    days = rows.select("day").distinct().select(instant)
     table.append(daily, commits=days, skip_done=True)
     return table.current().select("user_id", "device_id", "server_time", "pt")
 

@@ -8,6 +8,7 @@ The partitioned copy is a catalog table partitioned by year ``pt1`` and day
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from keyfold.sources import catalog
 from keyfold.sources.schemas import NUM_RECORDS
 from keyfold.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 NUMBER_SPEC = KeySpec(keys=("num",), ordering="begintime")
 PARTITIONS = ("pt1", "pt2")
 
@@ -65,6 +68,27 @@ def partition_static_refresh(spark: SparkSession, source_dir: str, pt1: str = "2
         .select(*NUM_RECORDS.names)
 
 
+def plain_table_reload(spark: SparkSession, source_dir: str, name: str = "keyfold_plain_numbers") -> DataFrame:
+    """Recreate the plain name/number table, load it twice over, and read back a copy made by a query.
+
+    The append and the overwrite get the same rows, so each is there once in the end.
+    """
+    rows = num_records(spark, source_dir).select("name", "num")
+    copy = f"{name}_copy"
+    for table in (name, copy):
+        catalog.drop_table(spark, table)
+    catalog.create_table(spark, name, rows.schema, location=scratch_path(spark, "plain_numbers"))
+    catalog.insert_append(rows, name)
+    catalog.insert_overwrite(rows, name)
+    result = catalog.create_table_as(spark, copy, spark.table(name), location=scratch_path(spark, "plain_numbers_copy"))
+    fields = ", ".join(f"{r.column} {r.type}" for r in catalog.describe_schema(spark.table(name)).collect())
+    _log.info("%s: %d rows (%s)", name, spark.table(name).count(), fields)
+    return result
+
+
+PLAIN_TABLE_RELOAD_SQL = "SELECT name, num FROM num_records"
+
+
 def partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per (pt1, pt2) partition of the name/number table, one row per partition."""
     return num_records(spark, source_dir).groupBy(*PARTITIONS).agg(F.count("*").alias("rows"))

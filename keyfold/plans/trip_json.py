@@ -22,7 +22,7 @@ from keyfold.functions import strip_space
 from keyfold.operators.keyed import latest_by_key
 from keyfold.operators.quarantine import REASON
 from keyfold.session import scratch_path
-from keyfold.sources.layout import by_partition
+from keyfold.sources.layout import replace_partitioned
 from keyfold.sources.schemas import TRIP_RECORD
 from keyfold.sources.tables import read_table
 
@@ -50,16 +50,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Each line is parsed once; the parsed object is cast once to a struct
     holding each trip field as a VARIANT (a missing field gives SQL null, a
-    JSON null gives a variant null), and every check reads that struct.
+    JSON null gives a variant null), and every check reads that struct.  An object
+    that names a field twice is not taken for JSON, whatever the field.
     """
     # The parse runs inside a one-row generator: filters on the reason cannot be pushed below a
     # generator's output, so the optimizer never copies the parse into each place it is used.
-    doc = F.expr("try_parse_json(concat('[', __text, ']'))")
+    # The parser stops at the end of the first value.  The digest after the text shows that it got there.
+    doc = F.expr("""try_parse_json(concat('[', __text, ',"', md5(__text), '"]'))""")
     parsed = (lines.withColumn("__text", strip_space("line"))
                    .withColumn("__doc", F.explode(F.array(doc)))
                    .withColumn("__parts", F.explode(F.array(F.struct(
                        F.expr(f"try_variant_get(__doc, '$[0]', '{_VARIANT_RECORD}')").alias("obj"),
-                       F.expr("variant_get(__doc, '$[1]') IS NOT NULL").alias("more")))))
+                       F.expr("NOT (try_variant_get(__doc, '$[1]', 'string') <=> md5(__text)) "
+                              "OR variant_get(__doc, '$[2]') IS NOT NULL").alias("more")))))
                    .withColumn("__obj", F.col("__parts.obj"))
                    .withColumn("__more", F.col("__parts.more"))
                    .drop("__doc", "__parts"))
@@ -107,8 +110,7 @@ def ingest_feed(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = valid_records(classified)
-        by_partition(good, ["partitionpath"]).write.mode("overwrite").partitionBy("partitionpath") \
-            .parquet(target)
+        replace_partitioned(good, target, ["partitionpath"])
         rejected_lines(classified).write.mode("overwrite").parquet(quarantine)
         schema = good.schema
     finally:

@@ -115,6 +115,17 @@ def trip_history_write(spark: SparkSession, source_dir: str, target: str | None
     return table.rows()
 
 
+def trip_incremental_pull(spark: SparkSession, source_dir: str, begin: str = "20241115000000000",
+                          history: str | None = None) -> DataFrame:
+    """Every stored change committed after ``begin``, deletes included, one row per key and commit.
+
+    ``history`` names a stored history to read; without it, one is built from the raw batches first.
+    """
+    table = (HistoryTable(spark, history) if history else
+             write_history(spark, trip_batches(spark, source_dir), scratch_path(spark, "trip_feed")))
+    return table.rows().where(F.col(COMMIT) > begin)
+
+
 def _commit_list(batches: DataFrame) -> list[str]:
     return sorted(r[0] for r in batches.select(COMMIT).distinct().collect())
 
@@ -159,6 +170,20 @@ def trip_compact_history(spark: SparkSession, source_dir: str, keep: int = 20,
     return compact(history, f"{root}/compacted", keep=keep, trigger=trigger).rows()
 
 
+def trip_clone_from_history(spark: SparkSession, source_dir: str, instant: str = "20241124000000000",
+                            history: str | None = None, target: str | None = None) -> DataFrame:
+    """Copy a stored trip history, as it stood at ``instant`` (inclusive), into another keyed table.
+
+    ``history`` names the stored history, which may be compacted and stays as it
+    is.  Without it, the raw batches are stored and compacted first.
+    """
+    root = scratch_path(spark, "trip_clone")
+    if not history:
+        history = compact(write_history(spark, trip_batches(spark, source_dir), f"{root}/history"),
+                          f"{root}/compacted").path
+    return _write_state(HistoryTable(spark, history).current(as_of=instant).select(*STATE_COLUMNS), target or f"{root}/clone")
+
+
 def trip_changes_between(spark: SparkSession, source_dir: str, begin: str = "20241110000000000",
                          end: str = "20241120000000000") -> DataFrame:
     """Keys changed by commits in (begin, end], each with its last change there."""
@@ -324,7 +349,7 @@ def generate_payload(keys: DataFrame, commit_time: str, seed: int) -> DataFrame:
 
 
 def generate_trip_payload(spark: SparkSession, source_dir: str,
-                          commit_time: str = "20241122093000000", seed: int = 46474747) -> DataFrame:
+                          commit_time: str = "20241122093000000", seed: int = 20241101) -> DataFrame:
     keys = trip_batches(spark, source_dir).select(*TRIP_KEYS).distinct()
     return generate_payload(keys, commit_time, seed)
 
@@ -348,7 +373,7 @@ def generate_updates(existing: DataFrame, n: int, commit_time: str, seed: int) -
 
 
 def generate_trip_updates(spark: SparkSession, source_dir: str, n: int = 50000,
-                          commit_time: str = "20241121093000000", seed: int = 46474747) -> DataFrame:
+                          commit_time: str = "20241121093000000", seed: int = 20241101) -> DataFrame:
     existing = state_rows(trip_batches(spark, source_dir)).select(*TRIP_KEYS)
     return generate_updates(existing, n, commit_time, seed)
 
@@ -363,7 +388,7 @@ def trip_records_to_json(spark: SparkSession, source_dir: str, target: str | Non
     target = target or scratch_path(spark, "trip_json_export")
     b = trip_batches(spark, source_dir).where(F.col("op").isin("insert", "update"))
     lines = by_partition(b.select(COMMIT, records_to_json(b).alias("value")), [COMMIT])
-    lines.write.mode("overwrite").partitionBy(COMMIT).text(target)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(COMMIT).text(target)
     lines = spark.read.schema("value string, commit_time string").text(target)
     key = F.from_json("value", "uuid string, partitionpath string")
     return lines.select(COMMIT, key["uuid"].alias("uuid"), key["partitionpath"].alias("partitionpath"),
@@ -446,7 +471,7 @@ def _payload_columns_sql(parts: str, commit_time: str) -> str:
 
 
 GENERATE_TRIP_PAYLOAD_SQL = f"""
-SELECT {_payload_columns_sql("'46474747', uuid, partitionpath", "20241122093000000")}
+SELECT {_payload_columns_sql("'20241101', uuid, partitionpath", "20241122093000000")}
 FROM (SELECT DISTINCT uuid, partitionpath FROM trip_batches) k
 """
 
@@ -459,9 +484,9 @@ k AS (SELECT uuid, partitionpath FROM r WHERE r = 1 GROUP BY uuid, partitionpath
       HAVING NOT bool_or(op = 'delete')),
 i AS (SELECT uuid, partitionpath, row_number() OVER (ORDER BY uuid, partitionpath) - 1 AS idx FROM k),
 d AS (SELECT range AS draw,
-             {_draw_sql("concat_ws(':', '46474747', 'key', CAST(range AS VARCHAR))", 15)}
+             {_draw_sql("concat_ws(':', '20241101', 'key', CAST(range AS VARCHAR))", 15)}
                % (SELECT count(*) FROM k) AS idx
       FROM range(50000))
-SELECT {_payload_columns_sql("'46474747', CAST(draw AS VARCHAR)", "20241121093000000")}
+SELECT {_payload_columns_sql("'20241101', CAST(draw AS VARCHAR)", "20241121093000000")}
 FROM d JOIN i ON i.idx = d.idx
 """

@@ -94,14 +94,28 @@ def temp_view(df: DataFrame, name: str, replace: bool = True) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str):
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def insert_append(df: DataFrame, table: str) -> None:
     """Append rows by column position, keeping duplicates."""
     df.write.insertInto(table)
 
 
 def insert_overwrite(df: DataFrame, table: str) -> None:
-    """Replace all rows of a table, keeping its definition."""
-    df.write.insertInto(table, overwrite=True)
+    """Replace all rows of a table, keeping its definition, whatever the session's overwrite mode."""
+    with _session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "static"):
+        df.write.insertInto(table, overwrite=True)
 
 
 def _partition_clause(partition: Mapping[str, str]) -> str:
@@ -134,19 +148,6 @@ def dynamic_partition_append(df: DataFrame, table: str) -> None:
     df.write.insertInto(table)
 
 
-@contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def dynamic_partition_overwrite(df: DataFrame, table: str) -> None:
     """Replace only the partitions present in ``df``; sibling partitions survive."""
     with _session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,3 +30,17 @@ def clustered(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -
     """
     order = list(dict.fromkeys([*partition_by, *keys]))
     return by_partition(df, partition_by).sortWithinPartitions(*order)
+
+
+def replace_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``path`` by ``df`` in folders per ``partition_by``, whatever the session's overwrite mode.
+
+    Folders are named by copies of the columns (``by_<column>``), because a
+    folder name can't tell an empty text from null.  Readers select the columns
+    of ``df``.
+    """
+    copies = [f"by_{c}" for c in partition_by]
+    rows = df.withColumns({f"by_{c}": F.col(c) for c in partition_by})
+    placed = clustered(rows, copies, sort_by) if sort_by else by_partition(rows, copies)
+    (placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+           .partitionBy(*copies).parquet(path))

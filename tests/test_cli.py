@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from comparison import data_dir
 from keyfold import cli
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import data_dir
+from comparison import data_dir
 from keyfold.operators.components import connected_components
 from keyfold.plans import identity
 

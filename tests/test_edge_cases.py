@@ -177,7 +177,6 @@ def test_csv_values_round_trip(spark, tmp_path):
 def test_preferred_id_empty_string_counts(spark):
     df = spark.createDataFrame([("", "d"), (None, "d")], "a string, d string")
     assert [r[0] for r in df.select(preferred_id("a", "d")).collect()] == ["", "d"]
-    assert F is not None
 
 
 def test_distinct_estimate_counts_empty_text_and_skips_nulls(spark):

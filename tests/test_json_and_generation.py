@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck_rows
+from comparison import data_dir, duck_rows
 from keyfold.plans import applog, behavior, identity, trip_json, trips
 
 INT = ("ts",)
@@ -129,14 +129,14 @@ def test_generated_payload_is_split_independent(spark):
     source = data_dir("sf0.01")
     a = trips.generate_trip_payload(spark, source)
     keys = trips.trip_batches(spark, source).select("uuid", "partitionpath").distinct()
-    b = trips.generate_payload(keys.repartition(5), "20241122093000000", 46474747)
+    b = trips.generate_payload(keys.repartition(5), "20241122093000000", 20241101)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == keys.count()
     stats = a.agg(F.min("fare"), F.max("fare"), F.min("begin_lat"), F.max("end_lon")).first()
     assert 0 <= stats[0] and stats[1] < 100 and 0 <= stats[2] and stats[3] < 1
     row = a.first()
     assert row.ts == 0 and row.rider == "rider-20241122093000000" and row.driver == "driver-20241122093000000"
-    sub = trips.generate_payload(keys.limit(10), "20241122093000000", 46474747)
+    sub = trips.generate_payload(keys.limit(10), "20241122093000000", 20241101)
     assert sub.exceptAll(a).count() == 0
 
 
@@ -147,7 +147,7 @@ def test_generated_updates(spark):
     present = trips.state_rows(trips.trip_batches(spark, source)).select("uuid", "partitionpath")
     assert ups.select("uuid", "partitionpath").subtract(present).count() == 0
     assert ups.select("uuid", "partitionpath").distinct().count() < 5000
-    again = trips.generate_updates(present.repartition(3), 5000, "20241121093000000", 46474747)
+    again = trips.generate_updates(present.repartition(3), 5000, "20241121093000000", 20241101)
     assert ups.exceptAll(again).count() == 0
     one = spark.createDataFrame([("only", "2024/11/01")], "uuid string, partitionpath string")
     single = trips.generate_updates(one, 5, "c", 1).collect()
@@ -242,7 +242,6 @@ def test_store_hourly_windows(spark):
                count(*) AS visits, count(DISTINCT user_id) AS visitors
         FROM user_behavior_h WHERE ({TIME_SQL.format(c='start_time')}) IS NOT NULL GROUP BY ALL""")
     assert Counter(tuple(r) for r in got.collect()) == Counter(rows)
-    assert duckdb is not None
 
 
 def test_generated_inserts(spark):

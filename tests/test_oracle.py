@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
-from keyfold.plans import applog, behavior, identity, numbers, trips
+from comparison import assert_same_rows, data_dir
+from keyfold.plans import activity, applog, behavior, identity, numbers, trips
 from keyfold.streaming import jobs as streams
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     (behavior.behavior_store_hourly_visitors, behavior.BEHAVIOR_STORE_HOURLY_VISITORS_SQL),
     (behavior.behavior_city_brand_daily, behavior.BEHAVIOR_CITY_BRAND_DAILY_SQL),
     (behavior.behavior_hourly_quality, behavior.BEHAVIOR_HOURLY_QUALITY_SQL),
+    (behavior.behavior_late_hours, behavior.BEHAVIOR_LATE_HOURS_SQL),
+    (activity.app_sessions, activity.APP_SESSIONS_SQL),
+    (activity.user_retention_daily, activity.USER_RETENTION_DAILY_SQL),
+    (lambda *a: activity.visit_last_app_event(*a).drop("event"), activity.VISIT_LAST_EVENT_TIME_SQL),
+    (numbers.plain_table_reload, numbers.PLAIN_TABLE_RELOAD_SQL),
     (numbers.table_to_csv, numbers.TABLE_TO_CSV_SQL),
     (numbers.partition_static_refresh, numbers.PARTITION_STATIC_REFRESH_SQL),
     (numbers.partition_row_counts, numbers.PARTITION_ROW_COUNTS_SQL),

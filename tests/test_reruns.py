@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalise
+from comparison import data_dir, normalise
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable
 from keyfold.operators.keyed import latest_by_key, read_keyed
 from keyfold.plans import applog, behavior, identity

@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from conftest import data_dir, normalise
+from comparison import data_dir, normalise
 from keyfold.plans import identity, trips
 from keyfold.streaming import jobs as streams
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_one_of, data_dir
+from comparison import assert_one_of, data_dir
 from keyfold.plans import behavior, identity, numbers, trips
 from keyfold.streaming import jobs as streams
 
@@ -216,7 +216,7 @@ def test_trip_changes_between(spark, source):
 
 
 def test_trip_partition_fares_counts(spark, source):
-    from conftest import duck_rows
+    from comparison import duck_rows
     got = {r.partitionpath: r.trips for r in trips.trip_partition_fares(spark, source).collect()}
     _, rows = duck_rows(source, f"SELECT partitionpath, count(DISTINCT uuid) FROM ({trip_candidates()}) s "
                                 "GROUP BY partitionpath")
