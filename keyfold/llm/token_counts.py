@@ -29,6 +29,7 @@ from keyfold.session import ship_package
 CHUNK = 1 << 16  # characters; longer texts are encoded in chunks of this size
 OVERLAP = 256  # characters that neighbouring chunks share at first
 REMEMBERED = 500_000  # words whose counts a worker keeps
+TOGETHER = 1 << 20  # characters of texts whose words are looked up at once
 _WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 _WORD_END = re.compile(r"[^ \t\r\n](?=[ \t\r\n])")
 
@@ -93,21 +94,27 @@ class TokenCounter:
         self.known: dict[str, int] = {}
 
     def counts(self, texts: list[str], chunk: int, overlap: int) -> list[int]:
-        out = []
-        for text in texts:
-            if len(text) > chunk:
-                out.append(count_in_chunks(self.tokenizer, text, chunk, overlap))
-                continue
-            words = _WORD.findall(text)
-            if new := [w for w in dict.fromkeys(words) if w not in self.known]:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(dict.fromkeys(words))
-                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update(zip(new, map(len, encoded), strict=True))
-            out.append(sum(map(self.known.__getitem__, words)))
+        out: list[int] = []
+        at = 0
+        while at < len(texts):  # some texts at once, so that their new words are encoded together
+            end, size = at, 0
+            while end < len(texts) and size < TOGETHER:
+                size += len(texts[end])
+                end += 1
+            words = [_WORD.findall(t) if len(t) <= chunk else None for t in texts[at:end]]
+            self._learn({w for found in words if found for w in found})
+            out += [count_in_chunks(self.tokenizer, text, chunk, overlap) if found is None
+                    else sum(map(self.known.__getitem__, found)) for text, found in zip(texts[at:end], words, strict=True)]
+            at = end
         return out
 
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(words.difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, map(len, encoded), strict=True))
+
 
 @lru_cache(maxsize=2)
 def _counter(definition: str) -> TokenCounter:
