@@ -55,6 +55,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    Unlike a checkpoint, the planner knows the size of what it reads here, and
+    joins it by broadcast when that is small.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, once per application.
 
