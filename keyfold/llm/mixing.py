@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.indexing import dense_index
-from keyfold.session import cut_lineage
+from keyfold.session import cut_lineage, stored
 
 _SLOTS = 1 << 20
 _STEP = 1 << 10
@@ -106,7 +106,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     last = (_crossing(last.select("source", "size", "budget", F.struct("key", "doc_id").alias("place")), "place")
             .select("source", F.col("place.key").alias("last_key"), F.col("place.doc_id").alias("last_id"),
                     F.col("budget").alias("last_words")))
-    return cut_lineage(_with_source(plan.drop("budget"), last, "left"))
+    return stored(_with_source(plan.drop("budget"), last, "left"), "mixing-plan")
 
 
 def words_taken() -> Column:

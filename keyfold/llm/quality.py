@@ -18,7 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.session import cut_lineage
+from keyfold.session import cut_lineage, stored
 
 BINS = 16
 LEVELS = ("source", "lang")  # host, then path below it
@@ -96,7 +96,7 @@ def site_priors(verdicts: DataFrame, levels: tuple[str, ...]) -> DataFrame:
         level = level.select(*(f"__{c}" for c in levels[:depth]), posterior.alias(f"prior_{depth}"))
         same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in levels[:depth]))
         out = out.join(level, same).drop(*(f"__{c}" for c in levels[:depth]))
-    return cut_lineage(out.drop("n", "good", "prior_0"))
+    return stored(out.drop("n", "good", "prior_0"), "site-priors")
 
 
 def fitted(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...]) -> tuple[DataFrame, DataFrame, list]:
