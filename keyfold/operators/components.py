@@ -11,7 +11,7 @@ Large-degree nodes are split: the per-node minimum is a partial (map-side)
 aggregation, stored before it is joined with the edges.  Both sides of that
 join then are plain shuffles, whose skewed partitions adaptive execution
 splits.  Joined directly, the aggregate would pin each node's edges to one
-task.  Every round's edge set is checkpointed too, so lineage stays short and a
+task.  Every round's edge set is stored too, so lineage stays short and a
 lost executor recomputes one round at most.
 """
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.session import cut_lineage
+from keyfold.session import stored
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # The output may repeat an edge; the small-star step that follows removes repeats.
     adj = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    low = cut_lineage(adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
+    low = stored(adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "components")
     linked = adj.where(F.col("v") > F.col("u")).join(low, "u")
     # v > u >= m, so every linked edge is already oriented smaller-first and never a loop.
     return linked.select(F.col("m").alias("a"), F.col("v").alias("b"))
@@ -43,7 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node b links itself and its smaller neighbours to the smallest of them.
-    low = cut_lineage(edges.groupBy("b").agg(F.min("a").alias("m")))
+    low = stored(edges.groupBy("b").agg(F.min("a").alias("m")), "components")
     linked = edges.join(low, "b").select(F.col("a").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.unionByName(own))
@@ -70,11 +70,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     nodes = (pairs.select(F.col("a").alias("node"))
              .unionByName(pairs.select(F.col("b").alias("node"))).distinct())
-    current = cut_lineage(_canonical(pairs))
+    current = stored(_canonical(pairs), "components")
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
-        current = cut_lineage(_small_star(_large_star(current)))
+        current = stored(_small_star(_large_star(current)), "components")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
