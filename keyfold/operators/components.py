@@ -12,7 +12,10 @@ aggregation, stored before it is joined with the edges.  Both sides of that
 join then are plain shuffles, whose skewed partitions adaptive execution
 splits.  Joined directly, the aggregate would pin each node's edges to one
 task.  Every round's edge set is stored too, so lineage stays short and a
-lost executor recomputes one round at most.
+lost executor recomputes one round at most.  The caller's edges are read once.
+
+The same aggregation tells whether the edges are stars yet.  Once they are, its
+minima are the labels.
 """
 
 from __future__ import annotations
@@ -23,39 +26,35 @@ from pyspark.sql import functions as F
 from keyfold.session import stored
 
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    """Undirected edges as (a, b) with a < b, once each; self loops removed."""
-    return (edges.where(F.col("a") != F.col("b"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                 .distinct())
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Undirected edges (a, b) with a <= b, once each.  A loop keeps a node that has no other edge."""
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
 
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Per node: the smallest node ``low`` of its closed neighbourhood, and whether it breaks a star.
+
+    In a star forest no node has two smaller neighbours, or smaller and larger ones.
+    """
+    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("a").alias("near")))
+    smaller = F.count_if(F.col("near") < F.col("node"))
+    larger = F.count_if(F.col("near") > F.col("node"))
+    return ends.groupBy("node").agg(F.least("node", F.min("near")).alias("low"),
+                                    ((smaller > 1) | ((smaller > 0) & (larger > 0))).alias("unfinished"))
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    # Every node u links its strictly larger neighbours to the smallest node of its closed neighbourhood.
+
+def _large_star(edges: DataFrame, near: DataFrame) -> DataFrame:
+    # Every node links its larger neighbours to the smallest node of its closed neighbourhood.
     # The output may repeat an edge; the small-star step that follows removes repeats.
-    adj = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    low = stored(adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "components")
-    linked = adj.where(F.col("v") > F.col("u")).join(low, "u")
-    # v > u >= m, so every linked edge is already oriented smaller-first and never a loop.
-    return linked.select(F.col("m").alias("a"), F.col("v").alias("b"))
+    return edges.join(near.select(F.col("node").alias("a"), "low"), "a").select(F.col("low").alias("a"), "b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node b links itself and its smaller neighbours to the smallest of them.
-    low = stored(edges.groupBy("b").agg(F.min("a").alias("m")), "components")
-    linked = edges.join(low, "b").select(F.col("a").alias("a"), F.col("m").alias("b"))
-    own = low.select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _canonical(linked.unionByName(own))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a centre and a leaf and every leaf has one centre."""
-    roles = (edges.select(F.col("a").alias("n"), F.lit(1).alias("centre"), F.lit(0).alias("leaf"))
-             .unionByName(edges.select(F.col("b").alias("n"), F.lit(0).alias("centre"), F.lit(1).alias("leaf")))
-             .groupBy("n").agg(F.max("centre").alias("centre"), F.sum("leaf").alias("leaf")))
-    bad = roles.where(((F.col("centre") == 1) & (F.col("leaf") > 0)) | (F.col("leaf") > 1))
-    return bad.limit(1).count() == 0
+    low = stored(edges.groupBy("b").agg(F.min("a").alias("low")), "components")
+    linked = edges.join(low, "b").where(F.col("a") != F.col("low")).select("a", F.col("low").alias("b"))
+    return _oriented(linked.unionByName(low.select(F.col("b").alias("a"), F.col("low").alias("b"))))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -67,16 +66,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     occurs in ``edges``.  Raises if the closure has not been reached after
     ``max_rounds`` rounds, rather than returning a partial answer.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    nodes = (pairs.select(F.col("a").alias("node"))
-             .unionByName(pairs.select(F.col("b").alias("node"))).distinct())
-    current = stored(_canonical(pairs), "components")
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = stored(_small_star(_large_star(current)), "components")
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
-    return (nodes.join(leaves, "node", "left")
-                 .select("node", F.coalesce("component", "node").alias("component")))
+    current = stored(_oriented(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))), "components")
+    for _ in range(max_rounds + 1):
+        near = stored(_neighbourhoods(current), "components")
+        if near.where("unfinished").isEmpty():
+            return near.select("node", F.col("low").alias("component"))
+        current = stored(_small_star(_large_star(current, near)), "components")
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

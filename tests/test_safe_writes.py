@@ -79,7 +79,7 @@ def test_a_hub_is_split_when_its_edges_are_joined(spark):
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        linked = components._large_star(hub)
+        linked = components._large_star(hub, components.stored(components._neighbourhoods(hub), "components"))
         linked.collect()
         assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
         assert {r.component for r in connected_components(hub, "a", "b").collect()} == {0}
