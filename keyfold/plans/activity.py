@@ -1,4 +1,4 @@
-"""App use over time: sessions, returning users, and the app event before each store visit."""
+"""App use and store visits over time: sessions, returning users, and what users do in both."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import epoch_seconds, valid_day
 from keyfold.session import cut_lineage
+from keyfold.plans.identity import identity_rows
 from keyfold.sources.tables import read_table
 
 
@@ -101,3 +102,46 @@ events AS (
 SELECT v.user_id, store_id, visit_time, moment AS last_event_time, date_diff('second', moment, visit_time) AS seconds_before
 FROM visits v ASOF LEFT JOIN events e ON CAST(v.user_id AS VARCHAR) = e.user_id AND e.moment <= visit_time
 """
+
+
+def member_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per user of the app or the stores: devices, last app use, visits and main store.
+
+    The main store is the one with most visits, the smallest id on a tie.  Times
+    that are not ``yyyy-MM-dd HH:mm:ss`` are left out of the latest ones.  Both
+    sides are counted per device and per store first, which splits busy users.
+    """
+    app = (identity_rows(read_table(spark, source_dir, "app_user_log"))
+           .groupBy("user_id", "device_id").agg(F.max(epoch_seconds("server_time")).alias("at"))
+           .groupBy("user_id").agg(F.count("*").alias("devices"), F.timestamp_seconds(F.max("at")).alias("last_app_time")))
+    by_store = (read_table(spark, source_dir, "user_behavior_h").where("user_id IS NOT NULL").distinct()
+                .groupBy("user_id", "store_id")
+                .agg(F.count("*").alias("visits"), F.max(epoch_seconds("start_time")).alias("at")))
+    busiest = F.min(F.when(F.col("store_id").isNotNull(), F.struct(-F.col("visits"), "store_id")))
+    stores = by_store.groupBy(F.col("user_id").cast("string").alias("user_id")).agg(
+        F.sum("visits").alias("visits"), F.count("store_id").alias("stores"),
+        busiest["store_id"].alias("main_store_id"), F.timestamp_seconds(F.max("at")).alias("last_visit_time"))
+    return (app.join(stores, "user_id", "full").fillna(0, ["devices", "visits", "stores"])
+            .select("user_id", "devices", "last_app_time", "visits", "stores", "main_store_id", "last_visit_time"))
+
+
+MEMBER_PROFILE_SQL = r"""
+WITH app AS (
+  SELECT user_id, count(DISTINCT coalesce(android_id, device_id)) AS devices,
+         max(TRY_CAST(server_time AS TIMESTAMP)) FILTER (regexp_full_match(server_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')) AS last_app_time
+  FROM app_user_log WHERE user_id IS NOT NULL AND device_id IS NOT NULL GROUP BY user_id),
+seen AS (SELECT DISTINCT * FROM user_behavior_h WHERE user_id IS NOT NULL),
+main AS (
+  SELECT user_id, store_id FROM seen WHERE store_id IS NOT NULL GROUP BY user_id, store_id
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, store_id) = 1),
+stores AS (
+  SELECT user_id, count(*) AS visits, count(DISTINCT store_id) AS stores,
+         max(TRY_CAST(start_time AS TIMESTAMP)) FILTER (regexp_full_match(start_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')) AS last_visit_time
+  FROM seen GROUP BY user_id),
+visitors AS (
+  SELECT CAST(stores.user_id AS VARCHAR) AS user_id, visits, stores, store_id AS main_store_id, last_visit_time
+  FROM stores LEFT JOIN main ON main.user_id = stores.user_id)
+SELECT user_id, coalesce(devices, 0) AS devices, last_app_time, coalesce(visits, 0) AS visits,
+       coalesce(stores, 0) AS stores, main_store_id, last_visit_time
+FROM app FULL JOIN visitors USING (user_id)
+"""

@@ -26,10 +26,10 @@ from keyfold.functions import (
     whole_number,
 )
 from keyfold.operators.components import connected_components
-from keyfold.operators.history import COMMIT, DELETED, HistoryTable
+from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact
 from keyfold.operators.keyed import KeySpec, latest_by_key, write_keyed
 from keyfold.session import cut_lineage, scratch_path
-from keyfold.sources.catalog import external_table
+from keyfold.sources.catalog import external_table, temp_view
 from keyfold.sources.tables import read_table
 
 # Default reporting window of the identity jobs: log days [start, end) as yyyyMMdd numbers.
@@ -214,13 +214,11 @@ def approx_devices_per_user(spark: SparkSession, source_dir: str, start: int = D
     return rows.groupBy("user_id").agg(distinct_estimate("device_id", lg_k).alias("devices_est"))
 
 
-def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
-                            end: int = DEFAULT_END, target: str | None = None) -> DataFrame:
-    """Maintain the mapping with one commit per log day, a later day replacing a pair's row.
+def daily_history(spark: SparkSession, source_dir: str, start: int, end: int, target: str | None = None) -> HistoryTable:
+    """Store the mapping's days [start, end) as a merge-on-read history keyed on (user_id, device_id).
 
-    Each whole-number day in range becomes a commit (instant ``yyyyMMdd000000000``) of a
-    merge-on-read history keyed on (user_id, device_id); all days are stored
-    in one job, and reading resolves each pair to the row of its latest day.
+    Each whole-number day in range becomes a commit (instant ``yyyyMMdd000000000``).
+    All days are stored in one job.
     """
     rows = identity_rows(read_table(spark, source_dir, "app_user_log"), start, end)
     instant = F.concat(day_text(F.col("day")), F.lit("000000000")).alias(COMMIT)
@@ -232,15 +230,69 @@ def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = D
                                 payload, ID_SPEC)
     days = rows.select("day").distinct().select(instant)
     table.append(daily, commits=days, skip_done=True)
+    return table
+
+
+def id_mapping_daily_upsert(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
+                            end: int = DEFAULT_END, target: str | None = None) -> DataFrame:
+    """Maintain the mapping with one commit per log day, a later day replacing a pair's row."""
+    table = daily_history(spark, source_dir, start, end, target)
     return table.current().select("user_id", "device_id", "server_time", "pt")
 
 
+def id_mapping_compaction(spark: SparkSession, source_dir: str, start: int = 20241101, end: int = 20241201,
+                          keep: int = 20, target: str | None = None) -> DataFrame:
+    """Fold the daily mapping history into a baseline and its newest days, so that reads stay bounded.
+
+    With more than ``keep`` days, the oldest of the newest ``keep`` becomes the
+    baseline: every pair seen until then, with its row of the latest day.  The
+    folded history goes to ``target``; the full one stays as it is.  Returns
+    all rows of the folded history, with their commit's day as ``pt``.
+    """
+    history = daily_history(spark, source_dir, start, end)
+    folded = compact(history, target or scratch_path(spark, "id_mapping_folded"), keep=keep, trigger=keep)
+    day = F.expr(f"left({COMMIT}, length({COMMIT}) - 9)").alias("pt")
+    return folded.rows().select(day, "user_id", "device_id", "server_time")
+
+
+def id_mapping_growth(spark: SparkSession, source_dir: str, start: int = DEFAULT_START, end: int = DEFAULT_END,
+                      target: str | None = None, view: str = "id_mapping_history") -> DataFrame:
+    """Per day, the size of the whole mapping after that day's commit: users, pairs, users with several devices.
+
+    The history's complete commits are exposed to SQL as ``view``.  A user's new
+    devices are counted per day before they are ordered, so a user brings at
+    most one row per day to a task.
+    """
+    temp_view(daily_history(spark, source_dir, start, end, target).rows(), view)
+    return spark.sql(f"""
+        WITH pairs AS (
+          SELECT user_id, device_id, min({COMMIT}) AS {COMMIT} FROM {view} GROUP BY user_id, device_id),
+        gains AS (
+          SELECT {COMMIT}, user_id, count(*) AS devices FROM pairs GROUP BY {COMMIT}, user_id),
+        totals AS (
+          SELECT *, sum(devices) OVER (PARTITION BY user_id ORDER BY {COMMIT}) AS total FROM gains),
+        days AS (
+          SELECT {COMMIT}, count_if(total = devices) AS users, sum(devices) AS pairs,
+                 count_if(total >= 2 AND total - devices < 2) AS multi_device_users
+          FROM totals GROUP BY {COMMIT}
+          UNION ALL SELECT DISTINCT {COMMIT}, 0L, 0L, 0L FROM {view}),
+        daily AS (
+          SELECT {COMMIT}, sum(users) AS users, sum(pairs) AS pairs, sum(multi_device_users) AS multi_device_users
+          FROM days GROUP BY {COMMIT})
+        SELECT left({COMMIT}, length({COMMIT}) - 9) AS pt, sum(users) OVER w AS users, sum(pairs) OVER w AS pairs,
+               sum(multi_device_users) OVER w AS multi_device_users
+        FROM daily WINDOW w AS (ORDER BY {COMMIT})""")
+
+
 __all__ = [
     "approx_devices_per_user",
+    "daily_history",
     "devices_per_user_histogram",
     "expose_mapping",
     "id_mapping",
+    "id_mapping_compaction",
     "id_mapping_daily_upsert",
+    "id_mapping_growth",
     "identity_rows",
     "map_devices",
     "multi_device_detail",
@@ -318,3 +370,23 @@ ALL_DAYS_MULTI_DEVICE_USERS_SQL = f"""
 SELECT user_id, count(DISTINCT device_id) AS total FROM ({ALL_DAYS_MAPPING_SQL}) m
 GROUP BY user_id HAVING count(DISTINCT device_id) >= 2
 """
+
+ID_MAPPING_GROWTH_SQL = f"""
+WITH seen AS ({_RANGE_ROWS_SQL}),
+state AS (
+  SELECT DISTINCT days.day, user_id, device_id
+  FROM (SELECT DISTINCT day FROM seen) days JOIN seen ON seen.day <= days.day),
+users AS (SELECT day, user_id, count(*) AS devices FROM state GROUP BY day, user_id)
+SELECT lpad(CAST(day AS VARCHAR), 8, '0') AS pt, count(*) AS users, CAST(sum(devices) AS BIGINT) AS pairs,
+       count(*) FILTER (devices >= 2) AS multi_device_users
+FROM users GROUP BY day
+"""
+
+ID_MAPPING_COMPACTION_SQL = f"""
+WITH seen AS ({_RANGE_ROWS_SQL.replace(str(DEFAULT_START), "20241101").replace(str(DEFAULT_END), "20241201")}),
+daily AS (SELECT day, user_id, device_id, max(server_time) AS server_time FROM seen GROUP BY day, user_id, device_id),
+cutoff AS (SELECT min(day) AS first FROM (SELECT DISTINCT day FROM daily ORDER BY day DESC LIMIT 20))
+SELECT lpad(CAST(greatest(day, first) AS VARCHAR), 8, '0') AS pt, user_id, device_id, server_time
+FROM daily, cutoff
+QUALIFY row_number() OVER (PARTITION BY greatest(day, first), user_id, device_id ORDER BY day DESC) = 1
+"""

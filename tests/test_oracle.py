@@ -16,6 +16,8 @@ CASES = [
     (identity.devices_per_user_histogram, identity.DEVICES_PER_USER_HISTOGRAM_SQL),
     (identity.new_devices_daily, identity.NEW_DEVICES_DAILY_SQL),
     (identity.id_mapping_daily_upsert, identity.ID_MAPPING_DAILY_UPSERT_SQL),
+    (identity.id_mapping_compaction, identity.ID_MAPPING_COMPACTION_SQL),
+    (identity.id_mapping_growth, identity.ID_MAPPING_GROWTH_SQL),
     (applog.app_log_rejects, applog.APP_LOG_REJECTS_SQL),
     (applog.app_log_daily_quality, applog.APP_LOG_DAILY_QUALITY_SQL),
     (behavior.behavior_rejects, behavior.BEHAVIOR_REJECTS_SQL),
@@ -26,6 +28,7 @@ CASES = [
     (behavior.behavior_late_hours, behavior.BEHAVIOR_LATE_HOURS_SQL),
     (activity.app_sessions, activity.APP_SESSIONS_SQL),
     (activity.user_retention_daily, activity.USER_RETENTION_DAILY_SQL),
+    (activity.member_profile, activity.MEMBER_PROFILE_SQL),
     (lambda *a: activity.visit_last_app_event(*a).drop("event"), activity.VISIT_LAST_EVENT_TIME_SQL),
     (numbers.plain_table_reload, numbers.PLAIN_TABLE_RELOAD_SQL),
     (numbers.table_to_csv, numbers.TABLE_TO_CSV_SQL),
