@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from keyfold.operators.keyed import KeySpec, latest_by_key, read_spec, write_spec
+from keyfold.operators.keyed import KeySpec, delete_by_key, latest_by_key, read_spec, write_spec
 from keyfold.sources.files import exists, make_dirs, write_small_file
 from keyfold.sources.layout import clustered
 
@@ -186,6 +186,10 @@ def reduce_commit(rows: DataFrame, keys: Sequence[str], ordering: str,
     return latest_by_key(rows, [COMMIT, *keys], [ordering, DELETED])
 
 
+def _instants(spark: SparkSession, commits: list[str]) -> DataFrame:
+    return spark.createDataFrame([(c,) for c in commits], "commit_time string")
+
+
 def compact(history: HistoryTable, target: str, keep: int = 20, trigger: int = 30) -> HistoryTable:
     """Fold old commits into one baseline commit, writing a new history table at ``target``.
 
@@ -201,16 +205,30 @@ def compact(history: HistoryTable, target: str, keep: int = 20, trigger: int = 3
     payload = StructType([f for f in history.schema.fields if f.name != COMMIT])
     out = HistoryTable.create(spark, target, payload, spec)
 
-    def instants(values: list[str]) -> DataFrame:
-        return spark.createDataFrame([(c,) for c in values], "commit_time string")
-
     if len(done) <= trigger:
         if done:
-            out.append(history.rows(), commits=instants(done))
+            out.append(history.rows(), commits=_instants(spark, done))
         return out
     cutoff = done[-keep]
     baseline = (resolve(history.rows(as_of=cutoff), spec, keep_deleted=True)
                 .withColumn(COMMIT, F.lit(cutoff)))
     later = history.rows(after=cutoff)
-    out.append(baseline.unionByName(later), commits=instants(done[-keep:]))
+    out.append(baseline.unionByName(later), commits=_instants(spark, done[-keep:]))
+    return out
+
+
+def purge(history: HistoryTable, target: str) -> HistoryTable:
+    """Erase the keys whose newest row is a delete, writing a new history table at ``target``.
+
+    The new table holds no row of those keys in any commit, so no past state
+    shows them either.  All other rows stay as they are, and so do the commits,
+    even one that has no rows left.  The old table is left for its owner to drop.
+    """
+    spark = history.spark
+    payload = StructType([f for f in history.schema.fields if f.name != COMMIT])
+    out = HistoryTable.create(spark, target, payload, history.spec)
+    done = history.commits()
+    if done:
+        erased = resolve(history.rows(), history.spec, keep_deleted=True).where(F.col(DELETED))
+        out.append(delete_by_key(history.rows(), erased, history.spec.keys), commits=_instants(spark, done))
     return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from keyfold.functions import hash_label, hash_number, prefixed_label, uniform
-from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact, history_schema
+from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact, history_schema, purge
 from keyfold.operators.indexing import dense_index
 from keyfold.operators.keyed import (
     KeySpec,
@@ -170,6 +170,13 @@ def trip_compact_history(spark: SparkSession, source_dir: str, keep: int = 20,
     return compact(history, f"{root}/compacted", keep=keep, trigger=trigger).rows()
 
 
+def trip_history_purge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase deleted trips from every commit of the stored history, so that no past state returns them."""
+    root = scratch_path(spark, "trip_purge")
+    history = write_history(spark, trip_batches(spark, source_dir), f"{root}/history")
+    return purge(history, f"{root}/purged").rows()
+
+
 def trip_clone_from_history(spark: SparkSession, source_dir: str, instant: str = "20241124000000000",
                             history: str | None = None, target: str | None = None) -> DataFrame:
     """Copy a stored trip history, as it stood at ``instant`` (inclusive), into another keyed table.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.operators.history import HistoryTable, compact, resolve
+from keyfold.operators.history import HistoryTable, compact, purge, resolve
 from keyfold.operators.keyed import KeySpec
 
 SPEC = KeySpec(("id",), "ts")
@@ -82,6 +82,18 @@ def test_compaction_law(spark, history, tmp_path):
     assert untouched.rows().count() == history.rows().count()
 
 
+def test_purge_erases_deleted_keys_from_every_commit(spark, history, tmp_path):
+    history.append(commit(spark, "20240105000000000", [(3, True, 2, None)]))
+    history.append(commit(spark, "20240106000000000", [(4, True, 1, None)]))
+    out = purge(history, str(tmp_path / "p"))
+    assert out.commits() == history.commits()
+    left = sorted(map(str, out.rows().collect()))
+    assert left == sorted(str(r) for r in history.rows().collect() if r.id in (1, 2))
+    assert state(out.current()) == state(history.current())
+    assert state(out.current(as_of="20240102000000000")) == {1: "late", 2: "b"}
+    assert sorted(map(str, purge(out, str(tmp_path / "q")).rows().collect())) == left
+
+
 def test_resolve_drops_deleted_winner_after_choosing(spark):
     rows = spark.createDataFrame([("1", 1, True, 9, None), ("1", 1, False, 9, "x")], COLS)
     assert resolve(rows, SPEC).count() == 0
