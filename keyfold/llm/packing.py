@@ -18,15 +18,16 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.mixing import word_count
-from keyfold.session import cut_lineage, ship_package
+from keyfold.session import cut_lineage, ship_package, stored
 
 CAPACITY = 2048  # words in a training sequence
 PER_SOURCE = 4  # documents of one source in a sequence
 SHARD = 8192  # documents packed together
+_SPACE = r"\x20\x09-\x0D"
 
 
 def _bits(values: list, least: int) -> dict:
@@ -74,10 +75,15 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOUR
     their own; a missing cluster conflicts with nothing.  Repeated rows are
     packed as often as they occur.
     """
+    rows = docs.select("doc_id", "source", "cluster", "size").withColumn("row", F.monotonically_increasing_id())
+    return _placed(rows, capacity, per_source, shard).drop("row")
+
+
+def _placed(docs: DataFrame, capacity: int, per_source: int, shard: int) -> DataFrame:
+    """What ``packed`` returns, with the number ``row`` that each row of ``docs`` has."""
     ship_package(docs.sparkSession)
-    rows = cut_lineage(docs.select("doc_id", "source", "cluster",
-                                   F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
-                           .withColumn("row", F.monotonically_increasing_id()))
+    rows = cut_lineage(docs.select("doc_id", "source", "cluster", "row",
+                                   F.coalesce("size", F.lit(0)).cast("bigint").alias("size")))
     shards = rows.count() // shard + 1
     id_type = docs.schema["doc_id"].dataType.simpleString()
     source_type = docs.schema["source"].dataType.simpleString()
@@ -98,18 +104,34 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOUR
         out = pd.concat([ends, full, empty])
         out["bin"] = out["bin"].astype("Int64") + (key[0] << 32)
         out["bin_start"] = out["bin_start"].astype("Int64")
-        return out[["bin", "doc_id", "source", "piece_start", "piece_size", "bin_start"]]
+        return out[["row", "bin", "doc_id", "source", "piece_start", "piece_size", "bin_start"]]
 
     return (rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard").applyInPandas(
-        pack, f"bin bigint, doc_id {id_type}, source {source_type}, "
+        pack, f"row bigint, bin bigint, doc_id {id_type}, source {source_type}, "
               "piece_start bigint, piece_size bigint, bin_start bigint"))
 
 
-def packed_texts(docs: DataFrame, **settings) -> DataFrame:
-    """Pack ``docs`` (doc_id, source, text) by their words; texts that differ only in case or spacing conflict."""
+def _pieces(text: Column, capacity: int) -> Column:
+    """A text cut before every ``capacity``-th word; together the pieces are the whole text, white space included."""
+    piece = rf"[{_SPACE}]*+(?:[^{_SPACE}]++[{_SPACE}]*+){{1,{capacity}}}+"
+    return F.when(word_count(text) > capacity, F.regexp_extract_all(text, F.lit(piece), F.lit(0))).otherwise(F.array(text))
+
+
+def packed_texts(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, shard: int = SHARD) -> DataFrame:
+    """Pack ``docs`` (doc_id, source, text) by their words; texts that differ only in case or spacing conflict.
+
+    Returns what ``packed`` does and the ``text`` of each piece.  A document's
+    pieces in order are its text as given here; a null text becomes "".
+    """
+    texts = stored(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+                       .withColumn("row", F.monotonically_increasing_id()), "packing-texts")
     plain = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
-    return packed(docs.select("doc_id", "source", F.xxhash64(plain).alias("cluster"),
-                              word_count(F.col("text")).alias("size")), **settings)
+    layout = _placed(texts.select("doc_id", "source", "row", F.xxhash64(plain).alias("cluster"),
+                                  word_count(F.col("text")).alias("size")), capacity, per_source, shard)
+    pieces = (texts.select("row", F.posexplode(_pieces(F.col("text"), capacity)).alias("piece", "text"))
+                   .select("row", (F.col("piece") * F.lit(capacity).cast("bigint")).alias("piece_start"), "text"))
+    return layout.join(pieces, ["row", "piece_start"]).select(
+        "bin", "doc_id", "source", "piece_start", "piece_size", "bin_start", "text")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from odd_rows import PLAIN, empty_documents, odd_documents
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keyfold.llm import mixing, packing, quality
@@ -117,6 +118,24 @@ def test_packing_of_odd_rows(spark):
     assert packing.packed_texts(empty_documents(spark)).count() == 0
 
 
+def test_packed_pieces_hold_the_given_texts(spark):
+    texts = {1: " one  two\nthree\tfour five six seven ", 2: "été 漢字 😀", 3: " \n", 4: None, 5: "a b c", 6: "w " * 9000}
+    docs = spark.createDataFrame([(k, "a", t) for k, t in texts.items()], "doc_id bigint, source string, text string")
+    for capacity in (3, 2048):
+        pieces = defaultdict(list)
+        for r in packing.packed_texts(docs, capacity).collect():
+            assert len(r.text.split()) == r.piece_size
+            pieces[r.doc_id].append((r.piece_start, r.text))
+        assert {k: "".join(t for _, t in sorted(p)) for k, p in pieces.items()} == {k: t or "" for k, t in texts.items()}
+
+
+def test_masked_texts_reach_the_sequences(spark):
+    secret = "abcdefghijkl0123"  # made up
+    docs = odd_documents(spark).where("doc_id = 1").withColumn("text", F.lit(f'{PLAIN} token = "{secret}" {PLAIN}'))
+    got = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mask_secrets(spark, docs, ""), "").collect()
+    assert [r.text for r in got] == [f'{PLAIN} [secret]" {PLAIN}']
+
+
 def test_pipeline_stages_keep_the_columns(spark, source_dir):
     folder = f"{source_dir}/sf0.001"
     docs = odd_documents(spark)
