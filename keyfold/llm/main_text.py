@@ -96,12 +96,17 @@ BOILERPLATE_NAMES = set(
     "copyright disclaimer disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo promotion recommended related replies reply share sharing sidebar signup skip "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Those of them whose elements have running text of their own, so that many words do not speak for an article.
+WORDY_NAMES = set(
+    "comment comments consent cookie cookies copyright disclaimer disqus gdpr newsletter notice popup recommended related "
+    "replies reply signup subscribe".split())
 ARTICLE_NAMES = set("article articlebody main".split())
 BOILERPLATE_TAGS = set("aside button dialog fieldset footer form head header menu nav select".split())
 UNSEEN_TAGS = set("iframe noscript object script style svg template textarea title".split())
 INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
+HEAD_TAGS = set("base link meta noscript script style template title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>|<[!?/][^>]*>""",
@@ -109,19 +114,61 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _purpose(tag: str, attributes: str, outer: int) -> int:
-    """What an element is for, given the purpose of the element around it; boilerplate stays boilerplate."""
-    names = {w for m in _NAMED.finditer(attributes) for w in re.findall("[a-z]+", "".join(filter(None, m.groups())).lower())}
-    if outer < 0 or names & BOILERPLATE_NAMES or tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0):
-        return -1
-    return 1 if tag in ("article", "main") or names & ARTICLE_NAMES else outer
+_STATES = ("has-", "has_", "hide-", "no-", "no_", "show-", "with-", "with_", "without-")  # say what a page has, not what it is
+_MAIN, _ARTICLE, _PLAIN, _MAYBE, _HEADER, _BOILERPLATE = range(6)
+
+
+def _mark(tag: str, attributes: str) -> int:
+    """What an element's tag and names say about it alone.
+
+    Forms often wrap a whole page, and so do elements with compound names such
+    as ``content-sidebar-wrap``; they are only maybe boilerplate.
+    """
+    if tag == "main":
+        return _MAIN
+    values = " ".join("".join(filter(None, m.groups())) for m in _NAMED.finditer(attributes)).lower().split()
+    parts = [re.findall("[a-z]+", value) for value in values if not value.startswith(_STATES)]
+    names = {name for part in parts for name in part}
+    if tag not in ("html", "body"):
+        if names & WORDY_NAMES or any(len(part) == 1 and part[0] in BOILERPLATE_NAMES for part in parts):
+            return _BOILERPLATE
+        if tag in BOILERPLATE_TAGS:
+            return _MAYBE if tag in ("form", "fieldset") else _HEADER if tag == "header" else _BOILERPLATE
+        if names & BOILERPLATE_NAMES and tag != "article":
+            return _MAYBE
+    return _ARTICLE if tag == "article" or names & ARTICLE_NAMES else _PLAIN
+
+
+def _purposes(elements: list[tuple[int, int]], unlinked: list[int]) -> list[int]:
+    """What each element (its parent, its mark) is for: -2 boilerplate, -1 maybe boilerplate, 0 unknown, 1 article.
+
+    ``unlinked`` has the words outside links that stand directly in each one.
+    What is maybe boilerplate is not if it holds most of the page's, and an
+    article in it is one.  Other boilerplate stays so but for a ``main`` in it.
+    """
+    held = list(unlinked)
+    for k in range(len(elements) - 1, 0, -1):
+        held[elements[k][0]] += held[k]
+    purposes = [0]
+    for (parent, mark), words in zip(elements[1:], held[1:], strict=True):
+        outer = purposes[parent]
+        if mark == _MAIN:
+            purposes.append(1)
+        elif outer == -2 or mark == _BOILERPLATE or mark == _HEADER and outer <= 0:
+            purposes.append(-2)
+        elif mark == _ARTICLE:
+            purposes.append(1)
+        else:
+            purposes.append(-1 if mark == _MAYBE and 2 * words <= held[0] else outer)
+    return purposes
 
 
 def blocks(page: str) -> list[tuple[str, int, int, float]]:
     """(text, purpose, words, share of words in links) of each non-empty block of a page, in order."""
-    found: list[tuple[str, int, int, float]] = []
+    found: list[tuple[str, int, int, float]] = []  # with the element's number for the purpose
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, int]] = []  # open elements and their purposes
+    elements, unlinked = [(0, _PLAIN)], [0]  # the page itself comes first
+    stack: list[tuple[str, int]] = []  # open elements and their numbers
     links = at = 0
 
     def close_block() -> None:
@@ -129,13 +176,17 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         if text:
             words = text.count(" ") + 1
             linked = len(html.unescape(" ".join(p for p, link in parts if link)).split())
-            found.append((text, stack[-1][1] if stack else 0, words, min(linked / words, 1.0)))
+            element = stack[-1][1] if stack else 0
+            unlinked[element] += max(words - linked, 0)
+            found.append((text, element, words, min(linked / words, 1.0)))
         parts.clear()
 
     while match := _TAG.search(page, at):
         parts.append((page[at:match.start()], links > 0))
         at = match.end()
         tag, closing = (match[2] or "").lower(), match[1] == "/"
+        if stack and stack[-1][0] == "head" and (parts[-1][0].strip() or tag and not closing and tag not in HEAD_TAGS):
+            stack.pop()  # a head ends where other content begins
         if not tag:
             continue
         if tag in UNSEEN_TAGS:
@@ -147,7 +198,7 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
             links = 0 if closing else 1
         if tag == "br":
             parts.append((" ", False))
-        named = tag in INLINE_TAGS and not closing and _purpose(tag, match[3], 0) < 0
+        named = tag in INLINE_TAGS and not closing and _mark(tag, match[3]) > _PLAIN
         if tag in INLINE_TAGS and not named and not (closing and any(t == tag for t, _ in stack)):
             continue
         close_block()
@@ -156,10 +207,13 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
             if inside is not None and (closing or inside == len(stack) - 1):
                 del stack[inside:]
         if not closing and tag not in VOID_TAGS and not match[3].endswith("/"):
-            stack.append((tag, _purpose(tag, match[3], stack[-1][1] if stack else 0)))
+            elements.append((stack[-1][1] if stack else 0, _mark(tag, match[3])))
+            unlinked.append(0)
+            stack.append((tag, len(elements) - 1))
     parts.append((page[at:], links > 0))
     close_block()
-    return found
+    purposes = _purposes(elements, unlinked)
+    return [(text, max(purposes[element], -1), words, linked) for text, element, words, linked in found]
 
 
 def grow(rows: list[tuple[list[float], int]]) -> tuple | int:
