@@ -115,10 +115,10 @@ def random_strings(text: Column, ratios: list[float]) -> Column:
 def scanned(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` (text) with columns ``known`` and ``spans``: secrets of known form, and all.
 
-    A random string that overlaps a known secret is left out.
+    A random string that lies within a known secret is left out.
     """
-    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    more = F.filter("__random", lambda r: ~F.exists("known", lambda k: overlaps(r, k)))
+    within = lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"])
+    more = F.filter("__random", lambda r: ~F.exists("known", lambda k: within(r, k)))
     text = F.coalesce("text", F.lit(""))
     return (docs.withColumns({"known": known_secrets(text), "__random": random_strings(text, ratios)})
                 .withColumn("spans", F.sort_array(F.concat("known", more))).drop("__random"))
