@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.mixing import word_count
+from keyfold.llm.near_duplicates import near_duplicates
 from keyfold.session import cut_lineage, ship_package, stored
 
 CAPACITY = 2048  # words in a training sequence
@@ -117,17 +118,23 @@ def _pieces(text: Column, capacity: int) -> Column:
     return F.when(word_count(text) > capacity, F.regexp_extract_all(text, F.lit(piece), F.lit(0))).otherwise(F.array(text))
 
 
-def packed_texts(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, shard: int = SHARD) -> DataFrame:
+def packed_texts(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, shard: int = SHARD,
+                 near_copies: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, source, text) by their words; texts that differ only in case or spacing conflict.
 
+    With ``near_copies`` all texts of one group of ``near_duplicates`` conflict;
+    documents without near copies do not need that search.
     Returns what ``packed`` does and the ``text`` of each piece.  A document's
     pieces in order are its text as given here; a null text becomes "".
     """
     texts = stored(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
                        .withColumn("row", F.monotonically_increasing_id()), "packing-texts")
     plain = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
-    layout = _placed(texts.select("doc_id", "source", "row", F.xxhash64(plain).alias("cluster"),
-                                  word_count(F.col("text")).alias("size")), capacity, per_source, shard)
+    rows = texts.select("doc_id", "source", "row", F.xxhash64(plain).alias("cluster"), word_count(F.col("text")).alias("size"))
+    if near_copies:  # each row counts as a document, so those without or with the same doc_id are compared too
+        groups = near_duplicates(texts.select(F.col("row").alias("doc_id"), "text"))
+        rows = rows.drop("cluster").join(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "row")
+    layout = _placed(rows, capacity, per_source, shard)
     pieces = (texts.select("row", F.posexplode(_pieces(F.col("text"), capacity)).alias("piece", "text"))
                    .select("row", (F.col("piece") * F.lit(capacity).cast("bigint")).alias("piece_start"), "text"))
     return layout.join(pieces, ["row", "piece_start"]).select(
@@ -135,5 +142,5 @@ def packed_texts(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PE
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pack all ``documents`` into training sequences."""
-    return packed_texts(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """Pack all ``documents`` into training sequences, near copies into different ones."""
+    return packed_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), near_copies=True)

@@ -129,6 +129,16 @@ def test_packed_pieces_hold_the_given_texts(spark):
         assert {k: "".join(t for _, t in sorted(p)) for k, p in pieces.items()} == {k: t or "" for k, t in texts.items()}
 
 
+def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join([*words[:9 * k], f"e{k}", *words[9 * k + 1:]]) for k in range(4)]
+    rows = [(None if k == 3 else k, f"s{k}", text) for k, text in enumerate(texts)] + [(9, "t", PLAIN)]
+    spark.createDataFrame(rows, "doc_id bigint, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert len(got) == 5 and len({r.bin for r in got if r.doc_id != 9}) == 4
+    assert len({r.bin for r in got}) == 4
+
+
 def test_masked_texts_reach_the_sequences(spark):
     secret = "abcdefghijkl0123"  # made up
     docs = odd_documents(spark).where("doc_id = 1").withColumn("text", F.lit(f'{PLAIN} token = "{secret}" {PLAIN}'))
