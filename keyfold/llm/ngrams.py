@@ -33,7 +33,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from keyfold.llm.shingles import mix, word_hashes
 from keyfold.session import scratch_path, ship_package
 
-SHARD_BYTES = 1 << 24  # text behind one shard of the model
+SHARD_BYTES = 1 << 23  # text behind one shard of the model
 PIECE = 1 << 21  # words counted or scored at once
 _START, _END = np.uint64(1), np.uint64(2)  # stand before and after the words of a text
 _FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -69,12 +69,15 @@ def _cut(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
         yield shard, slice(start, end)
 
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order, a place of each in ``keys``, and the sums of their values (rows of ``values``)."""
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, a place of each in ``keys``, and the sums of their values, one row each."""
     order = np.argsort(keys)
     ordered = keys[order]
     starts = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), ordered[1:] != ordered[:-1]]))
-    sums = np.add.reduceat(values[:, order], starts, axis=1) if len(starts) else values
+    sums = np.zeros((len(values), len(starts)), np.int64)
+    if len(starts):
+        for row, value in zip(sums, values, strict=True):
+            np.add.reduceat(value[order], starts, dtype=np.int64, out=row)
     return ordered[starts], order[starts], sums
 
 
@@ -186,7 +189,7 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, before, _ in _pieces(batches, 0):
-            keys, places, (counts,) = _summed(_pair(before, words), np.ones((1, len(words)), np.int64))
+            keys, places, (counts,) = _summed(_pair(before, words), np.ones(len(words), np.int8))
             rows = []
             for shard, part in _cut(keys, shards):
                 first, word = before[places[part]], words[places[part]]
@@ -198,21 +201,23 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
     def merge_pairs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         firsts, runs, words, counts = _arrays(table)
         before = np.repeat(firsts, runs)
-        keys, places, (counts,) = _summed(_pair(before, words), counts[None])
+        keys, places, (counts,) = _summed(_pair(before, words), counts)
+        before, words = before[places], words[places]
         _save(folder, f"pairs-{key[0]}", keys, {"count": counts})
-        after = np.zeros((len(_STATISTICS), len(keys)), np.int64)  # what a pair tells of its first word
-        after[2:] = counts, counts == 1, counts == 2, counts > 2
-        ahead = np.zeros_like(after)  # and of its second
-        ahead[:2] = counts, np.ones_like(counts)
-        found, _, sums = _summed(np.concatenate([before[places], words[places]]), np.concatenate([after, ahead], axis=1))
+        rows = []
+        for ends, values, at in ((words, (counts, np.ones(len(counts), np.int8)), 0),
+                                 (before, (counts, counts == 1, counts == 2, counts > 2), 2)):
+            found, _, sums = _summed(ends, *values)
+            statistics = np.zeros((len(_STATISTICS), len(found)), np.int64)
+            statistics[at:at + len(values)] = sums
+            rows += [(shard, found[part], statistics[:, part], _NONE, _NONE) for shard, part in _cut(found, shards)]
         spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        rows = [(shard, found[part], sums[:, part], _NONE, _NONE) for shard, part in _cut(found, shards)]
         return pa.Table.from_batches([_blocks([*rows, (0, _NONE, _NONE, spectrum, _NONE)])])
 
     def merge_words(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         found = np.concatenate([np.frombuffer(v.as_py(), np.uint64) for v in table["a"]])
         held = [np.frombuffer(v.as_py(), np.int64).reshape(len(_STATISTICS), -1) for v in table["b"]]
-        keys, _, sums = _summed(found, np.concatenate(held, axis=1))
+        keys, _, sums = _summed(found, *np.concatenate(held, axis=1))
         _save(folder, f"words-{key[0]}", keys, dict(zip(_STATISTICS, sums, strict=True)))
         spectrum = sum((np.frombuffer(v.as_py(), np.int64) for v in table["c"] if v.as_py()), np.zeros(4, np.int64))
         seen, preceded = sums[:2]
