@@ -34,24 +34,27 @@ from keyfold.llm.shingles import mix, word_hashes
 from keyfold.session import scratch_path, ship_package
 
 SHARD_BYTES = 1 << 23  # text behind one shard of the model
-PIECE = 1 << 21  # words counted or scored at once
+SHARDS_IN_TASK = 4
+COUNTED, SCORED = 1 << 21, 1 << 20  # words counted and scored at once
 _START, _END = np.uint64(1), np.uint64(2)  # stand before and after the words of a text
 _FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 _STATISTICS = ("seen", "preceded", "followed", "once", "twice", "more")
 _BLOCK = "shard int, a binary, b binary, c binary, d binary"  # arrays on their way to a shard
-_NONE = np.empty(0, np.int64)
+_ARROW_BLOCK = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in "abcd")])
 
 
-def _blocks(rows: list[tuple]) -> pa.RecordBatch:
-    shards, *arrays = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), *(pa.array([a.tobytes() for a in c]) for c in arrays)],
-                                      ["shard", *"abcd"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Counts in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
 
 
-def _arrays(table: pa.Table) -> list[np.ndarray]:
-    """The four arrays of all blocks in ``table``, each joined: hashes, numbers, hashes, numbers."""
-    return [np.concatenate([np.frombuffer(v.as_py(), kind) for v in table[name]])
-            for name, kind in zip("abcd", (np.uint64, np.int64) * 2, strict=True)]
+def _unpacked(held: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(held, f"u{len(held) // count}" if count else np.uint8)
+
+
+def _blocks(rows: list[tuple[int, bytes, bytes, bytes, bytes]]) -> pa.RecordBatch:
+    columns = [pa.array(c) for c in zip(*rows, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["shard", *"abcd"]).cast(_ARROW_BLOCK)
 
 
 def _pair(first: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -81,15 +84,15 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ordered[starts], order[starts], sums
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
-    """Whole texts of about ``PIECE`` words together: their rows' first column, words, word before each, and first places."""
+def _pieces(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Whole texts of about ``most`` words together: their rows' first column, words, word before each, and first places."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for row, text in zip(batch.column(0), batch.column(column).cast(pa.large_binary()), strict=True):
             ids.append(row)
             texts.append(np.append(word_hashes(text.as_py() or b""), _END))
             size += len(texts[-1])
-            if size >= PIECE:
+            if size >= most:
                 yield _joined(ids, texts)
                 ids, texts, size = [], [], 0
     if ids:
@@ -188,19 +191,22 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
     shards = (texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0) // SHARD_BYTES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, before, _ in _pieces(batches, 0):
+        for _, words, before, _ in _pieces(batches, 0, COUNTED):
             keys, places, (counts,) = _summed(_pair(before, words), np.ones(len(words), np.int8))
             rows = []
             for shard, part in _cut(keys, shards):
                 first, word = before[places[part]], words[places[part]]
                 order = np.argsort(first)  # a word that begins many pairs is sent once
                 firsts, runs = np.unique(first, return_counts=True)
-                rows.append((shard, firsts, runs, word[order], counts[part][order]))
+                rows.append((shard, firsts.tobytes(), _packed(runs), word[order].tobytes(), _packed(counts[part][order])))
             yield _blocks(rows)
 
     def merge_pairs(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        firsts, runs, words, counts = _arrays(table)
-        before = np.repeat(firsts, runs)
+        held = [[np.frombuffer(row["a"], np.uint64), row["b"], np.frombuffer(row["c"], np.uint64), row["d"]]
+                for row in table.to_pylist()]
+        before = np.concatenate([np.repeat(firsts, _unpacked(runs, len(firsts))) for firsts, runs, _, _ in held])
+        words = np.concatenate([words for _, _, words, _ in held])
+        counts = np.concatenate([_unpacked(counts, len(words)) for _, _, words, counts in held])
         keys, places, (counts,) = _summed(_pair(before, words), counts)
         before, words = before[places], words[places]
         _save(folder, f"pairs-{key[0]}", keys, {"count": counts})
@@ -210,14 +216,16 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
             found, _, sums = _summed(ends, *values)
             statistics = np.zeros((len(_STATISTICS), len(found)), np.int64)
             statistics[at:at + len(values)] = sums
-            rows += [(shard, found[part], statistics[:, part], _NONE, _NONE) for shard, part in _cut(found, shards)]
+            rows += [(shard, found[part].tobytes(), _packed(statistics[:, part]), b"", b"")
+                     for shard, part in _cut(found, shards)]
         spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        return pa.Table.from_batches([_blocks([*rows, (0, _NONE, _NONE, spectrum, _NONE)])])
+        return pa.Table.from_batches([_blocks([*rows, (0, b"", b"", spectrum.tobytes(), b"")])])
 
     def merge_words(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        found = np.concatenate([np.frombuffer(v.as_py(), np.uint64) for v in table["a"]])
-        held = [np.frombuffer(v.as_py(), np.int64).reshape(len(_STATISTICS), -1) for v in table["b"]]
-        keys, _, sums = _summed(found, *np.concatenate(held, axis=1))
+        found = [np.frombuffer(v.as_py(), np.uint64) for v in table["a"]]
+        held = [_unpacked(v.as_py(), len(_STATISTICS) * len(f)).reshape(len(_STATISTICS), -1)
+                for v, f in zip(table["b"], found, strict=True)]
+        keys, _, sums = _summed(np.concatenate(found), *np.concatenate(held, axis=1))
         _save(folder, f"words-{key[0]}", keys, dict(zip(_STATISTICS, sums, strict=True)))
         spectrum = sum((np.frombuffer(v.as_py(), np.int64) for v in table["c"] if v.as_py()), np.zeros(4, np.int64))
         seen, preceded = sums[:2]
@@ -227,8 +235,9 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
 
     # Every shard gets a file, also one that no pair or word falls into.
     empty = spark.range(shards).selectExpr("CAST(id AS INT) AS shard", *(f"X'' AS {c}" for c in "abcd"))
-    pairs = texts.mapInArrow(count, _BLOCK).unionByName(empty).groupBy("shard").applyInArrow(merge_pairs, _BLOCK)
-    words = pairs.unionByName(empty).groupBy("shard").applyInArrow(merge_words, "place bigint, total bigint")
+    by_shard = lambda df: df.unionByName(empty).repartition(shards // SHARDS_IN_TASK + 1, "shard").groupBy("shard")
+    pairs = by_shard(texts.mapInArrow(count, _BLOCK)).applyInArrow(merge_pairs, _BLOCK)
+    words = by_shard(pairs).applyInArrow(merge_words, "place bigint, total bigint")
     totals = [total for _, total in sorted(words.groupBy("place").agg(F.sum("total")).collect())]
     tokens, vocabulary, different, *spectra = totals
     taken = discounts(spectra[4:8])
@@ -246,7 +255,7 @@ def text_scores(docs: DataFrame, model: PairModel) -> DataFrame:
     key = docs.schema[0]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words, before, starts in _pieces(batches, 1):
+        for ids, words, before, starts in _pieces(batches, 1, SCORED):
             seen, chance = model.chances(words, before)
             base = np.log10((seen + 1) / (model.tokens + model.vocabulary + 1))
             sizes = np.diff(starts, append=len(words))
