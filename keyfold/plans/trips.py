@@ -35,6 +35,7 @@ from keyfold.sources.tables import read_table
 TRIP_KEYS = ("uuid", "partitionpath")
 TRIP_SPEC = KeySpec(keys=TRIP_KEYS, ordering="ts")
 STATE_SPEC = KeySpec(keys=TRIP_KEYS, ordering="ts", partition_by=("partitionpath",))
+TRIP_PAYLOAD = StructType([f for f in TRIP_HISTORY.fields if f.name != COMMIT])
 STATE_COLUMNS = ["uuid", "partitionpath", COMMIT, "ts", "rider", "driver",
                  "begin_lat", "begin_lon", "end_lat", "end_lon", "fare"]
 VALUE_COLUMNS = ["rider", "driver", "begin_lat", "begin_lon", "end_lat", "end_lon", "fare"]
@@ -96,14 +97,10 @@ def history_rows(batches: DataFrame) -> DataFrame:
     return reduced.select(COMMIT, *TRIP_KEYS, DELETED, "ts", *values)
 
 
-def _payload_schema() -> StructType:
-    return StructType([f for f in TRIP_HISTORY.fields if f.name != COMMIT])
-
-
 def write_history(spark: SparkSession, batches: DataFrame, path: str,
                   skip_done: bool = False) -> HistoryTable:
     """Store every commit of ``batches`` as a commit of the history table at ``path``."""
-    table = HistoryTable.create(spark, path, _payload_schema(), TRIP_SPEC)
+    table = HistoryTable.create(spark, path, TRIP_PAYLOAD, TRIP_SPEC)
     table.append(history_rows(batches), commits=batches.select(COMMIT).distinct(), skip_done=skip_done)
     return table
 
@@ -411,7 +408,7 @@ def load_commits(spark: SparkSession, batches: DataFrame, path: str) -> list[str
     partition overwrite replaces that commit's partition) and applies the
     rest once; running it again adds nothing.  Returns the commits applied.
     """
-    table = HistoryTable.create(spark, path, _payload_schema(), TRIP_SPEC)
+    table = HistoryTable.create(spark, path, TRIP_PAYLOAD, TRIP_SPEC)
     return table.append(history_rows(batches), commits=batches.select(COMMIT).distinct(),
                         skip_done=True)
 

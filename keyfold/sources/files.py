@@ -56,3 +56,27 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.mkdirs(jpath)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Name and bytes of everything directly in the folder ``path``; a missing folder has nothing."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return {}
+    return {s.getPath().getName(): fs.getContentSummary(s.getPath()).getLength() if s.isDirectory() else s.getLen()
+            for s in fs.listStatus(jpath)}
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder.  Only for paths that the caller itself made in this run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)

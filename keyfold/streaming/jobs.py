@@ -23,12 +23,12 @@ from pyspark.sql.types import StructType
 
 from keyfold.functions import utc_timestamp, valid_time_text
 from keyfold.operators.keyed import KeySpec
+from keyfold.operators.live import BoundedHistory, CurrentTable
 from keyfold.plans.behavior import BEHAVIOR_SPEC, PROFILE_COLUMNS, SNAPSHOT_COLUMNS, profile_rows
 from keyfold.plans.identity import ID_SPEC, identity_rows
 from keyfold.plans.trip_json import OUTPUT_COLUMNS, classify_lines, rejected_lines, valid_records
-from keyfold.plans.trips import STATE_COLUMNS, state_rows
+from keyfold.plans.trips import STATE_COLUMNS, TRIP_PAYLOAD, TRIP_SPEC, history_rows
 from keyfold.session import scratch_path
-from keyfold.sources.schemas import TRIP_BATCHES
 from keyfold.sources.tables import read_stream
 from keyfold.streaming.sinks import BatchPartitionSink, KeyedStreamSink
 
@@ -55,7 +55,7 @@ def stream_id_mapping(spark: SparkSession, source_dir: str, root: str | None = N
     payload = StructType([f for f in stream.schema.fields])
     sink = KeyedStreamSink(spark, f"{root}/table", payload, ID_SPEC)
     run_available(stream, sink, f"{root}/progress")
-    return sink.current(spark).select("user_id", "device_id", "server_time")
+    return sink.current().select("user_id", "device_id", "server_time")
 
 
 def stream_multi_device_users(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -67,22 +67,38 @@ def stream_multi_device_users(spark: SparkSession, source_dir: str, root: str |
     counts = pairs.groupBy("user_id").agg(F.count("*").alias("total"))
     sink = KeyedStreamSink(spark, f"{root}/table", counts.schema, KeySpec(("user_id",), "total"))
     run_available(counts, sink, f"{root}/progress")
-    return sink.current(spark).where(F.col("total") >= minimum).select("user_id", "total")
+    return sink.current().where(F.col("total") >= minimum).select("user_id", "total")
 
 
 def stream_trip_upserts(spark: SparkSession, source_dir: str, root: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Apply trip change batches as they stream in; return the keyed trip table once caught up.
+    """Apply trip change batches to the keyed trip table as they stream in; return it once caught up.
 
-    Micro-batches are stored as they arrive; the table is resolved on read,
-    reducing each commit whole (pieces of one commit may arrive in several
-    micro-batches) and applying commits in order.
+    The table is current after every micro-batch: each rewrites the parts that
+    hold its keys.  Pieces of a commit may arrive in several micro-batches.
     """
     root = root or scratch_path(spark, "stream_trip_upserts")
-    changes = BatchPartitionSink(f"{root}/changes", ["commit_time"])
-    run_available(read_stream(spark, source_dir, "trip_batches", files_per_trigger), changes,
+    table = CurrentTable(spark, f"{root}/table", TRIP_PAYLOAD, TRIP_SPEC)
+    run_available(read_stream(spark, source_dir, "trip_batches", files_per_trigger),
+                  lambda batch, batch_id: table.apply(batch_id, history_rows(batch)),
                   f"{root}/progress", output_mode="append")
-    return state_rows(changes.read(spark, TRIP_BATCHES)).select(*STATE_COLUMNS)
+    return table.current().select(*STATE_COLUMNS)
+
+
+def stream_trip_history_bounded(spark: SparkSession, source_dir: str, root: str | None = None, keep: int = 20,
+                                trigger: int = 30, files_per_trigger: int | None = None) -> DataFrame:
+    """Load trip commits from a stream into a history table that folds itself; return it once caught up.
+
+    With more than ``trigger`` commits, all but the newest ``keep`` are folded
+    into the oldest of those.  Commits must arrive in order, though each may come
+    in several pieces.
+    """
+    root = root or scratch_path(spark, "stream_trip_history")
+    history = BoundedHistory(spark, f"{root}/table", TRIP_PAYLOAD, TRIP_SPEC, keep, trigger)
+    run_available(read_stream(spark, source_dir, "trip_batches", files_per_trigger),
+                  lambda batch, batch_id: history.add(batch_id, history_rows(batch)),
+                  f"{root}/progress", output_mode="append")
+    return history.rows()
 
 
 def stream_trip_json_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -118,27 +134,29 @@ def stream_behavior_latest(spark: SparkSession, source_dir: str, root: str | Non
         .select("user_id", *[F.col("best")[c].alias(c) for c in rest], F.col("best")["ts"].alias("ts"))
     sink = KeyedStreamSink(spark, f"{root}/table", best.schema, BEHAVIOR_SPEC)
     run_available(best, sink, f"{root}/progress")
-    return sink.current(spark).select(*SNAPSHOT_COLUMNS)
+    return sink.current().select(*SNAPSHOT_COLUMNS)
 
 
 def stream_app_daily_active(spark: SparkSession, source_dir: str, root: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Per day: distinct active accounts and distinct rows of the app log stream.
 
-    Two streaming queries share the source: one deduplicates whole rows and
-    counts them per day, the other deduplicates (day, account) pairs.
+    Two streaming queries share the source: one deduplicates whole rows, by a
+    digest that its state keeps instead of them, and counts them per day.  The
+    other deduplicates (day, account) pairs.
     """
     root = root or scratch_path(spark, "stream_app_daily_active")
     log = read_stream(spark, source_dir, "app_user_log", files_per_trigger)
-    events = log.dropDuplicates().groupBy("pt").agg(F.count("*").alias("events"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256))
+    events = log.select("pt", digest.alias("digest")).dropDuplicates().groupBy("pt").agg(F.count("*").alias("events"))
     users = (log.where(F.col("user_id").isNotNull()).select("pt", "user_id").dropDuplicates()
              .groupBy("pt").agg(F.count("*").alias("active_users")))
     ev_sink = KeyedStreamSink(spark, f"{root}/events", events.schema, KeySpec(("pt",), "events"))
     us_sink = KeyedStreamSink(spark, f"{root}/users", users.schema, KeySpec(("pt",), "active_users"))
     run_available(events, ev_sink, f"{root}/progress-events")
     run_available(users, us_sink, f"{root}/progress-users")
-    ev = ev_sink.current(spark).select("pt", "events")
-    us = us_sink.current(spark).select("pt", "active_users")
+    ev = ev_sink.current().select("pt", "events")
+    us = us_sink.current().select("pt", "active_users")
     return ev.join(us, "pt", "left").select(
         "pt", F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"), "events")
 
@@ -164,8 +182,8 @@ def stream_store_hourly_visits(spark: SparkSession, source_dir: str, root: str |
                              KeySpec(("store_id", "window_start"), "visitors"))
     run_available(visits, v_sink, f"{root}/progress-visits")
     run_available(visitors, u_sink, f"{root}/progress-visitors")
-    v = v_sink.current(spark).select("store_id", "window_start", "visits")
-    u = u_sink.current(spark).select("store_id", "window_start", "visitors")
+    v = v_sink.current().select("store_id", "window_start", "visits")
+    u = u_sink.current().select("store_id", "window_start", "visitors")
     return v.join(u, ["store_id", "window_start"], "left").select(
         "store_id", "window_start", "visits",
         F.coalesce("visitors", F.lit(0)).cast("bigint").alias("visitors"))

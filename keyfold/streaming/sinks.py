@@ -2,10 +2,11 @@
 
 Spark may replay the last micro-batch after a restart; these sinks make that
 harmless.  ``KeyedStreamSink`` stores each micro-batch as one commit of a
-merge-on-read history table (the commit instant is the zero-padded batch id)
-and skips a batch whose commit is already recorded.  ``BatchPartitionSink``
-appends rows under a ``batch_id`` partition and overwrites only that
-partition, so a replay rewrites the same rows instead of adding them again.
+history table (the commit instant is the zero-padded batch id) that folds its
+old commits, so neither the table nor the cost of reading it grows with the
+number of batches.  ``BatchPartitionSink`` appends rows under a ``batch_id``
+partition and overwrites only that partition, so a replay rewrites the same
+rows instead of adding them again.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from keyfold.operators.history import COMMIT, DELETED, HistoryTable
+from keyfold.operators.history import COMMIT, DELETED
 from keyfold.operators.keyed import KeySpec
+from keyfold.operators.live import BoundedHistory
 from keyfold.sources.files import exists
 from keyfold.sources.layout import by_partition
 
@@ -27,36 +29,34 @@ def batch_instant(batch_id: int) -> str:
 
 
 class KeyedStreamSink:
-    """Upserts each micro-batch (one row per key) into the history table at ``path``."""
+    """Upserts each micro-batch (one row per key) into the table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, payload: StructType, spec: KeySpec):
-        self.path = path
-        HistoryTable.create(spark, path, payload, spec)
+        self.history = BoundedHistory(spark, path, payload, spec, keep=2, trigger=16)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = HistoryTable(spark, self.path)
-        instant = batch_instant(batch_id)
-        rows = batch.withColumn(COMMIT, F.lit(instant)).withColumn(DELETED, F.lit(False))
-        table.append(rows, commits=spark.createDataFrame([(instant,)], "commit_time string"),
-                     skip_done=True)
+        self.history.add(batch_id, batch.withColumns({COMMIT: F.lit(batch_instant(batch_id)), DELETED: F.lit(False)}))
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return HistoryTable(spark, self.path).current()
+    def current(self) -> DataFrame:
+        return self.history.current()
 
 
 class BatchPartitionSink:
-    """Appends each micro-batch under ``batch_id=<id>``, overwriting only that partition."""
+    """Appends each micro-batch under ``batch_id=<id>``, overwriting only that partition.
+
+    Further folders are named by copies of the columns (``by_<column>``), because
+    a folder name can't tell an empty text from null.
+    """
 
     def __init__(self, path: str, partition_by: Sequence[str] = ()):
         self.path = path
         self.partition_by = list(partition_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(int(batch_id)))
-        (by_partition(rows, self.partition_by)
+        copies = {f"by_{c}": F.col(c) for c in self.partition_by}
+        (by_partition(batch.withColumns({"batch_id": F.lit(int(batch_id)), **copies}), list(copies))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id", *self.partition_by).parquet(self.path))
+              .partitionBy("batch_id", *copies).parquet(self.path))
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         if not exists(spark, self.path):

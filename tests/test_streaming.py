@@ -99,3 +99,17 @@ def test_stateful_streams_recover_state_between_runs(spark, pieces, tmp_path):
     daily = log.distinct().groupBy("pt").agg(F.count_distinct("user_id").alias("active_users"),
                                             F.count("*").alias("events"))
     assert same(active.select("pt", "active_users", "events"), daily)
+
+
+def test_json_stream_keeps_an_empty_partition_path(spark, tmp_path):
+    from keyfold.plans import trip_json
+    from keyfold.sources.tables import read_table
+    line = trips.trip_records_to_json(spark, data_dir("sf0.001")).first()[0]
+    path = line.rpartition('"partitionpath":')[2]
+    rows = [("20241101000000000", k, line.replace(path, '"%s"}' % p)) for k, p in enumerate(["", "2024/11/01"])]
+    folder = str(tmp_path / "feed")
+    spark.createDataFrame(rows, read_table(spark, data_dir("sf0.001"), "trip_json").schema) \
+        .write.parquet(f"{folder}/trip_json.parquet")
+    got = streams.stream_trip_json_ingest(spark, folder, root=str(tmp_path / "run"))
+    assert sorted(r.partitionpath for r in got.collect()) == ["", "2024/11/01"]
+    assert same(got, trip_json.trip_json_ingest(spark, folder))
