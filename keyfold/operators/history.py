@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from keyfold.operators.keyed import KeySpec, delete_by_key, latest_by_key, read_spec, write_spec
+from keyfold.sources.catalog import add_partitions
 from keyfold.sources.files import exists, make_dirs, write_small_file
 from keyfold.sources.layout import clustered
 
@@ -49,10 +50,15 @@ def history_schema(payload: StructType, spec: KeySpec) -> StructType:
 
 
 class HistoryTable:
-    """A merge-on-read keyed table at ``path``."""
+    """A merge-on-read keyed table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``name`` is the catalog table over its data, if there is one.  Each commit
+    becomes a partition of it once the commit is complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
+        self.name = name
         self.path = path.rstrip("/")
         kind, self.spec, self.schema = read_spec(spark, self.path)
         if kind != "history":
@@ -69,7 +75,8 @@ class HistoryTable:
     # -- creation -----------------------------------------------------------------
 
     @staticmethod
-    def create(spark: SparkSession, path: str, payload: StructType, spec: KeySpec) -> "HistoryTable":
+    def create(spark: SparkSession, path: str, payload: StructType, spec: KeySpec,
+               name: str | None = None) -> "HistoryTable":
         """Create an empty history table, or open it when one with the same definition exists."""
         path = path.rstrip("/")
         schema = history_schema(payload, spec)
@@ -77,10 +84,10 @@ class HistoryTable:
             kind, old_spec, old_schema = read_spec(spark, path)
             if kind != "history" or old_spec != spec or old_schema != schema:
                 raise ValueError(f"{path} already holds a table with another definition")
-            return HistoryTable(spark, path)
+            return HistoryTable(spark, path, name)
         write_spec(spark, path, spec, schema, "history")
         make_dirs(spark, f"{path}/_commits")
-        return HistoryTable(spark, path)
+        return HistoryTable(spark, path, name)
 
     # -- the commit log ---------------------------------------------------------
 
@@ -95,7 +102,8 @@ class HistoryTable:
 
     # -- writing ----------------------------------------------------------------
 
-    def append(self, batch: DataFrame, commits: DataFrame | None = None, skip_done: bool = False) -> list[str]:
+    def append(self, batch: DataFrame, commits: DataFrame | None = None, skip_done: bool = False,
+               at_once: int = 250) -> list[str]:
         """Store ``batch`` as one or more new commits and mark them complete.
 
         ``batch`` carries ``commit_time``, the key columns, ``is_deleted`` and
@@ -103,7 +111,9 @@ class HistoryTable:
         the batch's commit instants more cheaply than ``batch`` itself (for
         example from the raw input); by default they are read from ``batch``.
         With ``skip_done``, commits already stored are left out instead of
-        refused, which makes a rerun of the same load a no-op.
+        refused, which makes a rerun of the same load a no-op.  Commits are
+        stored and marked in groups of ``at_once``, oldest first; a load that
+        stops keeps the groups it has finished.  Each group reads ``batch`` anew.
         Returns the commit instants written.
         """
         source = commits if commits is not None else batch
@@ -119,8 +129,13 @@ class HistoryTable:
         elif last is not None and wanted and wanted[0] <= last:
             raise ValueError(
                 f"commit {wanted[0]} is not later than the newest stored commit {last}")
-        if not wanted:
-            return []
+        for at in range(0, len(wanted), at_once):
+            self._store(batch, wanted[at:at + at_once])
+        if self.name:
+            add_partitions(self.spark, self.name, COMMIT, self.commits())
+        return wanted
+
+    def _store(self, batch: DataFrame, wanted: list[str]) -> None:
         # Only the new commits' partitions are written, so a completed commit is never replaced.
         rows = clustered(batch.where(F.col(COMMIT).isin(wanted)).select(*self.schema.names),
                          [COMMIT], self.spec.keys)
@@ -129,7 +144,6 @@ class HistoryTable:
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         lines = "".join(json.dumps({COMMIT: c, "written_at": stamp}) + "\n" for c in wanted)
         write_small_file(self.spark, f"{self.log_path}/{wanted[0]}-{uuid.uuid4().hex}.json", lines)
-        return wanted
 
     # -- reading ----------------------------------------------------------------
 

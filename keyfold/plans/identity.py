@@ -28,8 +28,10 @@ from keyfold.functions import (
 from keyfold.operators.components import connected_components
 from keyfold.operators.history import COMMIT, DELETED, HistoryTable, compact
 from keyfold.operators.keyed import KeySpec, latest_by_key, write_keyed
+from keyfold.operators.linked_groups import LinkedGroups
 from keyfold.session import cut_lineage, scratch_path
 from keyfold.sources.catalog import external_table, temp_view
+from keyfold.sources.layout import by_partition
 from keyfold.sources.tables import read_table
 
 # Default reporting window of the identity jobs: log days [start, end) as yyyyMMdd numbers.
@@ -207,6 +209,27 @@ def one_id_components(spark: SparkSession, source_dir: str, start: int = DEFAULT
                          "group_users", "group_devices"))
 
 
+def one_id_changes_daily(spark: SparkSession, source_dir: str, start: int = DEFAULT_START, end: int = DEFAULT_END,
+                         root: str | None = None) -> DataFrame:
+    """Accounts whose one id is new or different after each log day in [start, end).
+
+    The groups are kept under ``root``.  With the same ``root``, a later run
+    takes up the days that it has not seen yet, and reads no others.
+    """
+    root = root or scratch_path(spark, "one_id")
+    groups = LinkedGroups(spark, root)
+    start = max(start, groups.things.newest().number + 1)
+    rows = identity_rows(read_table(spark, source_dir, "app_user_log"), start, end)
+    pairs = rows.select("day", F.col("user_id").alias("member"), F.col("device_id").alias("thing")).distinct()
+    path = scratch_path(spark, "one_id_pairs")  # the log is read once, whatever the number of days
+    by_partition(pairs, ["day"]).write.partitionBy("day").parquet(path)
+    pairs = spark.read.schema(pairs.schema).parquet(path)
+    for day, in pairs.select("day").distinct().orderBy("day").collect():
+        groups.add_day(day, pairs.where(F.col("day") == day).select("member", "thing"))
+    return groups.changes().select(day_text(F.col("day")).alias("pt"), F.col("member").alias("user_id"),
+                                   F.col("name").alias("one_id"), F.col("previous").alias("previous_one_id"))
+
+
 def approx_devices_per_user(spark: SparkSession, source_dir: str, start: int = DEFAULT_START,
                             end: int = DEFAULT_END, lg_k: int = 12) -> DataFrame:
     """Estimated distinct devices per user from an HLL sketch (error about 1.6% at ``lg_k=12``)."""

@@ -26,11 +26,11 @@ from keyfold.operators.keyed import (
     upsert,
     write_keyed,
 )
-from keyfold.session import scratch_path
+from keyfold.session import scratch_path, stored
 from keyfold.sources.catalog import ensure_history_table
 from keyfold.sources.layout import by_partition
 from keyfold.sources.schemas import TRIP_BATCHES, TRIP_HISTORY, TRIP_PAYLOAD_COLUMNS
-from keyfold.sources.tables import read_table
+from keyfold.sources.tables import read_table, table_path
 
 TRIP_KEYS = ("uuid", "partitionpath")
 TRIP_SPEC = KeySpec(keys=TRIP_KEYS, ordering="ts")
@@ -260,6 +260,39 @@ def trip_partition_fares(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("fare").alias("max_fare"))
 
 
+def trip_fares_by_commit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and their total fare per partition path after every commit.
+
+    A key's row holds from its commit until the key's next one.  Instead of
+    counting it at every commit in between, it is added at the first and taken
+    off at the second, so the work follows the number of changes.  Running
+    sums over a path's changes give its states, and each state stands for all
+    commits until the path changes again.
+
+    Fares are summed as decimals with 18 places, so what is taken off leaves no
+    rounding error behind.
+    """
+    b = trip_batches(spark, source_dir)
+    commits = stored(dense_index(b.select(COMMIT).distinct(), [COMMIT], "place")[0], "commits")
+    last = commits.agg(F.max("place")).first()[0]
+    versions = (batch_dedup(b).withColumn("until", F.lead(COMMIT).over(Window.partitionBy(*TRIP_KEYS).orderBy(COMMIT)))
+                .where(~is_delete()))
+    sign = F.when(F.col("change") == "from", 1).otherwise(-1)
+    changes = (versions.select("partitionpath", F.col("fare").cast("decimal(38,18)").alias("fare"),
+                               F.explode(F.create_map(F.lit("from"), F.col(COMMIT), F.lit("until"), F.col("until")))
+                               .alias("change", COMMIT))
+               .where(F.col(COMMIT).isNotNull())
+               .groupBy("partitionpath", COMMIT)
+               .agg(F.sum(sign).alias("trips"), F.sum(F.when(F.col("fare").isNotNull(), sign)).alias("fares"),
+                    F.sum(F.when(sign > 0, F.col("fare")).otherwise(-F.col("fare"))).alias("total")))
+    by_commit = Window.partitionBy("partitionpath").orderBy("place")
+    states = changes.join(commits, COMMIT).select(
+        "partitionpath", "place", (F.lead("place", 1, last + 1 if last is not None else 0).over(by_commit) - 1).alias("until"),
+        *(F.sum(c).over(by_commit).alias(c) for c in ("trips", "fares", "total")))
+    return (states.where("trips > 0").withColumn("place", F.explode(F.sequence("place", "until"))).join(commits, "place")
+            .select(COMMIT, "partitionpath", "trips", F.when(F.col("fares") > 0, F.col("total").cast("double")).alias("total_fare")))
+
+
 def trip_key_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per key: commits touching it, input rows, first and last commit, and whether it is gone now."""
     b = trip_batches(spark, source_dir)
@@ -294,7 +327,7 @@ def init_history_table(spark: SparkSession, source_dir: str, name: str = "trips_
     table with other columns, key, ordering or type, or a blank or unknown
     ``table_type``, is an error.
     """
-    batches = trip_batches(spark, source_dir).schema
+    batches = spark.read.parquet(table_path(source_dir, "trip_batches")).schema  # as stored
     known = {f.name for f in batches.fields}
     missing = [c for c in TRIP_PAYLOAD_COLUMNS + list(TRIP_KEYS) if c not in known]
     if missing:
@@ -399,20 +432,27 @@ def trip_records_to_json(spark: SparkSession, source_dir: str, target: str | Non
                         F.col("value").alias("json"))
 
 
-def load_commits(spark: SparkSession, batches: DataFrame, path: str) -> list[str]:
+def load_commits(spark: SparkSession, batches: DataFrame, path: str, name: str | None = None) -> list[str]:
     """Resumable loader: store the commits of ``batches`` not yet complete in the history at ``path``.
 
     A commit counts as complete only once its log row exists, which is
     written after all of its rows.  A rerun therefore skips complete commits,
     rewrites any commit whose earlier attempt left partial output (dynamic
     partition overwrite replaces that commit's partition) and applies the
-    rest once; running it again adds nothing.  Returns the commits applied.
+    rest once; running it again adds nothing.  ``name`` is the catalog table
+    over the history, if SQL users read it.  Returns the commits applied.
     """
-    table = HistoryTable.create(spark, path, TRIP_PAYLOAD, TRIP_SPEC)
+    table = HistoryTable.create(spark, path, TRIP_PAYLOAD, TRIP_SPEC, name)
     return table.append(history_rows(batches), commits=batches.select(COMMIT).distinct(),
                         skip_done=True)
 
 
+def history_figures(spark: SparkSession, name: str) -> DataFrame:
+    """Changes and deletes per commit that SQL shows in the history table ``name``."""
+    return spark.sql("SELECT commit_time, count(*) AS changes, count_if(is_deleted) AS deletes "
+                     "FROM IDENTIFIER(:name) GROUP BY commit_time", {"name": name})
+
+
 def history_state(spark: SparkSession, path: str) -> DataFrame:
     """The current trip table resolved from the history at ``path``, in state columns."""
     return HistoryTable(spark, path).current().select(*STATE_COLUMNS)
@@ -431,6 +471,19 @@ p AS (SELECT *, lag(del) OVER w AS pdel, lag(commit_time) OVER w AS pc, lag(ts)
       FROM k WINDOW w AS (PARTITION BY uuid, partitionpath ORDER BY commit_time))
 """
 
+# Trips per path after each commit, from a state taken anew for every one.  Fares depend on how ties are decided.
+TRIP_COUNTS_BY_COMMIT_SQL = """
+WITH top AS (SELECT commit_time, uuid, partitionpath, max(ts) AS ts
+             FROM trip_batches GROUP BY commit_time, uuid, partitionpath),
+kept AS (SELECT t.commit_time, t.uuid, t.partitionpath, bool_or(b.op = 'delete') AS gone
+         FROM top t JOIN trip_batches b USING (commit_time, uuid, partitionpath, ts)
+         GROUP BY t.commit_time, t.uuid, t.partitionpath),
+states AS (SELECT c.commit_time, k.partitionpath, k.uuid, arg_max(k.gone, k.commit_time) AS gone
+           FROM (SELECT DISTINCT commit_time FROM trip_batches) c JOIN kept k ON k.commit_time <= c.commit_time
+           GROUP BY c.commit_time, k.partitionpath, k.uuid)
+SELECT commit_time, partitionpath, count(*) AS trips FROM states WHERE NOT gone GROUP BY commit_time, partitionpath
+"""
+
 TRIP_COMMIT_STATS_SQL = _KEPT_SQL + """,
 s AS (SELECT commit_time, count(*) AS keys,
              count(*) FILTER (WHERE NOT del AND NOT coalesce(pc IS NOT NULL AND NOT pdel, false)) AS inserted,

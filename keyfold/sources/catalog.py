@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,12 +155,6 @@ def dynamic_partition_overwrite(df: DataFrame, table: str) -> None:
         df.write.insertInto(table, overwrite=True)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Path-based dynamic overwrite: replace the partitions of ``path`` present in ``df``."""
-    (by_partition(df, partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-
-
 def refresh_partition_distinct(spark: SparkSession, table: str, partition: Mapping[str, str]) -> DataFrame:
     """Rewrite one named partition with its distinct rows; other partitions are untouched.
 
@@ -181,6 +176,17 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {_quote(table)}")
 
 
+def add_partitions(spark: SparkSession, table: str, column: str, values: Sequence[str]) -> None:
+    """Let SQL see partitions whose files are stored already; those that it sees stay as they are.
+
+    ``column`` must be the table's only partition column.
+    """
+    seen = {unquote(r[0].partition("=")[2]) for r in list_partitions(spark, table).collect()}
+    new = [f"PARTITION (`{column}` = {_literal(v)})" for v in values if v not in seen]
+    for at in range(0, len(new), 500):
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS {' '.join(new[at:at + 500])}")
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """Column names, types and nullability of a relation, one row each."""
     rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]
@@ -223,8 +229,9 @@ def ensure_history_table(spark: SparkSession, name: str, columns: Sequence[Struc
     The record key, ordering field and table type are stored as table
     properties; the same record is kept beside the data so path-based readers
     find it too.  A second call with the same definition changes nothing.
+    SQL sees the commits that a ``HistoryTable`` with this ``name`` completes.
     """
-    if not table_type or table_type.strip() not in TABLE_TYPES:
+    if table_type not in TABLE_TYPES:
         raise ValueError(f"table type must be one of {TABLE_TYPES}, not {table_type!r}")
     wanted = StructType(list(columns))
     props = {_PROP_KEYS: ",".join(spec.keys), _PROP_ORDERING: spec.ordering, _PROP_TYPE: table_type}

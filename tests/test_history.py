@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from comparison import data_dir
 from keyfold.operators.history import HistoryTable, compact, purge, resolve
 from keyfold.operators.keyed import KeySpec
+from keyfold.plans import trips
 
 SPEC = KeySpec(("id",), "ts")
 PAYLOAD = "id bigint, is_deleted boolean, ts bigint, tag string"
@@ -98,3 +100,40 @@ def test_resolve_drops_deleted_winner_after_choosing(spark):
     rows = spark.createDataFrame([("1", 1, True, 9, None), ("1", 1, False, 9, "x")], COLS)
     assert resolve(rows, SPEC).count() == 0
     assert resolve(rows, SPEC, keep_deleted=True).where(F.col("is_deleted")).count() == 1
+
+
+def test_stopped_load_keeps_its_finished_commits(spark, tmp_path, monkeypatch):
+    source = trips.trip_batches(spark, data_dir("sf0.001"))
+    rows = trips.history_rows(source)
+    table = HistoryTable.create(spark, str(tmp_path), trips.TRIP_PAYLOAD, trips.TRIP_SPEC)
+    store, groups = HistoryTable._store, []
+
+    def stop_at_third(self, batch, wanted):
+        if len(groups) == 2:
+            raise InterruptedError
+        groups.append(wanted)
+        store(self, batch, wanted)
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(HistoryTable, "_store", stop_at_third)
+        table.append(rows, at_once=10)
+    commits = sorted(r[0] for r in source.select("commit_time").distinct().collect())
+    assert table.commits() == commits[:20]
+    assert table.append(rows, skip_done=True, at_once=10) == commits[20:]
+    assert table.rows().count() == rows.count()
+
+
+def test_sql_shows_complete_commits_only(spark, tmp_path):
+    source = data_dir("sf0.001")
+    batches = trips.trip_batches(spark, source)
+    commits = sorted(r[0] for r in batches.select("commit_time").distinct().collect())
+    path, name = f"{tmp_path}/a b", "shown_trip_history"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    trips.init_history_table(spark, source, name, location=path)
+    for last in (3, 5):
+        trips.load_commits(spark, batches.where(batches.commit_time <= commits[last]), path, name)
+        stray = trips.history_rows(batches.where(batches.commit_time == commits[last + 1]))
+        stray.write.mode("append").partitionBy("commit_time").parquet(f"{path}/data")  # left by a stopped load
+        assert [r.commit_time for r in trips.history_figures(spark, name).orderBy("commit_time").collect()] == commits[:last + 1]
+        assert spark.table(name).count() == trips.history_rows(batches.where(batches.commit_time <= commits[last])).count()
+    spark.sql(f"DROP TABLE {name}")

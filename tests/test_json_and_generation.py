@@ -200,7 +200,7 @@ def test_init_history_table_is_idempotent_and_strict(spark):
     trips.init_history_table(spark, source, name="trips_history_test")
     props = {r[0]: r[1] for r in spark.sql("SHOW TBLPROPERTIES trips_history_test").collect()}
     assert props["keyfold.record_keys"] == "uuid,partitionpath" and props["keyfold.ordering_field"] == "ts"
-    for bad in ("", " ", "mystery"):
+    for bad in ("", " ", "mystery", " merge_on_read "):
         with pytest.raises(ValueError):
             trips.init_history_table(spark, source, name="trips_history_other", table_type=bad)
     with pytest.raises(ValueError):

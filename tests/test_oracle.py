@@ -35,6 +35,7 @@ CASES = [
     (numbers.partition_static_refresh, numbers.PARTITION_STATIC_REFRESH_SQL),
     (numbers.partition_row_counts, numbers.PARTITION_ROW_COUNTS_SQL),
     (trips.trip_commit_stats, trips.TRIP_COMMIT_STATS_SQL),
+    (lambda *a: trips.trip_fares_by_commit(*a).drop("total_fare"), trips.TRIP_COUNTS_BY_COMMIT_SQL),
     (trips.trip_late_updates, trips.TRIP_LATE_UPDATES_SQL),
     (trips.trip_key_versions, trips.TRIP_KEY_VERSIONS_SQL),
     (trips.generate_trip_payload, trips.GENERATE_TRIP_PAYLOAD_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 
@@ -104,9 +105,8 @@ def test_stateful_streams_recover_state_between_runs(spark, pieces, tmp_path):
 def test_json_stream_keeps_an_empty_partition_path(spark, tmp_path):
     from keyfold.plans import trip_json
     from keyfold.sources.tables import read_table
-    line = trips.trip_records_to_json(spark, data_dir("sf0.001")).first()[0]
-    path = line.rpartition('"partitionpath":')[2]
-    rows = [("20241101000000000", k, line.replace(path, '"%s"}' % p)) for k, p in enumerate(["", "2024/11/01"])]
+    record = dict(ts=1, uuid="u", rider="r", driver="d", begin_lat=.1, begin_lon=.2, end_lat=.3, end_lon=.4, fare=5.5)
+    rows = [("20241101000000000", k, json.dumps(record | {"partitionpath": p})) for k, p in enumerate(["", "2024/11/01"])]
     folder = str(tmp_path / "feed")
     spark.createDataFrame(rows, read_table(spark, data_dir("sf0.001"), "trip_json").schema) \
         .write.parquet(f"{folder}/trip_json.parquet")
