@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import epoch_seconds, valid_day
-from keyfold.session import cut_lineage
+from keyfold.session import cut_lineage, scratch_path
 from keyfold.plans.identity import identity_rows
 from keyfold.sources.tables import read_table
 
 
-def app_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
-    """Each user's events cut into sessions where more than ``gap`` seconds pass without one.
+def _busy_seconds(spark: SparkSession, source_dir: str, gap: int, **figures: Column) -> DataFrame:
+    """Each user's seconds with events, with ``figures`` over them, and the number of the session they are in.
 
-    Repeated log rows count once.  Events are first counted per user and
+    Repeated log rows count once.  Events are first combined per user and
     second, so even a very busy user brings at most one row per second to the
     task that orders them.
     """
     log = read_table(spark, source_dir, "app_user_log").distinct().withColumn("at", epoch_seconds("server_time"))
-    seconds = log.where("user_id IS NOT NULL AND at IS NOT NULL").groupBy("user_id", "at").agg(F.count("*").alias("events"))
+    seconds = (log.where("user_id IS NOT NULL AND at IS NOT NULL").groupBy("user_id", "at")
+               .agg(*(figure.alias(name) for name, figure in figures.items())))
     order = Window.partitionBy("user_id").orderBy("at")
     starts = F.coalesce(F.col("at") - F.lag("at").over(order) > gap, F.lit(True)).cast("int")
-    return (seconds.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order))
-            .groupBy("user_id", "session")
+    return seconds.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order))
+
+
+def app_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
+    """Each user's events cut into sessions where more than ``gap`` seconds pass without one."""
+    return (_busy_seconds(spark, source_dir, gap, events=F.count("*")).groupBy("user_id", "session")
             .agg(F.timestamp_seconds(F.min("at")).alias("session_start"), F.timestamp_seconds(F.max("at")).alias("session_end"),
                  F.sum("events").alias("events"))
             .drop("session"))
@@ -44,6 +49,113 @@ FROM numbered GROUP BY user_id, session
 """
 
 
+def app_funnel_daily(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
+    """Per day, how many sessions begin, view a page, then fill the cart, then pay.
+
+    A step counts at or after the one before it; other events in between don't matter.
+    """
+    steps = {"viewed": "page_view", "carted": "add_cart", "paid": "pay"}
+    rows = _busy_seconds(spark, source_dir, gap, **{name: F.max(F.col("event") == event) for name, event in steps.items()})
+    so_far = Window.partitionBy("user_id", "session").orderBy("at")
+    reached = F.lit(True)
+    for name in steps:
+        rows = rows.withColumn(name, F.max(F.col(name) & reached).over(so_far))
+        reached = F.col(name)
+    sessions = rows.groupBy("user_id", "session").agg(F.min("at").alias("at"), *(F.max(name).alias(name) for name in steps))
+    return (sessions.groupBy(F.date_from_unix_date(F.floor(F.col("at") / 86400).cast("int")).alias("day"))
+            .agg(F.count("*").alias("sessions"), *(F.count_if(name).alias(name) for name in steps)))
+
+
+APP_FUNNEL_DAILY_SQL = r"""
+WITH events AS (
+  SELECT user_id, CAST(server_time AS TIMESTAMP) AS moment, event FROM (SELECT DISTINCT * FROM app_user_log)
+  WHERE user_id IS NOT NULL AND regexp_full_match(server_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND TRY_CAST(server_time AS TIMESTAMP) IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN moment - lag(moment) OVER w <= INTERVAL 1800 SECOND THEN 0 ELSE 1 END AS starts
+  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY moment)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY moment ROWS UNBOUNDED PRECEDING) AS session FROM marked),
+views AS (SELECT user_id, session, min(moment) AS began, min(moment) FILTER (event = 'page_view') AS viewed FROM numbered GROUP BY ALL),
+carts AS (SELECT v.*, (SELECT min(moment) FROM numbered n WHERE n.user_id = v.user_id AND n.session = v.session
+                       AND event = 'add_cart' AND moment >= viewed) AS carted FROM views v),
+pays AS (SELECT c.*, (SELECT min(moment) FROM numbered n WHERE n.user_id = c.user_id AND n.session = c.session
+                      AND event = 'pay' AND moment >= carted) AS paid FROM carts c)
+SELECT CAST(began AS DATE) AS day, count(*) AS sessions, count(viewed) AS viewed, count(carted) AS carted, count(paid) AS paid
+FROM pays GROUP BY day
+"""
+
+
+def daily_summaries(log: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One row per log day with mergeable sketches of its users and devices (standard error 0.4 % at ``lg_k`` 16)."""
+    sketch = lambda c: F.hll_sketch_agg(F.concat(F.lit("#"), c), lg_k).alias(c)  # a sketch skips empty texts
+    return (identity_rows(log.where(valid_day("pt"))).groupBy(F.to_date("pt", "yyyyMMdd").alias("day"))
+            .agg(sketch("user_id"), sketch("device_id")))
+
+
+def actives_in(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct users and devices in each of ``ranges`` (last_day, days), from daily summaries alone."""
+    first = F.date_sub("last_day", F.col("days") - 1)
+    merged = lambda c: F.hll_sketch_estimate(F.hll_union_agg(c)).cast("double")
+    return (ranges.distinct().withColumn("day", F.explode(F.sequence(first, "last_day"))).join(summaries, "day")
+            .groupBy("last_day", "days").agg(merged("user_id").alias("users_est"), merged("device_id").alias("devices_est")))
+
+
+def approx_rolling_actives(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Weekly and four-weekly active users and devices up to every log day, within about 1 %.
+
+    The daily summaries are stored at ``target``.
+    """
+    target = target or scratch_path(spark, "daily_actives")
+    daily_summaries(read_table(spark, source_dir, "app_user_log")).write.parquet(target)
+    summaries = spark.read.parquet(target)
+    spans = F.explode(F.array(F.lit(7), F.lit(28))).alias("days")
+    return actives_in(summaries, summaries.select(F.col("day").alias("last_day"), spans))
+
+
+ROLLING_ACTIVES_SQL = r"""
+WITH seen AS (
+  SELECT DISTINCT CAST(try_strptime(pt, '%Y%m%d') AS DATE) AS day, user_id, coalesce(android_id, device_id) AS device_id
+  FROM app_user_log WHERE user_id IS NOT NULL AND device_id IS NOT NULL
+    AND regexp_full_match(pt, '\d{8}') AND try_strptime(pt, '%Y%m%d') IS NOT NULL)
+SELECT last_day, days, count(DISTINCT user_id) AS users, count(DISTINCT device_id) AS devices
+FROM (SELECT DISTINCT day AS last_day FROM seen), (VALUES (7), (28)) spans(days), seen
+WHERE day <= last_day AND day > last_day - days GROUP BY last_day, days
+"""
+
+
+def member_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value of each member's personal attributes, with the period in which it held.
+
+    Null values are ignored.  Where rows of one time differ, the greatest text counts.
+    """
+    attributes = ["gender", "age", "education", "profession", "income", "marriage"]
+    visits = read_table(spark, source_dir, "user_behavior_h").withColumn("at", epoch_seconds("start_time"))
+    named = F.inline(F.array(*(F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in attributes)))
+    values = (visits.where("user_id IS NOT NULL AND at IS NOT NULL").select("user_id", "at", named).where("value IS NOT NULL")
+              .groupBy("user_id", "attribute", "at").agg(F.max("value").alias("value")))
+    order = Window.partitionBy("user_id", "attribute").orderBy("at")
+    starts = values.withColumn("before", F.lag("value").over(order)).where(~F.col("value").eqNullSafe(F.col("before")))
+    return starts.select("user_id", "attribute", "value", F.timestamp_seconds("at").alias("valid_from"),
+                         F.timestamp_seconds(F.lead("at").over(order)).alias("valid_to"))
+
+
+MEMBER_ATTRIBUTE_HISTORY_SQL = r"""
+WITH visits AS (
+  SELECT user_id, CAST(start_time AS TIMESTAMP) AS moment, gender, CAST(age AS VARCHAR) AS age, education, profession, income, marriage
+  FROM user_behavior_h WHERE user_id IS NOT NULL AND regexp_full_match(start_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND TRY_CAST(start_time AS TIMESTAMP) IS NOT NULL),
+held AS (
+  SELECT user_id, attribute, moment, max(value) AS value
+  FROM (UNPIVOT visits ON gender, age, education, profession, income, marriage INTO NAME attribute VALUE value) GROUP BY ALL),
+starts AS (
+  SELECT *, lag(value) OVER (PARTITION BY user_id, attribute ORDER BY moment) AS before FROM held
+  QUALIFY before IS NULL OR before != value)
+SELECT user_id, attribute, value, moment AS valid_from,
+       lead(moment) OVER (PARTITION BY user_id, attribute ORDER BY moment) AS valid_to FROM starts
+"""
+
+
 def user_retention_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many users first seen on a day are active on it and on each later day."""
     log = read_table(spark, source_dir, "app_user_log").where(F.col("user_id").isNotNull() & valid_day("pt"))

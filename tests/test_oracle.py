@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same_rows, data_dir
-from keyfold.plans import activity, applog, behavior, identity, numbers, trips
+from keyfold.plans import accounts, activity, applog, behavior, identity, numbers, places, trips
 from keyfold.streaming import jobs as streams
 
 CASES = [
@@ -27,6 +27,11 @@ CASES = [
     (behavior.behavior_hourly_quality, behavior.BEHAVIOR_HOURLY_QUALITY_SQL),
     (behavior.behavior_late_hours, behavior.BEHAVIOR_LATE_HOURS_SQL),
     (activity.app_sessions, activity.APP_SESSIONS_SQL),
+    (activity.app_funnel_daily, activity.APP_FUNNEL_DAILY_SQL),
+    (activity.member_attribute_history, activity.MEMBER_ATTRIBUTE_HISTORY_SQL),
+    (accounts.similar_device_accounts, accounts.SIMILAR_DEVICE_ACCOUNTS_SQL),
+    (accounts.device_aliases, accounts.DEVICE_ALIASES_SQL),
+    (places.visits_near_place, places.VISITS_NEAR_PLACE_SQL),
     (activity.user_retention_daily, activity.USER_RETENTION_DAILY_SQL),
     (activity.member_profile, activity.MEMBER_PROFILE_SQL),
     (lambda *a: activity.visit_last_app_event(*a).drop("event"), activity.VISIT_LAST_EVENT_TIME_SQL),
