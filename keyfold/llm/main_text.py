@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -96,7 +97,11 @@ BOILERPLATE_NAMES = set(
     "copyright disclaimer disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo promotion recommended related replies reply share sharing sidebar signup skip "
     "social sponsor sponsored subscribe toolbar widget".split())
-# Those of them whose elements have running text of their own, so that many words do not speak for an article.
+# Words that add nothing to a name made of several: a comment-list holds comments, but related-work is no boilerplate.
+NEUTRAL_NAMES = set(
+    "area articles bar block body bottom box container content group holder inner item items links list lists main outer "
+    "page panel post posts section site thread top wrap wrapper".split())
+# Boilerplate names whose elements have running text of their own, so that many words do not speak for an article.
 WORDY_NAMES = set(
     "comment comments consent cookie cookies copyright disclaimer disqus gdpr newsletter notice popup recommended related "
     "replies reply signup subscribe".split())
@@ -109,12 +114,16 @@ INLINE_TAGS = set(
 HEAD_TAGS = set("base link meta noscript script style template title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>|<[!?/][^>]*>""",
-                  re.S)
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""")
+_HREF = re.compile(r"\bhref\s*=", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 _STATES = ("has-", "has_", "hide-", "no-", "no_", "show-", "with-", "with_", "without-")  # say what a page has, not what it is
+_NO_LINK, _LINK, _OPEN_LINK = range(3)  # an open link is never closed, and ends with its block
 _MAIN, _ARTICLE, _PLAIN, _MAYBE, _HEADER, _BOILERPLATE = range(6)
 
 
@@ -127,16 +136,48 @@ def _mark(tag: str, attributes: str) -> int:
     if tag == "main":
         return _MAIN
     values = " ".join("".join(filter(None, m.groups())) for m in _NAMED.finditer(attributes)).lower().split()
-    parts = [re.findall("[a-z]+", value) for value in values if not value.startswith(_STATES)]
-    names = {name for part in parts for name in part}
-    if tag not in ("html", "body"):
-        if names & WORDY_NAMES or any(len(part) == 1 and part[0] in BOILERPLATE_NAMES for part in parts):
+    names = [set(re.findall("[a-z]+", value)) for value in values if not value.startswith(_STATES)]
+    if tag not in ("html", "body", "article") and tag not in HEADING_TAGS:
+        # A name counts as a whole: chocolate-cookies are no cookies.
+        marks = [name for name in names if name & BOILERPLATE_NAMES and name <= BOILERPLATE_NAMES | NEUTRAL_NAMES]
+        if any(len(name) == 1 or name & WORDY_NAMES for name in marks):
             return _BOILERPLATE
         if tag in BOILERPLATE_TAGS:
             return _MAYBE if tag in ("form", "fieldset") else _HEADER if tag == "header" else _BOILERPLATE
-        if names & BOILERPLATE_NAMES and tag != "article":
+        if marks:
             return _MAYBE
-    return _ARTICLE if tag == "article" or names & ARTICLE_NAMES else _PLAIN
+    return _ARTICLE if tag == "article" or any(name & ARTICLE_NAMES for name in names) else _PLAIN
+
+
+def tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; comments and declarations have no name.
+
+    However broken a page is, this takes time in proportion to its length: once
+    its quotes don't add up, all further tags end at the next ``>``.
+    """
+    at, last, quoted = 0, page.rfind(">"), True
+    while (start := page.find("<", at)) >= 0:
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, "", False, ""
+            continue
+        if start > last:
+            return
+        found = _NAME.match(page, start)
+        if not found and page[start + 1] not in "!?/":  # a sign in the text
+            at = start + 1
+            continue
+        end = begin = found.end() if found else start
+        if found and quoted:
+            end = _ATTRIBUTES.match(page, begin).end()
+            quoted = page[end:end + 1] == ">"
+        if not (found and quoted):
+            end = page.find(">", begin)
+            if end < 0:
+                return
+        at = end + 1
+        yield start, at, found[2].lower() if found else "", bool(found and found[1]), page[begin:end]
 
 
 def _purposes(elements: list[tuple[int, int]], unlinked: list[int]) -> list[int]:
@@ -169,48 +210,66 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
     parts: list[tuple[str, bool]] = []
     elements, unlinked = [(0, _PLAIN)], [0]  # the page itself comes first
     stack: list[tuple[str, int]] = []  # open elements and their numbers
-    links = at = 0
+    depth: Counter[str] = Counter()  # how many are open by tag
+    link = _NO_LINK
+    at = 0
 
     def close_block() -> None:
+        nonlocal link
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
         if text:
             words = text.count(" ") + 1
-            linked = len(html.unescape(" ".join(p for p, link in parts if link)).split())
+            linked = len(html.unescape(" ".join(p for p, in_link in parts if in_link)).split())
             element = stack[-1][1] if stack else 0
             unlinked[element] += max(words - linked, 0)
             found.append((text, element, words, min(linked / words, 1.0)))
         parts.clear()
+        link = _NO_LINK if link == _OPEN_LINK else link
+
+    def close_elements(first: int) -> None:
+        depth.subtract(tag for tag, _ in stack[first:])
+        del stack[first:]
 
-    while match := _TAG.search(page, at):
-        parts.append((page[at:match.start()], links > 0))
-        at = match.end()
-        tag, closing = (match[2] or "").lower(), match[1] == "/"
+    cut = list(tags(page))
+    closed, ahead = set(), False  # starts of the links that end before another begins
+    for start, _, tag, closing, _ in reversed(cut):
+        if tag == "a":
+            if ahead and not closing:
+                closed.add(start)
+            ahead = closing
+    for start, end, tag, closing, attributes in cut:
+        if start < at:  # within an element without visible text
+            continue
+        parts.append((page[at:start], link != _NO_LINK))
+        at = end
         if stack and stack[-1][0] == "head" and (parts[-1][0].strip() or tag and not closing and tag not in HEAD_TAGS):
-            stack.pop()  # a head ends where other content begins
+            close_elements(len(stack) - 1)  # a head ends where other content begins
         if not tag:
             continue
         if tag in UNSEEN_TAGS:
-            if not closing and not match[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not closing and not attributes.endswith("/"):
+                final = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
+                at = page.find(">", final.end()) + 1 if final else 0
+                at = at or len(page)
             continue
         if tag == "a":
-            links = 0 if closing else 1
+            link = _NO_LINK if closing or not _HREF.search(attributes) else _LINK if start in closed else _OPEN_LINK
         if tag == "br":
             parts.append((" ", False))
-        named = tag in INLINE_TAGS and not closing and _mark(tag, match[3]) > _PLAIN
-        if tag in INLINE_TAGS and not named and not (closing and any(t == tag for t, _ in stack)):
+        named = tag in INLINE_TAGS and not closing and _mark(tag, attributes) > _PLAIN
+        if tag in INLINE_TAGS and not named and not (closing and depth[tag]):
             continue
         close_block()
-        if tag in ("p", "li", "dt", "dd", "td", "th", "tr", "option") or closing:  # ends an open one of its kind
-            inside = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if inside is not None and (closing or inside == len(stack) - 1):
-                del stack[inside:]
-        if not closing and tag not in VOID_TAGS and not match[3].endswith("/"):
-            elements.append((stack[-1][1] if stack else 0, _mark(tag, match[3])))
+        if closing and depth[tag]:
+            close_elements(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag))
+        elif tag in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and stack and stack[-1][0] == tag:
+            close_elements(len(stack) - 1)  # ends an open one of its kind
+        if not closing and tag not in VOID_TAGS and not attributes.endswith("/"):
+            elements.append((stack[-1][1] if stack else 0, _mark(tag, attributes)))
             unlinked.append(0)
             stack.append((tag, len(elements) - 1))
-    parts.append((page[at:], links > 0))
+            depth[tag] += 1
+    parts.append((page[at:], link != _NO_LINK))
     close_block()
     purposes = _purposes(elements, unlinked)
     return [(text, max(purposes[element], -1), words, linked) for text, element, words, linked in found]
@@ -242,9 +301,14 @@ def trained_tree() -> tuple | int:
 
 
 def main_text(page: str) -> str:
-    """The blocks of a page that the tree takes for main text, one per line."""
+    """The blocks of a page that the tree takes for main text, one per line.
+
+    Blocks without links between two of those belong to the text as well, short
+    as they may be: lines of a dialogue, or items of a list.
+    """
     cut, tree = blocks(page), trained_tree()
-    kept = []
+    kept: list[str] = []
+    between: list[str] | None = None  # blocks since the last kept one, as long as none speaks against them
     for k, (text, purpose, words, linked) in enumerate(cut):
         before = cut[k - 1][2:] if k else (0, 0.0)
         after = cut[k + 1][2:] if k + 1 < len(cut) else (0, 0.0)
@@ -252,7 +316,13 @@ def main_text(page: str) -> str:
         while isinstance(node, tuple):
             node = node[3] if measures[node[0]] > node[1] else node[2]
         if node:
-            kept.append(text)
+            kept += [*(between or []), text]
+            between = []
+        elif between is not None:
+            if purpose == 0 and linked == 0:
+                between.append(text)
+            else:
+                between = None
     return "\n".join(kept)
 
 
