@@ -13,20 +13,22 @@ Work is kept in proportion to the input however large a group of copies is:
 * Equal shingle sets collapse into one class before anything else.
 * A table's bucket links its members to the smallest one, never pairwise.
   Connected components of those links are the candidate clusters.
-* A cluster's members are compared on their full sets in blocks, one task per
-  pair of blocks, by counting common shingles with matrix products.  A task
-  returns at most one link per document it saw.
+* The members of a large cluster are compared with a few of them first.  Copies
+  of one text are all linked then, and go no further.
+* The rest are compared on their full sets in blocks, one piece per pair of
+  blocks, by counting common shingles with matrix products.  A piece returns
+  at most one link per document in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from keyfold.llm.shingles import mix, shingle_set
 from keyfold.operators.components import connected_components
@@ -36,6 +38,7 @@ HALVES = 16  # half-keys in each of the two collections
 WIDTH = 4  # minhashes in a half-key
 BLOCK_DOCS = 1024  # documents compared with each other in one piece
 BLOCK_SHINGLES = 1_000_000  # shingles of such a piece
+REPRESENTATIVES = 16  # documents of a large cluster that all others are compared with first
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 2 * HALVES * WIDTH, np.uint64) * 2 + 1
 
 
@@ -127,41 +130,115 @@ def _link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def _blocks(clusters: DataFrame) -> DataFrame:
+    """``clusters`` (doc, n_shingles, cluster) with blocks, how many the cluster has, and own, the document's one."""
+    sizes = cut_lineage(clusters.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")))
+    return clusters.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+
+
+def _on_pieces(docs: DataFrame, placed: DataFrame, run: Callable[[pa.Table, list[np.ndarray]], pa.Table], words: int,
+               schema: StructType) -> DataFrame:
+    """Call ``run`` for each piece of ``placed`` (doc, n_shingles, piece and others), with its rows and their shingle sets."""
+    total = placed.agg(F.sum("n_shingles") / BLOCK_SHINGLES + F.count("*") / BLOCK_DOCS).first()[0] or 0
+    texts = (docs.select(F.col("doc_id").alias("doc"), "text").join(placed.drop("n_shingles"), "doc")
+                 .withColumn("unit", F.pmod("piece", F.lit(int(total) + 1))))
+
+    def each(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("piece", "ascending"), ("doc", "ascending")])
+        piece = table["piece"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(piece)]
+        return pa.concat_tables(
+            run(rows, [shingle_set(t.as_py(), words) for t in rows["text"].cast(pa.large_binary())])
+            for rows in (table.slice(start, end - start) for start, end in zip(edges[:-1], edges[1:], strict=True)))
+
+    return texts.groupBy("unit").applyInArrow(each, schema)
+
+
 def compared(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (doc, leader) that connect exactly the near copies within each cluster.
 
-    ``clusters`` has (doc, n_shingles, cluster), ``docs`` the texts.
+    ``clusters`` has (doc, n_shingles, cluster), ``docs`` the texts.  Every two
+    blocks of a cluster meet in one piece.
     """
-    sizes = cut_lineage(clusters.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     other = F.explode(F.expr("sequence(0L, blocks - 1)"))
-    pairs = cut_lineage(clusters.join(sizes, "cluster").withColumn("own", own).withColumn("other", other)
-                        .where("blocks = 1 or own <> other")
+    pairs = cut_lineage(_blocks(clusters).withColumn("other", other).where("blocks = 1 or own <> other")
                         .select("doc", "n_shingles", F.xxhash64(
                             "cluster", F.least("own", "other"), F.greatest("own", "other")).alias("piece")))
-    total = pairs.agg(F.sum("n_shingles") / BLOCK_SHINGLES + F.count("*") / BLOCK_DOCS).first()[0] or 0
-    units = int(total) + 1
-    texts = (docs.select(F.col("doc_id").alias("doc"), "text").join(pairs.drop("n_shingles"), "doc")
-                 .withColumn("unit", F.pmod("piece", F.lit(units))))
     doc_type = docs.schema["doc_id"].dataType
-    schema = StructType([StructField("doc", doc_type), StructField("leader", doc_type)])
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("piece", "ascending"), ("doc", "ascending")])
-        piece, doc = table["piece"].to_numpy(), table["doc"].to_pylist()
-        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(piece)]
-        left, right = [], []
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            sets = [shingle_set(t.as_py(), words) for t in table["text"][start:end].cast(pa.large_binary())]
-            for k, leader in enumerate(_link(sets, percent)):
-                if leader != k:
-                    left.append(doc[start + k])
-                    right.append(doc[start + leader])
-        return pa.table({"doc": left, "leader": right}, pa.schema(
-            [("doc", table.schema.field("doc").type), ("leader", table.schema.field("doc").type)]))
+    def link(rows: pa.Table, sets: list[np.ndarray]) -> pa.Table:
+        label = _link(sets, percent)
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"doc": rows["doc"].take(linked), "leader": rows["doc"].take(label[linked])})
+
+    return _on_pieces(docs, pairs, link, words, StructType([StructField("doc", doc_type), StructField("leader", doc_type)]))
 
-    return texts.groupBy("unit").applyInArrow(compare, schema)
+
+def against_few(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare the documents of large clusters with a few of them first.
+
+    Returns links (doc, leader), and the rows of ``clusters`` that may have
+    links to documents that those do not connect them with.
+
+    One minus the similarity of two sets is a distance.  So a document that is
+    linked with a representative can't be linked with one that is much further
+    from it, and needs no comparison with others when all that are not
+    connected with the representative are that far away.
+    """
+    placed = cut_lineage(_blocks(clusters))
+    large = placed.where("blocks > 1")
+    doc_type = docs.schema["doc_id"].dataType
+    if large.isEmpty():
+        none = StructType([StructField("doc", doc_type), StructField("leader", doc_type)])
+        return docs.sparkSession.createDataFrame([], none), clusters
+    nth = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("doc", F.lit(1)), "doc"))
+    few = cut_lineage(large.withColumn("nth", nth).where(F.col("nth") <= REPRESENTATIVES))
+    everywhere = few.withColumn("own", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    rows = large.withColumn("nth", F.lit(0)).unionByName(everywhere).select(
+        "doc", "n_shingles", "cluster", "nth", F.xxhash64("cluster", "own").alias("piece"))
+
+    def measure(rows: pa.Table, sets: list[np.ndarray]) -> pa.Table:
+        nth = rows["nth"].to_numpy()
+        own, chosen = np.flatnonzero(nth == 0), np.flatnonzero(nth)
+        chosen = chosen[np.argsort(nth[chosen])]
+        sizes = np.array([len(sets[k]) for k in own])
+        values = np.concatenate([sets[k] for k in own]) if len(own) else np.empty(0, np.uint64)
+        starts = np.cumsum(sizes) - sizes
+        apart, linked = np.ones((len(own), len(chosen))), np.zeros((len(own), len(chosen)), bool)
+        for column, held in enumerate(sets[k] for k in chosen):
+            found = held[np.minimum(np.searchsorted(held, values), len(held) - 1)] == values
+            common = np.add.reduceat(found.astype(np.int64), starts) if len(own) else sizes
+            union = sizes + len(held) - common
+            apart[:, column], linked[:, column] = 1 - common / union, 100 * common >= percent * union
+        return pa.table({"cluster": rows["cluster"].take(own), "doc": rows["doc"].take(own),
+                         "apart": pa.array(list(apart), pa.list_(pa.float64())),
+                         "linked": pa.array(list(linked), pa.list_(pa.bool_()))})
+
+    measured = cut_lineage(_on_pieces(docs, rows, measure, words, StructType([
+        clusters.schema["cluster"], StructField("doc", doc_type), StructField("apart", ArrayType(DoubleType())),
+        StructField("linked", ArrayType(BooleanType()))])))
+    # Representatives are connected when a document is linked with both of them.
+    first = F.array_position("linked", True).cast("int")
+    names = few.select("cluster", F.col("nth").alias("first"), F.col("doc").alias("leader"))
+    both = (measured.where(F.size(F.filter("linked", lambda x: x)) > 1).select("cluster", "linked").distinct()
+            .select("cluster", first.alias("first"), F.posexplode("linked").alias("second", "linked")).where("linked")
+            .select("cluster", "first", (F.col("second") + 1).alias("second")).distinct())
+    others = names.select("cluster", F.col("first").alias("second"), F.col("leader").alias("doc"))
+    bridges = cut_lineage(both.join(names, ["cluster", "first"]).join(others, ["cluster", "second"]).select("doc", "leader"))
+    groups = connected_components(bridges, "doc", "leader").withColumnRenamed("node", "leader")
+    named = cut_lineage(names.join(groups, "leader", "left").select(
+        "cluster", "first", "leader", F.coalesce("component", "leader").alias("group")))
+    known = measured.withColumn("first", first).join(named, ["cluster", "first"], "left")
+    # How near to each representative is the nearest document that is not connected with it?
+    outside = (known.select("cluster", F.col("group").alias("own"), F.posexplode("apart").alias("first", "away"))
+               .withColumn("first", F.col("first") + 1).join(named.drop("leader"), ["cluster", "first"])
+               .where(~F.col("own").eqNullSafe(F.col("group"))).groupBy("cluster", "first").agg(F.min("away").alias("nearest")))
+    reach = 1 - percent / 100 + 1e-9
+    done = (known.where("leader IS NOT NULL").join(cut_lineage(outside), ["cluster", "first"], "left")
+            .where(F.coalesce(F.col("nearest") - F.element_at("apart", F.col("first")) > reach, F.lit(True))).select("doc"))
+    links = known.where("leader IS NOT NULL AND doc <> leader").select("doc", "leader").unionByName(bridges)
+    return links, clusters.join(done, "doc", "left_anti")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -182,7 +259,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                .agg(F.min("doc_id").alias("doc")))
     clusters = candidate_clusters(classes).withColumnsRenamed({"node": "doc", "component": "cluster"})
     sized = clusters.join(classes.select("doc", "n_shingles"), "doc")
-    links = cut_lineage(compared(docs, cut_lineage(sized), words, percent))
+    links, rest = against_few(docs, cut_lineage(sized), words, percent)
+    links = cut_lineage(links.unionByName(compared(docs, cut_lineage(rest), words, percent)))
     groups = connected_components(links, "doc", "leader").withColumnRenamed("node", "doc")
     grouped = cut_lineage(classes.join(groups, "doc", "left").select(
         "digest_a", "digest_b", F.coalesce("component", "doc").alias("component")))
