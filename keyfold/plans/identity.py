@@ -174,12 +174,13 @@ def new_devices_daily(spark: SparkSession, source_dir: str, start: int = DEFAULT
                       end: int = DEFAULT_END) -> DataFrame:
     """Per day, the user-device pairs and the users seen for the first time in the range."""
     rows = identity_rows(read_table(spark, source_dir, "app_user_log"), start, end)
-    pairs = (rows.groupBy("user_id", "device_id").agg(F.min("day").alias("day"))
-                 .groupBy("day").agg(F.count("*").alias("new_pairs")))
-    users = (rows.groupBy("user_id").agg(F.min("day").alias("day"))
-                 .groupBy("day").agg(F.count("*").alias("new_users")))
+    first = rows.groupBy("user_id", "device_id").agg(F.min("day").alias("day"))
+    pairs = first.groupBy("day").agg(F.count("*").alias("new_pairs"))
+    users = (first.groupBy("user_id").agg(F.min("day").alias("day"))
+                  .groupBy("day").agg(F.count("*").alias("new_users")))
+    text = F.col("day").cast("string")
     return (pairs.join(users, "day", "full")
-                 .select(F.lpad(F.col("day").cast("string"), 8, "0").alias("pt"),
+                 .select(F.when(F.length(text) > 8, text).otherwise(F.lpad(text, 8, "0")).alias("pt"),
                          F.coalesce("new_pairs", F.lit(0)).alias("new_pairs"),
                          F.coalesce("new_users", F.lit(0)).alias("new_users")))
 

@@ -8,7 +8,6 @@ The partitioned copy is a catalog table partitioned by year ``pt1`` and day
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,6 @@ from keyfold.sources import catalog
 from keyfold.sources.schemas import NUM_RECORDS
 from keyfold.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
-
 NUMBER_SPEC = KeySpec(keys=("num",), ordering="begintime")
 PARTITIONS = ("pt1", "pt2")
 
@@ -82,7 +79,7 @@ def plain_table_reload(spark: SparkSession, source_dir: str, name: str = "keyfol
     catalog.insert_overwrite(rows, name)
     result = catalog.create_table_as(spark, copy, spark.table(name), location=scratch_path(spark, "plain_numbers_copy"))
     fields = ", ".join(f"{r.column} {r.type}" for r in catalog.describe_schema(spark.table(name)).collect())
-    _log.info("%s: %d rows (%s)", name, spark.table(name).count(), fields)
+    print(f"{name}: {spark.table(name).count()} rows ({fields})")
     return result
 
 

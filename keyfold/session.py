@@ -13,9 +13,14 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.sources.files import remove
+
+_open_scopes: list[list[str]] = []
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -46,7 +51,26 @@ def ensure_checkpointing(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/keyfold-runs/{job}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/keyfold-runs/{job}-{uuid.uuid4().hex}"
+    for made in _open_scopes:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the ``with`` block when it ends.
+
+    Store what is still needed elsewhere before that: tables that jobs return may lie in these folders.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes[:] = [other for other in _open_scopes if other is not made]
+        for path in made:
+            remove(spark, path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import keyfold
+from keyfold import session
 
 SCRIPT = """
 from pyspark.sql import SparkSession
@@ -29,3 +30,12 @@ def test_local_session_without_checkpoint_setting(tmp_path):
                          timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert out.stdout.strip().endswith("ok")
+
+
+def test_temporary_scratch_is_removed(spark):
+    kept = session.stored(spark.range(3), "kept")
+    with session.temporary_scratch(spark):
+        inner = session.stored(spark.range(4), "inner")
+        count, files = inner.count(), inner.inputFiles()
+    assert count == 4 and kept.count() == 3
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
