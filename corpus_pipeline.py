@@ -12,7 +12,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.llm import mixing, near_duplicates, packing, quality, secrets
-from keyfold.session import scratch_path
+from keyfold.session import scratch_path, temporary_scratch
+from keyfold.sources.files import remove
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,12 +51,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each one's result in the shared scratch folder."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    """Apply all stages to the table ``documents``.
+
+    Each stage's result is stored in the shared scratch folder until the next
+    one is complete, so only the last remains.
+    """
+    docs, before = spark.read.parquet(f"{source_dir}/documents.parquet"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, source_dir).write.parquet(path)
+        with temporary_scratch(spark):
+            stage(spark, docs, source_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove(spark, before)
+        before = path
     return docs
 
 
