@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from odd_rows import PLAIN, empty_documents, odd_documents
 from pyspark.sql import functions as F
@@ -28,6 +31,45 @@ def test_quality_of_held_out_documents(spark, source_dir):
     assert counts[0, False] >= 0.93 * (counts[0, True] + counts[0, False])
 
 
+def test_random_letters_and_shuffled_spam_are_rejected(spark, source_dir):
+    docs, labels = (spark.read.parquet(f"{source_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    dice = random.Random(5)
+    letters = [" ".join("".join(dice.choices(string.ascii_lowercase, k=dice.randint(3, 9))) for _ in range(120)) for _ in range(5)]
+    known = docs.join(labels, "doc_id").where("length(text) > 400").orderBy("doc_id")
+    good, spam = ([r.text for r in known.where(f"quality = {q}").limit(10).collect()] for q in (1, 0))
+    shuffled = [" ".join(dice.sample(t.split(), len(t.split()))) for t in spam]
+    made = [(-k, text, "src1", "en") for k, text in enumerate(letters + shuffled + good, 1)]  # made up for this test
+    judged = quality.document_quality(docs.select("doc_id", "text", "source", "lang").unionByName(
+        spark.createDataFrame(made, "doc_id bigint, text string, source string, lang string")), labels)
+    accepted = {-r.doc_id for r in judged.where("accepted and doc_id < 0").collect()}
+    assert accepted == set(range(len(letters + shuffled) + 1, len(made) + 1))
+
+
+def test_hashes_cover_whole_texts(monkeypatch):
+    text = "Some words, and a few more words than fit into one piece. " * 3
+    words, sequences = quality.hashed(text)
+    assert len(words) == len(text.split()) and len(sequences) == len(text) - 2
+    monkeypatch.setattr(quality, "_PIECE", 10)
+    assert np.array_equal(quality.hashed(text)[1], sequences)
+    assert [len(x) for x in quality.hashed("")] == [0, 0] and [len(x) for x in quality.hashed("a")] == [1, 0]
+
+
+def test_own_verdict_is_left_out_of_the_prior(spark):
+    rows = [(k, "a" if k < 3 else "b", "x", (-1.0) ** k * (1 + k % 5)) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, host string, path string, evidence double")
+    verdicts = docs.withColumn("verdict", 1 / (1 + F.exp(-F.col("evidence") - 0.5)))
+    priors = quality.site_priors(verdicts, ("host", "path"))
+    strength = priors.first().strength_1, priors.first().strength_2
+    held = {r.doc_id: r.verdict for r in verdicts.collect()}
+    for r in quality.with_quality(docs, priors, ("host", "path"), 0.5).collect():
+        others = [v for k, v in held.items() if k != r.doc_id]
+        site = [v for k, v in held.items() if k != r.doc_id and (k < 3) == (r.doc_id < 3)]
+        want = (sum(others) + 0.5) / (len(others) + 1)
+        for s in strength:
+            want = (sum(site) + s * want) / (len(site) + s)
+        assert r.prior_2 == pytest.approx(want)
+
+
 def test_sparse_sites_stay_near_the_global_prior(spark):
     rows = [("big", "x", 0.05)] * 400 + [("good", "x", 0.95)] * 400 + [("small", "x", 0.05)] + [(None, "x", 0.95)]
     priors = {r.host: r.prior_2 for r in quality.site_priors(
