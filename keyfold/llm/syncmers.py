@@ -6,17 +6,19 @@ count whose smallest pair of neighbouring pieces, by hash, stands at either
 end.  That choice depends on the run alone, not on its surroundings, so two
 texts that share a passage choose the same runs in it.  A fingerprint keeps the
 smallest hashes of the chosen runs, which is a fair sample of them: two
-fingerprints tell how much of their texts' runs is common.
+fingerprints tell how much of their texts' runs is common.  All chosen runs with
+their places tell where two texts share a passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEPT = 64  # hashes in a fingerprint
 _PIECE = r"[\p{L}\p{M}\p{N}]{1,4}|[^\p{L}\p{M}\p{N}\s]"
 _RUN = 5
+_GAP = 20  # pieces, about eight words, that may differ within a shared passage
 
 
 def anchors(text: Column) -> Column:
@@ -71,3 +73,43 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     fingerprints.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
+
+
+def located_anchors(docs: DataFrame) -> DataFrame:
+    """All anchors of every text of ``docs`` (doc_id, text): doc_id, anchor and piece, its place counted in pieces from 0."""
+    return docs.select("doc_id", F.posexplode(anchors(F.col("text"))).alias("piece", "anchor")).where("anchor is not null")
+
+
+def _passage(text: Column, first: Column, last: Column) -> tuple[Column, Column]:
+    """Where piece ``first`` of a text starts, in characters from 0, and the text from there to the end of piece ``last``."""
+    spaced = F.regexp_extract_all(text, F.lit(rf"\s*(?:{_PIECE})"), F.lit(0))
+    upto = lambda start, count: F.array_join(F.slice(spaced, start, count), "")
+    passage = F.regexp_replace(upto(first + 1, last - first + 1), r"^\s+", "")
+    return F.length(upto(F.lit(1), last + 1)) - F.length(passage), passage
+
+
+def shared_passages(docs: DataFrame, others: DataFrame, least: int = 40) -> DataFrame:
+    """Passages of at least ``least`` pieces (about 15 words) that texts of ``docs`` share with texts of ``others``.
+
+    Both have a unique doc_id and text, of any length; ``others`` is the set to
+    look for, such as benchmark items.  Returns doc_id, other_id, start and
+    other_start (characters from 0) and passage, as it stands in ``docs``.  A
+    few different words within a passage don't split it.  A passage that a text
+    of ``others`` repeats is reported at its first place there; text that only
+    repeats a phrase shorter than ``least`` shares nothing.  Null texts and texts of under
+    five pieces share nothing.  Other columns are not read.
+    """
+    wanted = (located_anchors(others).groupBy(F.col("doc_id").alias("other_id"), "anchor")
+              .agg(F.min("piece").alias("other_piece")))
+    line = Window.partitionBy("doc_id", "other_id", "shift").orderBy("piece")
+    hits = located_anchors(docs).join(wanted, "anchor").withColumn("shift", F.col("piece") - F.col("other_piece"))
+    begins = (F.col("piece") - F.lag("piece", 1, -_GAP - 1).over(line) > _GAP).cast("int")
+    found = (hits.withColumn("begins", begins).withColumn("nth", F.sum("begins").over(line))
+             .groupBy("doc_id", "other_id", "shift", "nth")
+             .agg(F.min("piece").alias("first"), (F.max("piece") + _RUN - 1).alias("last"))
+             .where(F.col("last") - F.col("first") + 1 >= least))
+    start, passage = _passage(F.col("text"), F.col("first"), F.col("last"))
+    other_start, _ = _passage(F.col("other_text"), F.col("first") - F.col("shift"), F.col("last") - F.col("shift"))
+    return (found.join(docs.select("doc_id", "text"), "doc_id")
+            .join(others.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
+            .select("doc_id", "other_id", start.alias("start"), other_start.alias("other_start"), passage.alias("passage")))
