@@ -13,6 +13,8 @@ join then are plain shuffles, whose skewed partitions adaptive execution
 splits.  Joined directly, the aggregate would pin each node's edges to one
 task.  Every round's edge set is stored too, so lineage stays short and a
 lost executor recomputes one round at most.  The caller's edges are read once.
+The joins are merges whatever the size: a broadcast of node labels would pass
+through the driver in every round.
 
 The same aggregation tells whether the edges are stars yet.  Once they are, its
 minima are the labels.
@@ -47,13 +49,13 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, near: DataFrame) -> DataFrame:
     # Every node links its larger neighbours to the smallest node of its closed neighbourhood.
     # The output may repeat an edge; the small-star step that follows removes repeats.
-    return edges.join(near.select(F.col("node").alias("a"), "low"), "a").select(F.col("low").alias("a"), "b")
+    return edges.join(near.select(F.col("node").alias("a"), "low").hint("merge"), "a").select(F.col("low").alias("a"), "b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node b links itself and its smaller neighbours to the smallest of them.
     low = stored(edges.groupBy("b").agg(F.min("a").alias("low")), "components")
-    linked = edges.join(low, "b").where(F.col("a") != F.col("low")).select("a", F.col("low").alias("b"))
+    linked = edges.join(low.hint("merge"), "b").where(F.col("a") != F.col("low")).select("a", F.col("low").alias("b"))
     return _oriented(linked.unionByName(low.select(F.col("b").alias("a"), F.col("low").alias("b"))))
 
 

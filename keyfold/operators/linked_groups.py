@@ -10,6 +10,9 @@ Its pairs link groups, not members, so connected components run on a graph of
 the groups that the day touches.  Each table changes in one step, in an order
 that lets a stopped day be taken up again: the changes first, then what follows
 from them.
+
+Both sides of every join grow with the members, so they are merged, not
+broadcast: a broadcast passes through the driver, once for every join and day.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ class LinkedGroups:
         groups, things, changed = (t.newest() for t in (self.groups, self.things, self.changed))
         if things.number >= day:
             return
-        known = self.things.read(things).withColumnRenamed("member", "known")
+        known = self.things.read(things).withColumnRenamed("member", "known").hint("merge")
         # Stored first, so that the pairs of a thing shared by very many members can be split over tasks.
         seen = stored(pairs.groupBy("thing").agg(F.min("member").alias("first")).join(known, "thing", "left"), "groups")
         if changed.number < day:
@@ -48,7 +51,7 @@ class LinkedGroups:
                                            F.col("day"), [str(day)], ["member"])
         if groups.number < day:
             new, held = self.changed.read(changed, [str(day)]), self.groups.read(groups)
-            kept = held.join(new.select("member"), "member", "left_anti")
+            kept = held.join(new.select("member").hint("merge"), "member", "left_anti")
             self.groups.publish(day, kept.unionByName(new.select("member", "name")), F.lit("all"), ["all"], ["member"])
         self.things.publish(day, seen.where("known IS NULL").select("thing", F.col("first").alias("member")),
                             F.lit(day), [str(day)], ["thing"])
@@ -56,15 +59,15 @@ class LinkedGroups:
     @staticmethod
     def _changes(pairs: DataFrame, seen: DataFrame, held: DataFrame) -> DataFrame:
         """Members whose group is new or has another name once ``pairs`` are added to the groups ``held``."""
-        links = pairs.join(seen, "thing").select("member", F.coalesce("known", "first").alias("other")).distinct()
+        links = pairs.join(seen.hint("merge"), "thing").select("member", F.coalesce("known", "first").alias("other")).distinct()
         named = held.select(F.col("member").alias("other"), F.col("name").alias("other_name"))
-        links = stored(links.join(held, "member", "left").join(named, "other", "left"), "groups")
+        links = stored(links.join(held.hint("merge"), "member", "left").join(named.hint("merge"), "other", "left"), "groups")
         ends = links.select(F.coalesce("name", "member").alias("src"), F.coalesce("other_name", "other").alias("dst")).distinct()
         merged = connected_components(ends)  # a group that meets no other is linked with itself
         members = held.select("member", F.col("name").alias("node"), F.col("name").alias("previous")).unionByName(
             links.where("name IS NULL").select("member", F.col("member").alias("node"), F.lit(None).cast("string").alias("previous"))
             .distinct())
-        return (members.join(merged, "node").where(~F.col("component").eqNullSafe(F.col("previous")))
+        return (members.join(merged.hint("merge"), "node").where(~F.col("component").eqNullSafe(F.col("previous")))
                 .select("member", F.col("component").alias("name"), "previous"))
 
     def changes(self) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from comparison import data_dir
 from keyfold.operators.linked_groups import LinkedGroups
@@ -61,6 +63,20 @@ def test_stopped_day_is_taken_up_again(spark, tmp_path, monkeypatch, step):
     assert table.things.read(table.things.newest()).count() == 3
 
 
+def test_days_are_joined_without_broadcasts(spark, tmp_path, monkeypatch):
+    write, joins = DataFrameWriter.parquet, []
+
+    def noting(self, *args, **options):
+        joins.extend(re.findall(r"\w+Join\b", self._df._jdf.queryExecution().executedPlan().toString()))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    table = LinkedGroups(spark, str(tmp_path))
+    table.add_day(1, spark.createDataFrame([("2", "a"), ("3", "b")], "member string, thing string"))
+    table.add_day(2, spark.createDataFrame([("3", "a"), ("1", "b"), ("4", "c")], "member string, thing string"))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_one_ids_end_as_those_of_the_whole_range(spark, tmp_path):
     source, root = data_dir("odd"), str(tmp_path)
     early = identity.one_id_changes_daily(spark, source, 20241105, 20241108, root=root).count()
