behavior_ingest: shuffle the wide visit rows once, not twice

Symptom: storing the visits shuffled every 22-column row twice, once to remove repeats and once to lay the rows out by day and hour.
Evidence: over 12 MB of visits the two shuffles moved 183 MB. The scan side of the first one also held hash tables of whole rows.
Fix: lay the rows out first, by ranges of day, hour, user and start time. Equal rows then meet in one task, and the sort that the write needs anyway also finds the repeats.
Effect: at 1 GB of input CPU 452 -> 471 s, shuffle 1.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.56 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 1467 -> 1554 s, shuffle 11.17 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 3.08 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 738 -> 185 MB; with hot keys, at 1 GB of input CPU 493 -> 509 s, shuffle 1.88 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.56 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -177,6 +177,20 @@ def behavior_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejects(checked, behavior_rules()).select(*BEHAVIOR_COLUMNS, REASON)
 
 
+def valid_visits(checked: DataFrame) -> DataFrame:
+    """Each valid row once, with a two-digit hour and its visit time, laid out for a write by (pt, hour).
+
+    Equal rows already meet in that layout, so the wide rows are shuffled once.
+    The sort that finds repeats also serves the write, and needs less memory than the hash tables of ``distinct``.
+    """
+    rows = valid(checked, behavior_rules()).drop("__known_store").withColumn("hour", two_digit_hour("hour"))
+    layout = ["pt", "hour", "user_id", "start_time"]
+    placed = by_partition(rows, layout[:2], spread_by=layout[2:])
+    return (latest_by_key(placed, list(dict.fromkeys(layout + BEHAVIOR_COLUMNS)), ["pt"])
+            .withColumns({c: F.col(c) + F.lit(0.0) for c in ("lat", "lng")})  # -0.0 equals 0.0; store one of them
+            .withColumn("visit_time", utc_timestamp("start_time")))
+
+
 def behavior_ingest(spark: SparkSession, source_dir: str, target: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
     """Store distinct valid behavior rows by (pt, hour) with a two-digit hour; quarantine the rest."""
@@ -184,11 +198,8 @@ def behavior_ingest(spark: SparkSession, source_dir: str, target: str | None = N
     target = target or f"{root}/valid"
     quarantine = quarantine or f"{root}/quarantine"
     checked = _with_store_check(spark, _behavior(spark, source_dir), source_dir)
-    good = (valid(checked, behavior_rules()).drop("__known_store")
-            .withColumn("hour", two_digit_hour("hour")).distinct()
-            .withColumn("visit_time", utc_timestamp("start_time")))
-    by_partition(good, ["pt", "hour"]).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("pt", "hour").parquet(target)
+    good = valid_visits(checked)
+    good.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pt", "hour").parquet(target)
     rejects(checked, behavior_rules()).select(*BEHAVIOR_COLUMNS, REASON) \
         .write.mode("overwrite").parquet(quarantine)
     schema = good.schema

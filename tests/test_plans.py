@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import BooleanType, StructField, StructType
+
 from comparison import data_dir
 from keyfold.plans import behavior, identity, trips
+from keyfold.sources.schemas import USER_BEHAVIOR_H
 from keyfold.sources.tables import read_table
 
 
@@ -40,6 +43,19 @@ def test_snapshot_slice_is_a_single_shuffle(spark):
     assert "IsNotNull(user_id)" in text.split("PushedFilters: [")[1].split("]")[0]
 
 
+def test_valid_visits_are_shuffled_once_and_kept_once(spark):
+    row = dict.fromkeys(behavior.BEHAVIOR_COLUMNS) | {
+        "user_id": 1, "store_id": 5, "lat": 0.0, "lng": 2.5, "start_time": "2024-11-11 07:10:00", "pt": "20241111", "hour": "7"}
+    changes = [{}, {}, {"hour": "07"}, {"lat": -0.0}, {"lat": None}, {"city": ""}, {"city": ""}, {"city": None, "store_id": None},
+               {"user_id": 2}, {"user_id": None}, {"start_time": "2024-11-11"}, {"hour": "24"}]
+    rows = [tuple((row | change).values()) + ((row | change)["store_id"] == 5 or None,) for change in changes]
+    df = behavior.valid_visits(spark.createDataFrame(rows, StructType(USER_BEHAVIOR_H.fields + [StructField("__known_store", BooleanType())])))
+    assert plan(df).count("Exchange ") == 1 and plan(df).count("Sort ") == 1
+    kept = [(r.user_id, str(r.lat), r.city, r.hour, r.visit_time is not None) for r in df.collect()]
+    assert sorted(kept, key=str) == sorted([(1, "0.0", None, "07", True), (1, "None", None, "07", True), (1, "0.0", "", "07", True),
+                                            (2, "0.0", None, "07", True)], key=str)
+
+
 def test_history_reads_prune_to_logged_commits(spark, tmp_path):
     from keyfold.operators.history import HistoryTable
     from keyfold.operators.keyed import KeySpec
