visit_last_app_event: find each day's last events before ordering whole histories

Symptom: every app event was shuffled three times: to keep one per member and second, to drop users without visits, and to put events and visits in order.
Evidence: over 44 MB of visits and log rows the query shuffled 109 MB, and the first step sorted every log row to take the greatest event text.
Fix: shuffle events and visits once by member and day and look up the last event there. Only the visits and each day's last event go on to the order per member; users without visits drop out in that same shuffle. Member ids travel as numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 529 -> 394 s, shuffle 0.88 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 302 -> 331 MB; at 6 GB of input CPU 1962 -> 1704 s, shuffle 6.72 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 503 -> 780 MB; with hot keys, at 1 GB of input CPU 517 -> 438 s, shuffle 0.83 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 302 -> 364 MB.

@@ -181,22 +181,27 @@ FROM active JOIN firsts USING (user_id) JOIN cohorts USING (first_day) GROUP BY
 def visit_last_app_event(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store visit with the member's last app event at or before it; null where there is none.
 
-    Visits and events are put in one order per member.  Events are first
-    reduced to one per member and second.
+    Visits and events are put in one order per member and day first.  Only the
+    visits and the last event of each day then go on to the order per member,
+    so a very busy member's events are spread over many tasks.
     """
     visits = (read_table(spark, source_dir, "user_behavior_h").withColumn("at", epoch_seconds("start_time"))
               .where("user_id IS NOT NULL AND at IS NOT NULL").select("user_id", "store_id", "at").distinct())
-    members = cut_lineage(visits.select(F.col("user_id").cast("string").alias("member")).distinct())
-    events = (read_table(spark, source_dir, "app_user_log").withColumn("at", epoch_seconds("server_time"))
-              .where("user_id IS NOT NULL AND at IS NOT NULL")
-              .groupBy(F.col("user_id").alias("member"), "at").agg(F.max("event").alias("event"))
-              .join(members, "member", "left_semi"))
-    rows = (events.select("member", "at", F.struct("at", "event").alias("seen"), F.lit(False).alias("is_visit"))
-            .unionByName(visits.select(F.col("user_id").cast("string").alias("member"), "at", "user_id", "store_id",
-                                       F.lit(True).alias("is_visit")), allowMissingColumns=True))
-    before = Window.partitionBy("member").orderBy("at", "is_visit")
-    seen = F.last("seen", ignorenulls=True).over(before)
-    return (rows.withColumn("seen", seen).where("is_visit")
+    members = cut_lineage(visits.select("user_id").distinct())
+    member = F.col("user_id").try_cast("bigint")
+    events = (read_table(spark, source_dir, "app_user_log").where(member.cast("string") == F.col("user_id"))
+              .select(member.alias("user_id"), epoch_seconds("server_time").alias("at"), "event").where("at IS NOT NULL"))
+    day = F.floor(F.col("at") / 86400)
+    rows = (events.withColumn("is_visit", F.lit(False))
+            .unionByName(visits.withColumn("is_visit", F.lit(True)), allowMissingColumns=True)
+            .repartition("user_id", day))  # else the window's shuffle carries the day as a column
+    in_day = Window.partitionBy("user_id", day).orderBy("at", "is_visit", "event")
+    event = F.when(~F.col("is_visit"), F.struct("at", "event"))
+    kept = (rows.select("user_id", "store_id", "at", "is_visit", F.last(event, ignorenulls=True).over(in_day).alias("seen"),
+                        F.lead("at").over(in_day).isNull().alias("ends_day"))
+            .where("is_visit OR ends_day").drop("ends_day").join(members, "user_id", "left_semi"))
+    seen = F.last("seen", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("at", "is_visit"))
+    return (kept.withColumn("seen", seen).where("is_visit")
             .select("user_id", "store_id", F.timestamp_seconds("at").alias("visit_time"),
                     F.timestamp_seconds("seen.at").alias("last_event_time"), "seen.event",
                     (F.col("at") - F.col("seen.at")).alias("seconds_before")))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from comparison import data_dir
-from keyfold.plans import behavior, identity, trips
-from keyfold.sources.schemas import USER_BEHAVIOR_H
+from keyfold.plans import activity, behavior, identity, trips
+from keyfold.sources.schemas import APP_USER_LOG, USER_BEHAVIOR_H
 from keyfold.sources.tables import read_table
 
 
@@ -56,6 +56,28 @@ def test_valid_visits_are_shuffled_once_and_kept_once(spark):
                                             (2, "0.0", None, "07", True)], key=str)
 
 
+def test_last_app_event_is_found_within_the_day_or_before_it(spark, tmp_path):
+    def store(table, schema, rows):
+        named = [tuple((dict.fromkeys(schema.names) | row).values()) for row in rows]
+        spark.createDataFrame(named, schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    times = {1: ["2024-11-01 09:00:00", "2024-11-03 10:00:00", "2024-11-03 10:00:00", "2024-11-03 23:59:59"], 2: ["2024-11-03 10:00:00"],
+             3: ["2024-11-03"], None: ["2024-11-03 10:00:00"]}
+    store("user_behavior_h", USER_BEHAVIOR_H, [{"user_id": user, "start_time": t} for user, ts in times.items() for t in ts])
+    store("app_user_log", APP_USER_LOG, [{"user_id": user, "server_time": t, "event": e} for user, t, e in [
+        ("1", "2024-11-01 09:00:01", "click"), ("1", "2024-11-02 08:00:00", "pay"), ("1", "2024-11-02 08:00:00", None),
+        ("1", "2024-11-02 08:00:00", "click"), ("1", "2024-11-03 10:00:01", "share"), ("1", "2024-11-03 23:59:59", None),
+        ("01", "2024-11-03 09:00:00", "click"), ("x", "2024-11-03 09:00:00", "click"), (None, "2024-11-03 09:00:00", "click"),
+        ("2", "2024-11-03 9:00:00", "click"), ("4", "2024-11-03 09:00:00", "click")]])
+    df = activity.visit_last_app_event(spark, str(tmp_path))
+    assert {(r.user_id, str(r.visit_time), r.event, r.seconds_before) for r in df.collect()} == {
+        (1, "2024-11-01 09:00:00", None, None), (1, "2024-11-03 10:00:00", "pay", 93600), (1, "2024-11-03 23:59:59", None, 0),
+        (2, "2024-11-03 10:00:00", None, None)}
+    assert df.count() == 4
+    above = plan(df).split("Union")[0]
+    assert above.count("Exchange hashpartitioning") == 2 and "SortAggregate" not in plan(df)  # by member and day, then by member
+
+
 def test_history_reads_prune_to_logged_commits(spark, tmp_path):
     from keyfold.operators.history import HistoryTable
     from keyfold.operators.keyed import KeySpec
