@@ -55,11 +55,13 @@ def app_funnel_daily(spark: SparkSession, source_dir: str, gap: int = 1800) -> D
     A step counts at or after the one before it; other events in between don't matter.
     """
     steps = {"viewed": "page_view", "carted": "add_cart", "paid": "pay"}
-    rows = _busy_seconds(spark, source_dir, gap, **{name: F.max(F.col("event") == event) for name, event in steps.items()})
+    bits = {name: 1 << number for number, name in enumerate(steps)}  # all steps of a second in one narrow column
+    taken = F.coalesce(*(F.when(F.col("event") == event, F.lit(bits[name])) for name, event in steps.items()), F.lit(0))
+    rows = _busy_seconds(spark, source_dir, gap, taken=F.bit_or(taken))
     so_far = Window.partitionBy("user_id", "session").orderBy("at")
     reached = F.lit(True)
     for name in steps:
-        rows = rows.withColumn(name, F.max(F.col(name) & reached).over(so_far))
+        rows = rows.withColumn(name, F.max((F.col("taken").bitwiseAND(bits[name]) != 0) & reached).over(so_far))
         reached = F.col(name)
     sessions = rows.groupBy("user_id", "session").agg(F.min("at").alias("at"), *(F.max(name).alias(name) for name in steps))
     return (sessions.groupBy(F.date_from_unix_date(F.floor(F.col("at") / 86400).cast("int")).alias("day"))

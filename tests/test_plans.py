@@ -56,15 +56,17 @@ def test_valid_visits_are_shuffled_once_and_kept_once(spark):
                                             (2, "0.0", None, "07", True)], key=str)
 
 
-def test_last_app_event_is_found_within_the_day_or_before_it(spark, tmp_path):
-    def store(table, schema, rows):
-        named = [tuple((dict.fromkeys(schema.names) | row).values()) for row in rows]
-        spark.createDataFrame(named, schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+def store(spark, path, schema, rows):
+    """Write ``rows`` as a raw table at ``path``, with null in every column they leave out."""
+    named = [tuple((dict.fromkeys(schema.names) | row).values()) for row in rows]
+    spark.createDataFrame(named, schema).write.parquet(str(path))
+
 
+def test_last_app_event_is_found_within_the_day_or_before_it(spark, tmp_path):
     times = {1: ["2024-11-01 09:00:00", "2024-11-03 10:00:00", "2024-11-03 10:00:00", "2024-11-03 23:59:59"], 2: ["2024-11-03 10:00:00"],
              3: ["2024-11-03"], None: ["2024-11-03 10:00:00"]}
-    store("user_behavior_h", USER_BEHAVIOR_H, [{"user_id": user, "start_time": t} for user, ts in times.items() for t in ts])
-    store("app_user_log", APP_USER_LOG, [{"user_id": user, "server_time": t, "event": e} for user, t, e in [
+    store(spark, tmp_path / "user_behavior_h.parquet", USER_BEHAVIOR_H, [{"user_id": user, "start_time": t} for user, ts in times.items() for t in ts])
+    store(spark, tmp_path / "app_user_log.parquet", APP_USER_LOG, [{"user_id": user, "server_time": t, "event": e} for user, t, e in [
         ("1", "2024-11-01 09:00:01", "click"), ("1", "2024-11-02 08:00:00", "pay"), ("1", "2024-11-02 08:00:00", None),
         ("1", "2024-11-02 08:00:00", "click"), ("1", "2024-11-03 10:00:01", "share"), ("1", "2024-11-03 23:59:59", None),
         ("01", "2024-11-03 09:00:00", "click"), ("x", "2024-11-03 09:00:00", "click"), (None, "2024-11-03 09:00:00", "click"),
@@ -78,6 +80,20 @@ def test_last_app_event_is_found_within_the_day_or_before_it(spark, tmp_path):
     assert above.count("Exchange hashpartitioning") == 2 and "SortAggregate" not in plan(df)  # by member and day, then by member
 
 
+def test_funnel_shuffles_one_narrow_row_per_second(spark, tmp_path):
+    days = {
+        "a": [("09:00:00", "add_cart"), ("09:00:00", "page_view"), ("09:00:00", "page_view"), ("09:30:00", "pay"), ("23:50:00", "page_view")],
+        "b": [("09:00:00", "pay"), ("09:00:01", "page_view"), ("09:00:02", None), ("09:00:03", "add_cart"), ("09:30:04", "pay")],
+        "": [("09:00:00", None), ("09:10:00", "PAGE_VIEW")], None: [("09:00:00", "page_view")]}
+    rows = [{"user_id": user, "server_time": f"2024-11-01 {t}", "event": e} for user, events in days.items() for t, e in events]
+    rows += [{"user_id": "a", "server_time": "2024-11-02 00:10:00", "event": "add_cart"}, {"user_id": "a", "server_time": "2024-11-02", "event": "pay"}]
+    store(spark, tmp_path / "app_user_log.parquet", APP_USER_LOG, rows)
+    df = activity.app_funnel_daily(spark, str(tmp_path))
+    combined = [line for line in plan(df).splitlines() if "HashAggregate" in line][-1]
+    assert combined.count("partial_") == 1 and "keys=[user_id" in combined
+    assert [(str(r.day), *r[1:]) for r in df.collect()] == [("2024-11-01", 5, 3, 3, 1)]
+
+
 def test_history_reads_prune_to_logged_commits(spark, tmp_path):
     from keyfold.operators.history import HistoryTable
     from keyfold.operators.keyed import KeySpec
